@@ -1,16 +1,18 @@
-"""Gap-free surrogate keys 1..N in a given order, without a single-task window.
+"""Gap-free positions 1..N in a given order, without a single-task window.
 
 A plain ``row_number()`` over an unpartitioned window moves every row to one
-task. Here the ordering value is cut into ranges of roughly equal size at
-approximate quantiles; each range is numbered by its own window, and a range's
-offset is the number of rows in the ranges before it. Only the cut points and
-one count per range reach the driver, so the cost on the driver is bounded by
-the number of ranges, never by the number of rows.
+task. Here the ordering is cut into ranges of roughly equal size at cut points
+taken from a bounded sample (as a range partitioner does); each range is
+numbered by its own window, and a range's offset is the number of rows in the
+ranges before it. Only the sampled cut points and one count per range reach the
+driver, so its load is bounded by the number of ranges, never by the rows.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,44 +20,73 @@ from pyspark.sql import functions as F
 # Rows numbered by one window task. Large enough that small dimensions use a
 # single range, small enough that one range sorts comfortably in executor memory.
 DEFAULT_ROWS_PER_RANGE = 4_000_000
+# Sampled rows per range when choosing cut points.
+SAMPLES_PER_RANGE = 60
 
 
-def _range_of(value: Column, cuts: list) -> Column:
+def _order_value(order: Sequence[str]) -> Column:
+    return F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
+
+
+def _typed_lit(value, dtype: str) -> Column:
+    # Timestamps travel as text so that no time zone of the Python process or
+    # the session can shift a naive value on its way back into Spark.
+    if isinstance(value, _dt.datetime):
+        return F.lit(value.isoformat(sep=" ")).cast(dtype)
+    return F.lit(value).cast(dtype)
+
+
+def _literal(value, dtypes: Sequence[str]) -> Column:
+    if len(dtypes) == 1:
+        return _typed_lit(value, dtypes[0])
+    return F.struct(*[_typed_lit(v, t) for v, t in zip(value, dtypes)])
+
+
+def range_index(value: Column, cuts: list, dtypes: Sequence[str]) -> Column:
     """Index of the range holding ``value``: the number of cut points <= value.
 
-    Built as a balanced tree of comparisons, so a row makes log2(ranges)
+    Built as a balanced tree of comparisons, so each row makes log2(ranges)
     comparisons inside generated code.
     """
     def tree(lo: int, hi: int) -> Column:
-        # Ranges lo..hi remain; cut i separates range i-1 from range i.
         if lo == hi:
             return F.lit(lo)
         mid = (lo + hi + 1) // 2
-        return F.when(value >= F.lit(cuts[mid - 1]), tree(mid, hi)).otherwise(tree(lo, mid - 1))
+        return F.when(value >= _literal(cuts[mid - 1], dtypes), tree(mid, hi)).otherwise(tree(lo, mid - 1))
     return tree(0, len(cuts))
 
 
-def assign_keys(df: DataFrame, order: str, key: str,
+def sample_cut_points(df: DataFrame, order: Sequence[str], n: int, ranges: int, seed: int = 7) -> list:
+    """Up to ``ranges - 1`` ascending cut points from a sample of about SAMPLES_PER_RANGE rows per range."""
+    fraction = min(1.0, SAMPLES_PER_RANGE * ranges / max(n, 1))
+    rows = df.select(*order).sample(fraction=fraction, seed=seed).collect()
+    values = sorted(tuple(r) if len(order) > 1 else r[0] for r in rows)
+    if not values:
+        return []
+    step = len(values) / ranges
+    cuts = sorted({values[min(len(values) - 1, int(i * step))] for i in range(1, ranges)})
+    return [list(c) if isinstance(c, tuple) else c for c in cuts]
+
+
+def assign_keys(df: DataFrame, order: str | Sequence[str], key: str,
                 rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
     """Append ``key`` numbering the rows 1..N by ascending ``order``.
 
-    ``order`` must be unique and not null (a first-seen sequence number or a
-    distinct timestamp), so the numbering is total and does not depend on how
-    the input is partitioned. ``df`` is read three times (count, cut points,
+    ``order`` (one column or several, compared left to right) must be unique and
+    not null, so the numbering is total and independent of partitioning. The
+    cut points are frozen as literals before numbering, so a recomputed
+    partition gets the same keys. ``df`` is read three times (count, sample,
     numbering); pass a persisted or cheaply recomputed frame.
     """
+    order = [order] if isinstance(order, str) else list(order)
     n = df.count()
     ranges = max(1, math.ceil(n / rows_per_range))
     if ranges == 1:
         # At most rows_per_range rows: one window task is the cheapest plan.
-        return df.withColumn(key, F.row_number().over(Window.orderBy(order)).cast("bigint"))
-
-    probs = [i / ranges for i in range(1, ranges)]
-    accuracy = max(10_000, 20 * ranges)
-    cut_row = df.agg(F.percentile_approx(order, probs, accuracy).alias("cuts")).first()
-    cuts = sorted(set(cut_row["cuts"] or []))
-    bucketed = df.withColumn("_range", _range_of(F.col(order), cuts))
+        return df.withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
+    cuts = sample_cut_points(df, order, n, ranges)
+    bucketed = df.withColumn("_range", range_index(_order_value(order), cuts, [dict(df.dtypes)[c] for c in order]))
     sizes = {r["_range"]: r["count"] for r in bucketed.groupBy("_range").count().collect()}
     offsets, running = [], 0
     for r in range(len(cuts) + 1):
@@ -63,6 +94,5 @@ def assign_keys(df: DataFrame, order: str, key: str,
         running += sizes.get(r, 0)
 
     offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_range") + 1)
-    within = F.row_number().over(Window.partitionBy("_range").orderBy(order))
-    return (bucketed.withColumn(key, (offset + within).cast("bigint"))
-                    .drop("_range"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return bucketed.withColumn(key, (offset + within).cast("bigint")).drop("_range")
