@@ -179,3 +179,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("fate") == "kept").cast("bigint").alias("rows_kept"),
     ).select("rows_read", "duplicates", "incomplete",
              (F.col("duplicates") + F.col("incomplete")).alias("dropped"), "rows_kept")
+
+
+def cleaning_audit_schema() -> str:
+    return "rows_read bigint, duplicates bigint, incomplete bigint, dropped bigint, rows_kept bigint"
