@@ -130,15 +130,15 @@ def quality_gate(fact: DataFrame, dims: dict[str, DataFrame], min_row_count: int
                  max_null_fraction: float = 0.0) -> DataFrame:
     """Six check rows in enforcement order: keys, minimum rows, null share, three foreign keys."""
     m = _worst(fact_metrics(fact), FACT_COLUMNS)
+    def row(order, name, observed, threshold, passed):
+        return F.struct(F.lit(order).alias("_o"), F.lit(name).alias("check_name"),
+                        F.lit("fact_sales").alias("subject"), observed.cast("double").alias("observed"),
+                        F.lit(float(threshold)).alias("threshold"), passed.alias("passed"))
     head = m.select(F.inline(F.array(
-        F.struct(F.lit(0).alias("_o"), F.lit("keys_resolved").alias("check_name"),
-                 F.lit("fact_sales").alias("subject"), F.col("unresolved").cast("double").alias("observed"),
-                 F.lit(0.0).alias("threshold"), (F.col("unresolved") == 0).alias("passed")),
-        F.struct(F.lit(1), F.lit("min_rows"), F.lit("fact_sales"), F.col("fact_rows").cast("double"),
-                 F.lit(float(min_row_count)), F.col("fact_rows") >= F.lit(int(min_row_count))),
-        F.struct(F.lit(2), F.lit("null_fraction"), F.lit("fact_sales"), F.col("worst"),
-                 F.lit(float(max_null_fraction)),
-                 F.coalesce(F.col("worst") <= F.lit(float(max_null_fraction)), F.lit(True))),
+        row(0, "keys_resolved", F.col("unresolved"), 0.0, F.col("unresolved") == 0),
+        row(1, "min_rows", F.col("fact_rows"), min_row_count, F.col("fact_rows") >= F.lit(int(min_row_count))),
+        row(2, "null_fraction", F.col("worst"), max_null_fraction,
+            F.coalesce(F.col("worst") <= F.lit(float(max_null_fraction)), F.lit(True))),
     )))
     fks = check_foreign_keys(fact, dims).select(
         (F.lit(3) + F.when(F.col("fk") == "customer_key", 0).when(F.col("fk") == "product_key", 1)
