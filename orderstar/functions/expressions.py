@@ -18,20 +18,23 @@ NULL_TOKENS = (
     "nan", "null",
 )
 
-# White space as Python's str.strip() sees it: Unicode White_Space (tab, new
-# line, no-break space, ideographic space, ...) plus the four ASCII separators
-# U+001C..U+001F that Python also counts as space.
-_WS = r"[\s\x{1c}-\x{1f}]"
-_LEADING_WS = r"(?U)^" + _WS + "+"
-_TRAILING_WS = r"(?U)" + _WS + r"+\z"
+# White space as Python's str.strip() sees it, listed explicitly (a fixed class
+# is much faster than Java's Unicode-aware \s): ASCII tab to carriage return,
+# space, the separators U+001C..U+001F, next line, no-break space and the
+# Unicode space separators, line and paragraph separators.
+_WS = (r"[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+       r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+_LEADING_WS = "^" + _WS + "+"
+_TRAILING_WS = _WS + r"+\z"
 
 # Plain decimal number: optional sign, digits with an optional fraction (or a
 # fraction alone), optional exponent. Rejects hex, Java type suffixes such as
 # 1d, words such as inf, thousands separators and currency signs.
-_DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_PADDED_NUMBER = "^" + _WS + "*(" + _DECIMAL_NUMBER + ")" + _WS + r"*\z"
 
 # ISO date, optionally followed by a space or T and a time of day.
-_ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -51,9 +54,12 @@ def strip_whitespace(c: Column | str) -> Column:
 
 
 def parse_decimal(text: Column | str) -> Column:
-    """Double value of already-trimmed text that is a plain decimal number, else null."""
-    text = _col(text)
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+    """Double value of text that is a plain decimal number between optional white space, else null.
+
+    One anchored regular expression both validates and strips the number; no
+    match extracts an empty string, whose cast is null.
+    """
+    return F.regexp_extract(_col(text), _PADDED_NUMBER, 1).try_cast("double")
 
 
 def finite_or_null(c: Column | str) -> Column:
@@ -68,7 +74,7 @@ def coerce_number(c: Column | str) -> Column:
     Outer white space is allowed; thousands separators, currency signs, words,
     hexadecimal and type suffixes are not.
     """
-    return finite_or_null(parse_decimal(strip_whitespace(null_if_token(c))))
+    return finite_or_null(parse_decimal(null_if_token(c)))
 
 
 def coerce_timestamp(c: Column | str) -> Column:

@@ -72,9 +72,8 @@ def type_lines(df: DataFrame) -> DataFrame:
     Strings are neither trimmed nor case-folded. Other columns are unchanged.
     """
     df = apply_null_tokens(df)
-    # Stepwise projections: each text value is trimmed and parsed once, and the
-    # optimizer keeps the steps apart instead of inlining the parse three times.
-    df = df.withColumns({c: X.strip_whitespace(c) for c in NUMBER_COLUMNS})
+    # Parse first, check finiteness in a second projection: the optimizer keeps
+    # the steps apart instead of inlining the parse into every reference.
     df = df.withColumns({c: X.parse_decimal(c) for c in NUMBER_COLUMNS})
     casts: dict[str, Column] = {"OrderDate": X.coerce_timestamp("OrderDate")}
     casts.update({c: X.finite_or_null(c) for c in NUMBER_COLUMNS})
