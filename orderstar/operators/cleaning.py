@@ -119,14 +119,15 @@ def add_line_total(df: DataFrame) -> DataFrame:
     return df.withColumn("LineTotal", X.line_total("Quantity", "UnitPrice", "TaxAmount"))
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
+def clean_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Validate, type, deduplicate, filter and derive LineTotal from raw order lines.
 
     ``raw`` must carry the nine business columns and a unique ``_seq`` that gives
-    input order. The result has the columns of :data:`CLEAN_COLUMNS`.
+    input order. The result has the columns of :data:`CLEAN_COLUMNS`, plus any
+    source columns named in ``keep`` (such as the delivering run).
     """
     require_columns(raw, (SEQ,) + BUSINESS_COLUMNS)
-    return (project_columns(raw)
+    return (project_columns(raw, (SEQ,) + BUSINESS_COLUMNS + tuple(keep))
             .transform(type_lines)
             .transform(dedup_first)
             .transform(drop_incomplete)

@@ -79,13 +79,11 @@ def assign_keys(df: DataFrame, order: str | Sequence[str], key: str,
     numbering); pass a persisted or cheaply recomputed frame.
     """
     order = [order] if isinstance(order, str) else list(order)
-    n = df.count()
-    ranges = max(1, math.ceil(n / rows_per_range))
+    ranges, cuts = _ranges_for(df, order, rows_per_range)
     if ranges == 1:
         # At most rows_per_range rows: one window task is the cheapest plan.
         return df.withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
-    cuts = sample_cut_points(df, order, n, ranges)
     bucketed = df.withColumn("_range", range_index(_order_value(order), cuts, [dict(df.dtypes)[c] for c in order]))
     sizes = {r["_range"]: r["count"] for r in bucketed.groupBy("_range").count().collect()}
     offsets, running = [], 0
@@ -96,3 +94,48 @@ def assign_keys(df: DataFrame, order: str | Sequence[str], key: str,
     offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_range") + 1)
     within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     return bucketed.withColumn(key, (offset + within).cast("bigint")).drop("_range")
+
+
+def _ranges_for(df: DataFrame, order: Sequence[str], rows_per_range: int) -> tuple[int, list]:
+    n = df.count()
+    ranges = max(1, math.ceil(n / rows_per_range))
+    return ranges, ([] if ranges == 1 else sample_cut_points(df, order, n, ranges))
+
+
+def running_aggregate(df: DataFrame, order: str | Sequence[str], values: Sequence[str], how: str = "sum",
+                      rows_per_range: int = DEFAULT_ROWS_PER_RANGE, suffix: str = "_running") -> DataFrame:
+    """Append running sums or maxima of ``values`` in ascending ``order`` (rows up to and including each).
+
+    Same range scheme as :func:`assign_keys`: each range is scanned by its own
+    window, and the totals of the earlier ranges (one small row per range,
+    combined on the driver) are added as literals. ``order`` must be unique.
+    """
+    order = [order] if isinstance(order, str) else list(order)
+    agg = {"sum": F.sum, "max": F.max}[how]
+    ranges, cuts = _ranges_for(df, order, rows_per_range)
+    dtypes = [dict(df.dtypes)[c] for c in order]
+    bucketed = df.withColumn("_range", range_index(_order_value(order), cuts, dtypes) if cuts else F.lit(0))
+    w = (Window.partitionBy("_range") if cuts else Window.partitionBy()).orderBy(*order) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = bucketed.withColumns({v + suffix: agg(v).over(w) for v in values})
+    if not cuts:
+        return out.drop("_range")
+    totals = {r["_range"]: r for r in bucketed.groupBy("_range").agg(*[agg(v).alias(v) for v in values]).collect()}
+    prefix: dict[str, list] = {v: [] for v in values}
+    for v in values:
+        acc = None
+        for r in range(len(cuts) + 1):
+            prefix[v].append(acc)
+            t = totals[r][v] if r in totals else None
+            if t is not None:
+                acc = t if acc is None else (acc + t if how == "sum" else max(acc, t))
+    cols = {}
+    for v in values:
+        before = F.element_at(F.array(*[F.lit(p).cast(dict(out.dtypes)[v + suffix]) for p in prefix[v]]),
+                              F.col("_range") + 1)
+        mine = F.col(v + suffix)
+        if how == "sum":
+            cols[v + suffix] = F.when(before.isNull(), mine).when(mine.isNull(), before).otherwise(before + mine)
+        else:
+            cols[v + suffix] = F.greatest(before, mine)
+    return out.withColumns(cols).drop("_range")

@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.functions import expressions as X
+from orderstar.operators import changes as CH
 from orderstar.operators import cleaning as C
 from orderstar.operators import dimensions as D
+from orderstar.operators import history as H
 from orderstar.operators import quality as Q
 from orderstar.operators import reports as R
 from orderstar.operators.keys import assign_keys
 from orderstar.plans import sales as S
 from orderstar.session import ensure_checkpoint_dir
+from orderstar.sources import csv_text as T
 from orderstar.sources import warehouse as W
 
 _log = logging.getLogger(__name__)
@@ -424,3 +427,71 @@ def csv_export(spark, tables_dir, out_dir: str | None = None):
         W.export_csv(monthly, path, ["year", "month"], money=["revenue"])
     return (spark.read.option("header", True).csv(path)
             .select(F.col("year").cast("int"), F.col("month").cast("int"), F.col("revenue").cast("double")))
+
+
+# Landed CSV files --------------------------------------------------------
+
+def require_columns(spark, tables_dir):
+    """Per landed CSV file: required columns missing from its header."""
+    return T.require_columns(read_table(spark, tables_dir, "csv_lines"))
+
+
+def csv_scan(spark, tables_dir):
+    """Landed CSV lines parsed into raw order-line records."""
+    return T.csv_scan(read_table(spark, tables_dir, "csv_lines"))
+
+
+def csv_full_run(spark, tables_dir, out_dir: str | None = None, min_row_count: int = 1000,
+                 max_null_fraction: float = 0.0):
+    """The whole job from landed CSV files; returns the gate rows.
+
+    Files failing the header check and over-long rows are written to the
+    run's ``rejected`` folder before the star is built.
+    """
+    root = out_dir or scratch_dir(spark, "csv_warehouse")
+    lines = read_table(spark, tables_dir, "csv_lines")
+    W.write_table(T.require_columns(lines).filter(~F.col("ok")), f"{root}/rejected/files")
+    W.write_table(T.rejected_rows(lines), f"{root}/rejected/rows")
+    raw = T.with_input_order(T.csv_scan(lines))
+    result = S.run_job(spark, raw, root, min_row_count, max_null_fraction, raise_on_failure=False)
+    return result.gate_frame(spark)
+
+
+# Change feed -------------------------------------------------------------
+
+def change_feed_latest(spark, tables_dir):
+    """Winning change per line key in the change feed."""
+    return CH.change_feed_latest(read_table(spark, tables_dir, "line_changes"))
+
+
+def merge_line_changes(spark, tables_dir):
+    """Clean order lines with the change feed applied."""
+    latest = CH.latest_changes(read_table(spark, tables_dir, "line_changes"))
+    return CH.merge_changes(_clean(spark, tables_dir), latest)
+
+
+def monthly_revenue_after_merge(spark, tables_dir):
+    """Monthly revenue of the merged order lines."""
+    return CH.monthly_revenue_of(merge_line_changes(spark, tables_dir))
+
+
+# Run history -------------------------------------------------------------
+
+def snapshot_fallback(spark, tables_dir):
+    """Per extract run: fresh extract, last good snapshot, or nothing."""
+    return H.snapshot_fallback(read_table(spark, tables_dir, "extract_runs"), order_lines(spark, tables_dir))
+
+
+def run_load_summary(spark, tables_dir):
+    """Per extract run: lines delivered, first copies and repeats."""
+    return H.run_load_summary(read_table(spark, tables_dir, "extract_runs"), order_lines(spark, tables_dir))
+
+
+def late_lines(spark, tables_dir):
+    """Clean lines that arrived after a later run had already started."""
+    return H.late_lines(read_table(spark, tables_dir, "extract_runs"), order_lines(spark, tables_dir))
+
+
+def backfill_gate_history(spark, tables_dir):
+    """The quality gate replayed for every extract run over all lines up to it."""
+    return H.backfill_gate_history(read_table(spark, tables_dir, "extract_runs"), order_lines(spark, tables_dir))
