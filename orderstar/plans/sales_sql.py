@@ -339,3 +339,128 @@ UNION ALL SELECT 'fact_sales', count(*), 9 FROM fact_sales
 UNION ALL SELECT 'monthly_revenue', count(*), 3 FROM (SELECT DISTINCT d.year, d.month FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key) x
 UNION ALL SELECT 'top_products', least(10, count(DISTINCT product_name)), 3 FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key
 """
+
+_VALID_CHANGES = f"""
+SELECT DISTINCT ON (change_id) change_id, run_id, changed_at,
+       lower({_strip('op')}) AS op, {_tok('SalesOrderNumber')} AS SalesOrderNumber, SalesOrderLineNumber,
+       {_tok('OrderDate')} AS OrderDate, {_tok('CustomerName')} AS CustomerName,
+       {_tok('EmailAddress')} AS EmailAddress, {_tok('Item')} AS Item, {_tok('Quantity')} AS Quantity,
+       {_tok('UnitPrice')} AS UnitPrice, {_tok('TaxAmount')} AS TaxAmount
+FROM line_changes
+"""
+
+_LATEST_CHANGES = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY SalesOrderNumber, SalesOrderLineNumber
+                               ORDER BY changed_at DESC, change_id DESC) AS rn,
+         count(*) OVER (PARTITION BY SalesOrderNumber, SalesOrderLineNumber) AS versions
+  FROM ({_VALID_CHANGES}) v WHERE op IN ('upsert', 'delete')) x WHERE rn = 1
+"""
+
+CHANGE_FEED_LATEST_SQL = f"""
+SELECT SalesOrderNumber, SalesOrderLineNumber, change_id, changed_at, op, versions FROM ({_LATEST_CHANGES}) l
+"""
+
+MERGE_LINE_CHANGES_SQL = f"""
+WITH clean_lines AS ({CLEAN_LINES_SQL}), latest AS ({_LATEST_CHANGES}),
+ups AS (
+  SELECT SalesOrderNumber, SalesOrderLineNumber, {_ts('OrderDate')} AS OrderDate, CustomerName, EmailAddress, Item,
+         {_num('Quantity')} AS Quantity, {_num('UnitPrice')} AS UnitPrice, {_num('TaxAmount')} AS TaxAmount
+  FROM latest WHERE op = 'upsert')
+SELECT c.SalesOrderNumber, c.SalesOrderLineNumber, c.OrderDate, c.CustomerName, c.EmailAddress, c.Item,
+       c.Quantity, c.UnitPrice, c.TaxAmount, c.LineTotal, 'base' AS origin
+FROM clean_lines c WHERE NOT EXISTS (
+  SELECT 1 FROM latest l WHERE l.SalesOrderNumber IS NOT DISTINCT FROM c.SalesOrderNumber
+                           AND l.SalesOrderLineNumber IS NOT DISTINCT FROM c.SalesOrderLineNumber)
+UNION ALL
+SELECT SalesOrderNumber, SalesOrderLineNumber, OrderDate, CustomerName, EmailAddress, Item, Quantity, UnitPrice,
+       TaxAmount, round_even((Quantity * UnitPrice + TaxAmount) * 100, 0) / 100, 'change'
+FROM ups WHERE OrderDate IS NOT NULL AND Quantity IS NOT NULL AND UnitPrice IS NOT NULL
+           AND CustomerName IS NOT NULL AND Item IS NOT NULL
+"""
+
+MONTHLY_REVENUE_AFTER_MERGE_SQL = f"""
+SELECT CAST(year(OrderDate) AS INTEGER) AS year, CAST(month(OrderDate) AS INTEGER) AS month, {_CENTS} AS revenue
+FROM ({MERGE_LINE_CHANGES_SQL}) m GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+_RUN_POS = "(SELECT *, row_number() OVER (ORDER BY started_at, run_id) AS run_pos FROM extract_runs)"
+
+SNAPSHOT_FALLBACK_SQL = f"""
+WITH r AS {_RUN_POS},
+u AS (SELECT r.run_id, r.source_reachable,
+             (SELECT s.run_id FROM r s WHERE s.source_reachable AND s.run_pos <= r.run_pos
+              ORDER BY s.run_pos DESC LIMIT 1) AS used_run_id FROM r)
+SELECT run_id, used_run_id,
+       CASE WHEN source_reachable THEN 'source' WHEN used_run_id IS NOT NULL THEN 'snapshot' ELSE 'none' END AS mode,
+       (SELECT count(*) FROM order_lines o WHERE o.run_id = u.used_run_id) AS line_rows
+FROM u
+"""
+
+RUN_LOAD_SUMMARY_SQL = f"""
+WITH f AS (SELECT _seq, run_id, row_number() OVER (PARTITION BY {_tok('SalesOrderNumber')}, SalesOrderLineNumber
+                                                  ORDER BY _seq) AS rn FROM order_lines)
+SELECT r.run_id, r.status, (SELECT count(*) FROM f WHERE f.run_id = r.run_id) AS lines,
+       (SELECT count(*) FROM f WHERE f.run_id = r.run_id AND rn = 1) AS first_copies,
+       (SELECT count(*) FROM f WHERE f.run_id = r.run_id AND rn > 1) AS repeats
+FROM extract_runs r
+"""
+
+LATE_LINES_SQL = f"""
+WITH clean AS (SELECT c._seq, o.run_id, c.OrderDate FROM ({CLEAN_LINES_SQL}) c JOIN order_lines o USING (_seq))
+SELECT * FROM (
+  SELECT c._seq, c.run_id, c.OrderDate,
+         (SELECT count(*) FROM extract_runs x WHERE x.run_id <> c.run_id AND x.started_at >= c.OrderDate
+                                               AND x.started_at < own.started_at) AS runs_missed
+  FROM clean c JOIN extract_runs own ON own.run_id = c.run_id) t
+WHERE runs_missed > 0
+"""
+
+BACKFILL_GATE_HISTORY_SQL = f"""
+WITH r AS {_RUN_POS},
+typed AS (SELECT t.*, rr.run_pos FROM ({TYPED_LINES_SQL}) t JOIN r rr USING (run_id)),
+prefix AS (
+  SELECT r.run_id, r.run_pos AS upto, r.min_row_count, r.max_null_fraction, t.*
+  FROM r JOIN typed t ON t.run_pos <= r.run_pos),
+firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY upto, SalesOrderNumber, SalesOrderLineNumber
+                                              ORDER BY _seq) AS rn FROM prefix) x
+  WHERE rn = 1 AND OrderDate IS NOT NULL AND Quantity IS NOT NULL AND UnitPrice IS NOT NULL
+    AND CustomerName IS NOT NULL AND Item IS NOT NULL),
+m AS (SELECT upto, count(*) AS fact_rows,
+             greatest(count(*) FILTER (WHERE SalesOrderNumber IS NULL),
+                      count(*) FILTER (WHERE SalesOrderLineNumber IS NULL),
+                      count(*) FILTER (WHERE TaxAmount IS NULL)) AS worst_nulls
+      FROM firsts GROUP BY upto)
+SELECT r.run_id, coalesce(m.fact_rows, 0) AS fact_rows,
+       CASE WHEN m.fact_rows > 0 THEN m.worst_nulls::DOUBLE / m.fact_rows END AS worst_null_fraction,
+       CAST(0 AS BIGINT) AS orphans,
+       coalesce(m.fact_rows, 0) >= r.min_row_count
+         AND coalesce(CASE WHEN m.fact_rows > 0 THEN m.worst_nulls::DOUBLE / m.fact_rows END <= r.max_null_fraction, true)
+         AS passed
+FROM r LEFT JOIN m ON m.upto = r.run_pos
+"""
+
+_CSV_FIELDS = r"""list_transform(regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+                  lambda f: CASE WHEN starts_with(f, '"') THEN replace(regexp_extract(f, '^"(.*)"$', 1), '""', '"')
+                       ELSE f END)"""
+
+_CSV_HEADERS = f"""
+SELECT file_path, line_no AS header_line, {_CSV_FIELDS} AS header
+FROM (SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY line_no) AS rn FROM csv_lines) x WHERE rn = 1
+"""
+
+_REQUIRED = ("SalesOrderNumber", "SalesOrderLineNumber", "OrderDate", "CustomerName", "EmailAddress", "Item",
+             "Quantity", "UnitPrice", "TaxAmount")
+_MISSING = ("list_filter([" + ", ".join(f"CASE WHEN list_contains(header, '{c}') THEN NULL ELSE '{c}' END"
+                                        for c in _REQUIRED) + "], lambda x: x IS NOT NULL)")
+
+REQUIRE_COLUMNS_SQL = f"SELECT file_path, {_MISSING} AS missing, len({_MISSING}) = 0 AS ok FROM ({_CSV_HEADERS}) h"
+
+CSV_SCAN_SQL = f"""
+WITH h AS ({_CSV_HEADERS}),
+d AS (SELECT l.file_path, l.line_no, {_CSV_FIELDS} AS fields, h.header
+      FROM csv_lines l JOIN h USING (file_path) WHERE l.line_no <> h.header_line AND l.text <> '')
+SELECT file_path, line_no, {", ".join(f"{_tok(f'fields[list_position(header, {chr(39)}{c}{chr(39)})]')} AS {c}" for c in _REQUIRED)}
+FROM d WHERE len(fields) <= len(header) AND len({_MISSING}) = 0
+"""

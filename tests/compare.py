@@ -30,7 +30,9 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "item") and not isinstance(v, (list, tuple, str, bytes)):
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())
         except (ValueError, AttributeError):
