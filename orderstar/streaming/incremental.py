@@ -50,7 +50,9 @@ def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 # Change feed ---------------------------------------------------------------
 
-WINNER = F.struct("changed_at", "change_id", "op", *CH.VALUE_COLUMNS)
+def _winner():
+    """The change that wins per key: latest changed_at, then larger change_id."""
+    return F.struct("changed_at", "change_id", "op", *CH.VALUE_COLUMNS)
 
 
 def start_change_merge(changes: DataFrame, out_dir: str, checkpoint: str, trigger_once: bool = True):
@@ -67,7 +69,7 @@ def start_change_merge(changes: DataFrame, out_dir: str, checkpoint: str, trigge
         _write_batch(batch.filter(~F.col("valid_op")).drop("valid_op"), f"{out_dir}/quarantine", batch_id)
 
     winners = (norm.filter("valid_op")
-                   .groupBy(*C.LINE_KEY).agg(F.max(WINNER).alias("w"))
+                   .groupBy(*C.LINE_KEY).agg(F.max(_winner()).alias("w"))
                    .select(*C.LINE_KEY, "w.*"))
     q1 = (norm.writeStream.foreachBatch(land)
               .option("checkpointLocation", f"{checkpoint}/quarantine"))
@@ -85,7 +87,7 @@ def merged_view(spark: SparkSession, clean: DataFrame, out_dir: str) -> DataFram
     if not batches:
         return clean.select(*C.BUSINESS_COLUMNS, "LineTotal", F.lit("base").alias("origin"))
     landed = spark.read.parquet(*batches)
-    latest = (landed.groupBy(*C.LINE_KEY).agg(F.max(WINNER).alias("w"))
+    latest = (landed.groupBy(*C.LINE_KEY).agg(F.max(_winner()).alias("w"))
                     .select(*C.LINE_KEY, "w.*"))
     return CH.merge_changes(clean, latest)
 
