@@ -464,3 +464,39 @@ d AS (SELECT l.file_path, l.line_no, {_CSV_FIELDS} AS fields, h.header
 SELECT file_path, line_no, {", ".join(f"{_tok(f'fields[list_position(header, {chr(39)}{c}{chr(39)})]')} AS {c}" for c in _REQUIRED)}
 FROM d WHERE len(fields) <= len(header) AND len({_MISSING}) = 0
 """
+
+CHECK_NULL_FRACTION_SQL = _STAR_CTES + """
+, p AS (""" + "\nUNION ALL\n".join(
+    f"SELECT {i} AS o, '{c}' AS c, count(*) FILTER (WHERE {c} IS NULL) AS n, count(*) AS rows FROM fact_sales"
+    for i, c in enumerate(_FACT_COLUMNS)) + """)
+SELECT CASE WHEN rows > 0 THEN c END AS worst_column, CASE WHEN rows > 0 THEN n::DOUBLE / rows END AS worst,
+       0.0::DOUBLE AS max_null_fraction,
+       coalesce(CASE WHEN rows > 0 THEN n::DOUBLE / rows END <= 0.0, true) AS passed
+FROM p ORDER BY n DESC, o LIMIT 1
+"""
+
+ORPHAN_ROWS_SQL = _STAR_CTES + """
+SELECT SalesOrderNumber, SalesOrderLineNumber, 'customer_key' AS fk FROM fact_sales f
+WHERE NOT EXISTS (SELECT 1 FROM dim_customer d WHERE d.customer_key = f.customer_key)
+UNION ALL SELECT SalesOrderNumber, SalesOrderLineNumber, 'product_key' FROM fact_sales f
+WHERE NOT EXISTS (SELECT 1 FROM dim_product d WHERE d.product_key = f.product_key)
+UNION ALL SELECT SalesOrderNumber, SalesOrderLineNumber, 'date_key' FROM fact_sales f
+WHERE NOT EXISTS (SELECT 1 FROM dim_date d WHERE d.date_key = f.date_key)
+"""
+
+REJECTED_LINES_SQL = f"""
+WITH typed AS ({TYPED_LINES_SQL}),
+k AS (SELECT *, row_number() OVER (PARTITION BY SalesOrderNumber, SalesOrderLineNumber ORDER BY _seq) AS rn FROM typed)
+SELECT _seq, CASE WHEN rn > 1 THEN 'duplicate' ELSE 'incomplete' END AS reason,
+       CASE WHEN rn > 1 THEN []::VARCHAR[] ELSE list_filter([
+         CASE WHEN OrderDate IS NULL THEN 'OrderDate' END, CASE WHEN Quantity IS NULL THEN 'Quantity' END,
+         CASE WHEN UnitPrice IS NULL THEN 'UnitPrice' END, CASE WHEN CustomerName IS NULL THEN 'CustomerName' END,
+         CASE WHEN Item IS NULL THEN 'Item' END], lambda x: x IS NOT NULL) END AS missing
+FROM k WHERE rn > 1 OR OrderDate IS NULL OR Quantity IS NULL OR UnitPrice IS NULL OR CustomerName IS NULL
+          OR Item IS NULL
+"""
+
+WAREHOUSE_SQL_SQL = _STAR_CTES + """
+SELECT d.year, count(*) AS lines, sum(f.Quantity) AS units
+FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key GROUP BY d.year ORDER BY d.year
+"""
