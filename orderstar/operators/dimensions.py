@@ -34,15 +34,18 @@ def distinct_members(df: DataFrame, columns: Sequence[str], count_as: str | None
 
 
 def keys_first_seen(df: DataFrame, columns: Sequence[str], key: str,
-                    rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
-    """Distinct members numbered 1..N in order of first appearance (lowest ``_seq``)."""
-    return assign_keys(distinct_members(df, columns), "first_seq", key, rows_per_range)
+                    rows_per_range: int = DEFAULT_ROWS_PER_RANGE, max_rows: int | None = None) -> DataFrame:
+    """Distinct members numbered 1..N in order of first appearance (lowest ``_seq``).
+
+    ``max_rows`` bounds the number of members (the input row count will do).
+    """
+    return assign_keys(distinct_members(df, columns), "first_seq", key, rows_per_range, max_rows)
 
 
 def keys_sorted(df: DataFrame, column: str, key: str,
-                rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+                rows_per_range: int = DEFAULT_ROWS_PER_RANGE, max_rows: int | None = None) -> DataFrame:
     """Distinct values of ``column`` numbered 1..N in ascending order."""
-    return assign_keys(df.select(column).distinct(), column, key, rows_per_range)
+    return assign_keys(df.select(column).distinct(), column, key, rows_per_range, max_rows)
 
 
 def lookup(df: DataFrame, dim: DataFrame, on: Sequence[str], key: str) -> DataFrame:
@@ -57,15 +60,17 @@ def lookup(df: DataFrame, dim: DataFrame, on: Sequence[str], key: str) -> DataFr
     return df.join(right, cond, "left").drop(*["_d_" + c for c in on])
 
 
-def build_dim_customer(clean: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+def build_dim_customer(clean: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+                       max_rows: int | None = None) -> DataFrame:
     """One row per distinct (CustomerName, EmailAddress), keyed in first-seen order."""
-    keyed = keys_first_seen(clean, CUSTOMER_COLUMNS, "customer_key", rows_per_range)
+    keyed = keys_first_seen(clean, CUSTOMER_COLUMNS, "customer_key", rows_per_range, max_rows)
     return keyed.select("customer_key", *CUSTOMER_COLUMNS)
 
 
-def build_dim_product(clean: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+def build_dim_product(clean: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+                      max_rows: int | None = None) -> DataFrame:
     """One row per distinct raw Item, keyed in first-seen order, with name and size."""
-    keyed = keys_first_seen(clean, ["Item"], "product_key", rows_per_range)
+    keyed = keys_first_seen(clean, ["Item"], "product_key", rows_per_range, max_rows)
     return keyed.select(
         "product_key", "Item",
         X.strip_whitespace(X.split_last_head("Item")).alias("product_name"),
@@ -83,9 +88,10 @@ def calendar_columns(ts: str = "OrderDate") -> list:
     ]
 
 
-def build_dim_date(clean: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+def build_dim_date(clean: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+                   max_rows: int | None = None) -> DataFrame:
     """One row per distinct OrderDate, keyed in ascending order, with calendar parts."""
-    keyed = keys_sorted(clean, "OrderDate", "date_key", rows_per_range)
+    keyed = keys_sorted(clean, "OrderDate", "date_key", rows_per_range, max_rows)
     return keyed.select("date_key", "OrderDate", *calendar_columns("OrderDate"))
 
 

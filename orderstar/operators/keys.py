@@ -69,17 +69,22 @@ def sample_cut_points(df: DataFrame, order: Sequence[str], n: int, ranges: int,
 
 
 def assign_keys(df: DataFrame, order: str | Sequence[str], key: str,
-                rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+                rows_per_range: int = DEFAULT_ROWS_PER_RANGE, max_rows: int | None = None) -> DataFrame:
     """Append ``key`` numbering the rows 1..N by ascending ``order``.
 
     ``order`` (one column or several, compared left to right) must be unique and
     not null, so the numbering is total and independent of partitioning. The
     cut points are frozen as literals before numbering, so a recomputed
     partition gets the same keys. ``df`` is read three times (count, sample,
-    numbering); pass a persisted or cheaply recomputed frame.
+    numbering); pass a persisted or cheaply recomputed frame. ``max_rows``, a
+    known upper bound on the row count, skips the count when it already
+    proves that one range suffices.
     """
     order = [order] if isinstance(order, str) else list(order)
-    ranges, cuts = _ranges_for(df, order, rows_per_range)
+    if max_rows is not None and max_rows <= rows_per_range:
+        ranges, cuts = 1, []
+    else:
+        ranges, cuts = _ranges_for(df, order, rows_per_range)
     if ranges == 1:
         # At most rows_per_range rows: one window task is the cheapest plan.
         return df.withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("bigint"))

@@ -365,8 +365,9 @@ def full_run(spark, tables_dir, out_dir: str | None = None, min_row_count: int =
     than raised so that the gate rows can be inspected.
     """
     root = out_dir or scratch_dir(spark, "warehouse")
-    result = S.run_job(spark, order_lines(spark, tables_dir), root, min_row_count, max_null_fraction,
-                       raise_on_failure=False)
+    raw = order_lines(spark, tables_dir)
+    result = S.run_job(spark, raw, root, min_row_count, max_null_fraction, raise_on_failure=False,
+                       quarantine={"rejected_lines": C.rejected_lines(raw)})
     return result.gate_frame(spark)
 
 
@@ -445,15 +446,15 @@ def csv_full_run(spark, tables_dir, out_dir: str | None = None, min_row_count: i
                  max_null_fraction: float = 0.0):
     """The whole job from landed CSV files; returns the gate rows.
 
-    Files failing the header check and over-long rows are written to the
-    run's ``rejected`` folder before the star is built.
+    Files failing the header check and over-long rows are published with the
+    run as ``rejected_files`` and ``rejected_rows``.
     """
     root = out_dir or scratch_dir(spark, "csv_warehouse")
     lines = read_table(spark, tables_dir, "csv_lines")
-    W.write_table(T.require_columns(lines).filter(~F.col("ok")), f"{root}/rejected/files")
-    W.write_table(T.rejected_rows(lines), f"{root}/rejected/rows")
     raw = T.with_input_order(T.csv_scan(lines))
-    result = S.run_job(spark, raw, root, min_row_count, max_null_fraction, raise_on_failure=False)
+    result = S.run_job(spark, raw, root, min_row_count, max_null_fraction, raise_on_failure=False,
+                       quarantine={"rejected_files": T.require_columns(lines).filter(~F.col("ok")),
+                                   "rejected_rows": T.rejected_rows(lines)})
     return result.gate_frame(spark)
 
 

@@ -63,21 +63,18 @@ def build_star(raw: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
     same rows and keys.
     """
     clean = clean_lines(raw).persist(storage)
-    dim_customer = D.build_dim_customer(clean, rows_per_range).persist(storage)
-    dim_product = D.build_dim_product(clean, rows_per_range).persist(storage)
-    dim_date = D.build_dim_date(clean, rows_per_range).persist(storage)
+    # Counting materialises the cache and bounds every dimension's size.
+    n_clean = clean.count()
+    dim_customer = D.build_dim_customer(clean, rows_per_range, n_clean).persist(storage)
+    dim_product = D.build_dim_product(clean, rows_per_range, n_clean).persist(storage)
+    dim_date = D.build_dim_date(clean, rows_per_range, n_clean).persist(storage)
     fact = D.build_fact_sales(clean, dim_customer, dim_product, dim_date)
     return Star(clean, dim_customer, dim_product, dim_date, fact)
 
 
 def star_counts(star: Star) -> DataFrame:
     """One row per star table with its row count."""
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
-             for n, df in star.tables().items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return star_counts_of(star.tables())
 
 
 def write_reports(spark: SparkSession, version: str) -> dict[str, int]:
@@ -108,35 +105,53 @@ class JobResult:
 
 def run_job(spark: SparkSession, raw: DataFrame, warehouse_root: str, min_row_count: int = 1000,
             max_null_fraction: float = 0.0, raise_on_failure: bool = True,
-            rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> JobResult:
+            rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+            quarantine: dict[str, DataFrame] | None = None) -> JobResult:
     """Build, check, publish and report.
 
-    The star tables, the reports and a metrics table are written into a new
-    warehouse version that becomes visible only after everything is written;
-    a failed check publishes nothing and leaves earlier versions untouched.
-    With ``raise_on_failure`` the first failed check in gate order is raised,
-    otherwise it is returned in :attr:`JobResult.error`.
+    The star tables are written once, into a new warehouse version that no
+    reader resolves yet; the gate is evaluated on the written tables, so the
+    fact is computed a single time. Only when every check passes are the
+    reports, the run metrics and any ``quarantine`` tables added and the
+    version committed. A failed check removes the uncommitted version this run
+    wrote and leaves earlier versions untouched. With ``raise_on_failure`` the
+    first failed check in gate order is raised, otherwise it is returned in
+    :attr:`JobResult.error`.
     """
     star = build_star(raw, rows_per_range)
+    version = W.version_path(warehouse_root, W.new_version_name())
     try:
-        gate = Q.quality_gate(star.fact_sales, star.dims(), min_row_count, max_null_fraction).collect()
+        for name, df in star.tables().items():
+            W.write_table(df, f"{version}/{name}")
+        written = {n: spark.read.parquet(f"{version}/{n}") for n in STAR_TABLES}
+        dims = {n: written[n] for n in STAR_TABLES[:3]}
+        gate = Q.quality_gate(written["fact_sales"], dims, min_row_count, max_null_fraction).collect()
         try:
             Q.enforce(gate)
         except (Q.DataQualityError, Q.UnresolvedKeysError) as err:
+            W.discard(spark, version)
             if raise_on_failure:
                 raise
             return JobResult(gate, None, err)
-        counts: dict[str, int] = {}
-
-        def reports_and_metrics(version: str) -> None:
-            counts.update({n: spark.read.parquet(f"{version}/{n}").count() for n in STAR_TABLES})
-            counts.update(write_reports(spark, version))
-            counts["extract"] = raw.count()
-            counts["clean_lines"] = star.clean.count()
-            metrics = spark.createDataFrame(sorted(counts.items()), "table_name string, row_count bigint")
-            W.write_table(metrics.coalesce(1), f"{version}/run_metrics")
-
-        version = W.publish(spark, star.tables(), warehouse_root, {"reports": reports_and_metrics})
+        for name, df in (quarantine or {}).items():
+            W.write_table(df, f"{version}/{name}")
+        counts = {r["table_name"]: r["row_count"] for r in star_counts_of(written).collect()}
+        counts.update(write_reports(spark, version))
+        counts["extract"] = raw.count()
+        counts["clean_lines"] = star.clean.count()
+        metrics = spark.createDataFrame(sorted(counts.items()), "table_name string, row_count bigint")
+        W.write_table(metrics.coalesce(1), f"{version}/run_metrics")
+        W.commit(spark, version)
         return JobResult(gate, version, None, counts)
     finally:
         star.release()
+
+
+def star_counts_of(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table with its row count, in one job."""
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+             for n, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -62,6 +62,13 @@ def commit(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove an uncommitted version folder that the current run created itself."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p) and not fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, COMMIT_MARKER)):
+        fs.delete(p, True)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write one table as Parquet, replacing anything at ``path``."""
     df.write.mode("overwrite").parquet(path)
