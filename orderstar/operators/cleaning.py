@@ -127,9 +127,13 @@ def clean_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     source columns named in ``keep`` (such as the delivering run).
     """
     require_columns(raw, (SEQ,) + BUSINESS_COLUMNS)
+    # Deduplication only needs the key with null tokens applied, so it runs
+    # first and the parsing of numbers and dates happens after the shuffle,
+    # spread over all shuffle partitions and only for first copies.
     return (project_columns(raw, (SEQ,) + BUSINESS_COLUMNS + tuple(keep))
-            .transform(type_lines)
+            .transform(apply_null_tokens)
             .transform(dedup_first)
+            .transform(type_lines)
             .transform(drop_incomplete)
             .transform(add_line_total))
 

@@ -35,7 +35,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "order_lines")
+    """The raw order lines, spread over the cluster's cores when the files split into too few tasks.
+
+    A small extract stored as one file scans as one or two tasks; a round-robin
+    exchange spreads the parsing over every core. Large extracts already split
+    into many tasks and are read as they are, with no extra exchange.
+    """
+    df = read_table(spark, tables_dir, "order_lines")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
@@ -47,6 +57,12 @@ def _clean(spark, tables_dir) -> DataFrame:
     return C.clean_lines(order_lines(spark, tables_dir))
 
 
+def _clean_bounded(spark, tables_dir) -> tuple[DataFrame, int]:
+    """Clean lines persisted for reuse, with their count (a bound on any dimension's size)."""
+    clean = _clean(spark, tables_dir).persist()
+    return clean, clean.count()
+
+
 def _star(spark, tables_dir) -> S.Star:
     return S.build_star(order_lines(spark, tables_dir))
 
@@ -132,12 +148,14 @@ def month_label(spark, tables_dir):
 
 def keys_first_seen(spark, tables_dir):
     """Distinct items numbered 1..N by first appearance among clean lines."""
-    return D.keys_first_seen(_clean(spark, tables_dir), ["Item"], "key").select("Item", "first_seq", "key")
+    clean, n = _clean_bounded(spark, tables_dir)
+    return D.keys_first_seen(clean, ["Item"], "key", max_rows=n).select("Item", "first_seq", "key")
 
 
 def keys_sorted(spark, tables_dir):
     """Distinct order timestamps of clean lines numbered 1..N ascending."""
-    return D.keys_sorted(_clean(spark, tables_dir), "OrderDate", "key")
+    clean, n = _clean_bounded(spark, tables_dir)
+    return D.keys_sorted(clean, "OrderDate", "key", max_rows=n)
 
 
 def sort_rows(spark, tables_dir):
@@ -153,16 +171,16 @@ def distinct_members(spark, tables_dir):
 
 def lookup_composite(spark, tables_dir):
     """customer_key of every clean line, null email matching null email."""
-    clean = _clean(spark, tables_dir).persist()
-    dim = D.build_dim_customer(clean)
+    clean, n = _clean_bounded(spark, tables_dir)
+    dim = D.build_dim_customer(clean, max_rows=n)
     return D.lookup(clean, dim, D.CUSTOMER_COLUMNS, "customer_key").select(C.SEQ, "customer_key")
 
 
 def lookup_single(spark, tables_dir):
     """product_key and date_key of every clean line."""
-    clean = _clean(spark, tables_dir).persist()
-    out = D.lookup(clean, D.build_dim_product(clean), ["Item"], "product_key")
-    out = D.lookup(out, D.build_dim_date(clean), ["OrderDate"], "date_key")
+    clean, n = _clean_bounded(spark, tables_dir)
+    out = D.lookup(clean, D.build_dim_product(clean, max_rows=n), ["Item"], "product_key")
+    out = D.lookup(out, D.build_dim_date(clean, max_rows=n), ["OrderDate"], "date_key")
     return out.select(C.SEQ, "product_key", "date_key")
 
 
@@ -170,17 +188,20 @@ def lookup_single(spark, tables_dir):
 
 def dim_customer(spark, tables_dir):
     """Customer dimension."""
-    return D.build_dim_customer(_clean(spark, tables_dir))
+    clean, n = _clean_bounded(spark, tables_dir)
+    return D.build_dim_customer(clean, max_rows=n)
 
 
 def dim_product(spark, tables_dir):
     """Product dimension."""
-    return D.build_dim_product(_clean(spark, tables_dir))
+    clean, n = _clean_bounded(spark, tables_dir)
+    return D.build_dim_product(clean, max_rows=n)
 
 
 def dim_date(spark, tables_dir):
     """Date dimension."""
-    return D.build_dim_date(_clean(spark, tables_dir))
+    clean, n = _clean_bounded(spark, tables_dir)
+    return D.build_dim_date(clean, max_rows=n)
 
 
 def fact_sales(spark, tables_dir):
