@@ -127,29 +127,87 @@ def _first_copy_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: Group
         yield pd.DataFrame(out, columns=["year", "month", "lines", "cents", "priced"])
 
 
-def start_monthly_revenue(lines: DataFrame, out_dir: str, checkpoint: str, trigger_once: bool = True):
+def _revenue_rows(lines: DataFrame) -> DataFrame:
+    """Typed lines reduced to what monthly revenue needs: key, order, month, completeness and cents."""
+    typed = C.type_lines(C.project_columns(lines))
+    return typed.select(
+        C.SEQ, *C.LINE_KEY,
+        F.year("OrderDate").alias("year"), F.month("OrderDate").alias("month"),
+        (~C.incomplete()).alias("complete"),
+        F.rint(X.line_total("Quantity", "UnitPrice", "TaxAmount") * 100).cast("long").alias("cents"))
+
+
+def _previous_totals(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
+    done = committed_batches(spark, f"{out_dir}/totals", before=batch_id)
+    return spark.read.parquet(done[-1]) if done else None
+
+
+def start_monthly_revenue(lines: DataFrame, out_dir: str, checkpoint: str, trigger_once: bool = True,
+                          in_seq_order: bool = True):
     """Start the stream that keeps monthly revenue of first copies current.
 
+    With ``in_seq_order`` (lines arrive in ascending ``_seq``, batches of any
+    size) everything runs as built-in operators: a streaming aggregate keeps
+    per line key the row with the lowest ``_seq`` (``min`` over a struct,
+    partially aggregated before the shuffle), and each micro-batch adds the
+    keys first seen in it to the previous per-month totals. Otherwise copies may
+    arrive in any order and :func:`start_monthly_revenue_any_order` retracts a
+    kept copy when an earlier one turns up.
+    """
+    if not in_seq_order:
+        return start_monthly_revenue_any_order(lines, out_dir, checkpoint, trigger_once)
+    rows = _revenue_rows(lines)
+    first = (rows.groupBy(*C.LINE_KEY)
+                 .agg(F.min(F.struct(C.SEQ, "complete", "year", "month", "cents")).alias("w"))
+                 .select("w.*"))
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        # Update mode re-emits every key the batch touched, with its unchanged
+        # first copy when the key was seen before. Lines arrive in _seq order,
+        # so a key is new exactly when its first copy lies beyond last_seq, the
+        # highest _seq counted so far.
+        spark = batch.sparkSession
+        prev = _previous_totals(spark, out_dir, batch_id)
+        new = batch.filter("complete")
+        if prev is not None:
+            through = prev.agg(F.max("last_seq")).first()[0]
+            if through is not None:
+                new = new.filter(F.col(C.SEQ) > F.lit(through))
+        delta = new.groupBy("year", "month").agg(
+            F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("cents"), F.lit(0).cast("long")).alias("cents"),
+            F.count("cents").alias("priced"), F.max(C.SEQ).cast("long").alias("last_seq"))
+        if prev is not None:
+            delta = delta.unionByName(prev)
+        totals = delta.groupBy("year", "month").agg(
+            *[F.sum(c).alias(c) for c in ("lines", "cents", "priced")], F.max("last_seq").alias("last_seq"))
+        _write_batch(totals.coalesce(1), f"{out_dir}/totals", batch_id)
+
+    q = (first.writeStream.outputMode("update").foreachBatch(fold)
+              .option("checkpointLocation", f"{checkpoint}/revenue"))
+    if trigger_once:
+        q = q.trigger(availableNow=True)
+    return q.start()
+
+
+def start_monthly_revenue_any_order(lines: DataFrame, out_dir: str, checkpoint: str, trigger_once: bool = True):
+    """Monthly revenue of first copies when copies of a line may arrive in any order.
+
     Per line key the state store holds the kept copy (lowest ``_seq`` so far)
     and its contribution; a copy arriving later never changes the result, an
     earlier one replaces it. Each micro-batch adds its per-month deltas to the
-    previous totals and commits the new totals under ``out_dir/totals``.
+    previous totals and commits the new totals under ``out_dir/totals``. The
+    retraction needs the old kept copy, so this path runs a pandas function
+    per key touched; prefer the ordered path when the source keeps ``_seq`` order.
     """
-    typed = C.type_lines(C.project_columns(lines))
-    rows = typed.select(
-        C.SEQ, *C.LINE_KEY,
-        F.year("OrderDate").alias("year"), F.month("OrderDate").alias("month"),
-        (~C.incomplete()).alias("complete"),
-        F.rint(X.line_total("Quantity", "UnitPrice", "TaxAmount") * 100).cast("long").alias("cents"))
+    rows = _revenue_rows(lines)
     deltas = rows.groupBy(*C.LINE_KEY).applyInPandasWithState(
         _first_copy_deltas, _DELTA_SCHEMA, _KEPT_STATE.simpleString(), "append", GroupStateTimeout.NoTimeout)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         month_delta = batch.groupBy("year", "month").agg(*[F.sum(c).alias(c) for c in ("lines", "cents", "priced")])
-        done = committed_batches(spark, f"{out_dir}/totals", before=batch_id)
-        if done:
-            month_delta = month_delta.unionByName(spark.read.parquet(done[-1]))
+        prev = _previous_totals(batch.sparkSession, out_dir, batch_id)
+        if prev is not None:
+            month_delta = month_delta.unionByName(prev)
         totals = (month_delta.groupBy("year", "month")
                              .agg(*[F.sum(c).alias(c) for c in ("lines", "cents", "priced")])
                              .filter(F.col("lines") > 0))

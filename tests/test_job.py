@@ -157,18 +157,45 @@ def test_approximate_reports_within_bounds(spark, data_root):
         assert values[lo] <= r["value"] <= values[hi]
 
 
-def test_stream_revenue_restarts_without_double_counting(spark):
+@pytest.mark.parametrize("first_batch, in_seq_order", [("_seq <= 6", True), ("run_id = 1", False)])
+def test_stream_revenue_restarts_without_double_counting(spark, first_batch, in_seq_order):
+    # Split by _seq the batches keep _seq order; split by run they do not.
     base = fresh_dir()
     landing, out, ckpt = f"{base}/landing", f"{base}/out", f"{base}/ckpt"
     raw = lines(spark, n=12)
     later_copy = spark.createDataFrame([(99, 9, "SO5", 1, "2024-01-10", "X", "x@example.test", "Late", "9", "9", "9")],
                                        RAW_SCHEMA)
-    raw.filter("run_id = 1").write.mode("overwrite").parquet(f"{landing}/part=1")
+    raw.filter(first_batch).write.mode("overwrite").parquet(f"{landing}/part=1")
     schema = raw.schema
-    ST.start_monthly_revenue(spark.readStream.schema(schema).parquet(f"{landing}/*"), out, ckpt).awaitTermination()
-    raw.filter("run_id != 1").unionByName(later_copy).write.mode("overwrite").parquet(f"{landing}/part=2")
-    ST.start_monthly_revenue(spark.readStream.schema(schema).parquet(f"{landing}/*"), out, ckpt).awaitTermination()
+    ST.start_monthly_revenue(spark.readStream.schema(schema).parquet(f"{landing}/*"), out, ckpt,
+                             in_seq_order=in_seq_order).awaitTermination()
+    raw.filter(f"NOT ({first_batch})").unionByName(later_copy).write.mode("overwrite").parquet(f"{landing}/part=2")
+    ST.start_monthly_revenue(spark.readStream.schema(schema).parquet(f"{landing}/*"), out, ckpt,
+                             in_seq_order=in_seq_order).awaitTermination()
     got = [tuple(r) for r in ST.current_monthly_revenue(spark, out).collect()]
     clean = C.clean_lines(raw.unionByName(later_copy))
     expected = [tuple(r) for r in CH.monthly_revenue_of(clean).collect()]
     assert got == expected
+
+
+def test_stream_revenue_any_order_retracts_a_kept_copy(spark):
+    base = fresh_dir()
+    landing, out, ckpt = f"{base}/landing", f"{base}/out", f"{base}/ckpt"
+    raw = lines(spark, n=12)
+    # A later copy of SO5 arrives first; the earlier copy (and an incomplete
+    # earlier copy of SO7, which removes that line) arrive in the next batch.
+    later_copy = spark.createDataFrame([(99, 9, "SO5", 1, "2024-01-10", "X", "x@example.test", "Late", "9", "9", "9")],
+                                       RAW_SCHEMA)
+    broken_first = spark.createDataFrame([(0, 9, "SO7", 1, "", "X", "x@example.test", "Gone", "1", "1", "1")],
+                                         RAW_SCHEMA)
+    schema = raw.schema
+    raw.filter("_seq != 5").unionByName(later_copy).write.mode("overwrite").parquet(f"{landing}/part=1")
+    ST.start_monthly_revenue(spark.readStream.schema(schema).parquet(f"{landing}/*"), out, ckpt,
+                             in_seq_order=False).awaitTermination()
+    raw.filter("_seq = 5").unionByName(broken_first).write.mode("overwrite").parquet(f"{landing}/part=2")
+    ST.start_monthly_revenue(spark.readStream.schema(schema).parquet(f"{landing}/*"), out, ckpt,
+                             in_seq_order=False).awaitTermination()
+    got = [tuple(r) for r in ST.current_monthly_revenue(spark, out).collect()]
+    clean = C.clean_lines(raw.unionByName(later_copy).unionByName(broken_first))
+    expected = [tuple(r) for r in CH.monthly_revenue_of(clean).collect()]
+    assert got == expected
