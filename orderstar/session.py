@@ -8,7 +8,9 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI semantics, UTC so that naive timestamps are
-# never shifted, adaptive execution for join strategy, skew and partition sizes.
+# never shifted, adaptive execution for join strategy, skew and partition sizes,
+# and a RocksDB state store so that stream state (one entry per line key) lives
+# off the executor heap.
 JOB_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -18,6 +20,8 @@ JOB_CONF = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
