@@ -39,13 +39,31 @@ def _any_null(columns: Sequence[str]):
     return cond
 
 
-def fact_metrics(fact: DataFrame, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
-    """One row with the fact row count, unresolved-key rows and null counts per column."""
-    return fact.agg(
+def _metric_columns(columns: Sequence[str] = FACT_COLUMNS) -> list:
+    return [
         F.count(F.lit(1)).alias("fact_rows"),
         F.count_if(_any_null(FACT_KEYS)).cast("bigint").alias("unresolved"),
         *[F.count_if(F.col(c).isNull()).cast("bigint").alias("nulls_" + c) for c in columns],
-    )
+    ]
+
+
+def fact_metrics(fact: DataFrame, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+    """One row with the fact row count, unresolved-key rows and null counts per column."""
+    return fact.agg(*_metric_columns(columns))
+
+
+def mark_dimension_keys(fact: DataFrame, dims: dict[str, DataFrame],
+                        keys: Sequence[str] = FACT_KEYS) -> DataFrame:
+    """Fact rows with ``_in_<key>`` true when the key exists in its dimension, else null.
+
+    Dimension keys are made distinct first, so the left joins never multiply
+    fact rows, and a null key matches nothing, as in an anti join.
+    """
+    out = fact
+    for k in keys:
+        present = dims[DIMENSION_OF[k]].select(k).distinct().withColumn("_in_" + k, F.lit(True))
+        out = out.join(present, k, "left")
+    return out
 
 
 def null_profile(fact: DataFrame, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
@@ -128,24 +146,28 @@ def check_foreign_keys(fact: DataFrame, dims: dict[str, DataFrame],
 
 def quality_gate(fact: DataFrame, dims: dict[str, DataFrame], min_row_count: int = 1000,
                  max_null_fraction: float = 0.0) -> DataFrame:
-    """Six check rows in enforcement order: keys, minimum rows, null share, three foreign keys."""
-    m = _worst(fact_metrics(fact), FACT_COLUMNS)
-    def row(order, name, observed, threshold, passed):
+    """Six check rows in enforcement order: keys, minimum rows, null share, three foreign keys.
+
+    All six come from one aggregate over the fact, with the foreign keys
+    looked up by left joins, so the largest table is read once.
+    """
+    marked = mark_dimension_keys(fact, dims)
+    orphans = [F.count_if(F.col("_in_" + k).isNull()).cast("bigint").alias("orphans_" + k) for k in FACT_KEYS]
+    m = _worst(marked.agg(*_metric_columns(FACT_COLUMNS), *orphans), FACT_COLUMNS)
+
+    def row(order, name, observed, threshold, passed, subject="fact_sales"):
         return F.struct(F.lit(order).alias("_o"), F.lit(name).alias("check_name"),
-                        F.lit("fact_sales").alias("subject"), observed.cast("double").alias("observed"),
+                        F.lit(subject).alias("subject"), observed.cast("double").alias("observed"),
                         F.lit(float(threshold)).alias("threshold"), passed.alias("passed"))
-    head = m.select(F.inline(F.array(
+    rows = [
         row(0, "keys_resolved", F.col("unresolved"), 0.0, F.col("unresolved") == 0),
         row(1, "min_rows", F.col("fact_rows"), min_row_count, F.col("fact_rows") >= F.lit(int(min_row_count))),
         row(2, "null_fraction", F.col("worst"), max_null_fraction,
             F.coalesce(F.col("worst") <= F.lit(float(max_null_fraction)), F.lit(True))),
-    )))
-    fks = check_foreign_keys(fact, dims).select(
-        (F.lit(3) + F.when(F.col("fk") == "customer_key", 0).when(F.col("fk") == "product_key", 1)
-         .otherwise(2)).alias("_o"),
-        F.lit("foreign_key").alias("check_name"), F.col("fk").alias("subject"),
-        F.col("orphans").cast("double").alias("observed"), F.lit(0.0).alias("threshold"), "passed")
-    return head.unionByName(fks).orderBy("_o").drop("_o")
+    ]
+    rows += [row(3 + i, "foreign_key", F.col("orphans_" + k), 0.0, F.col("orphans_" + k) == 0, k)
+             for i, k in enumerate(FACT_KEYS)]
+    return m.select(F.inline(F.array(*rows))).orderBy("_o").drop("_o")
 
 
 def enforce(gate_rows: list) -> None:
