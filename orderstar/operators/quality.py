@@ -129,19 +129,15 @@ def orphan_rows(fact: DataFrame, dims: dict[str, DataFrame],
 
 def check_foreign_keys(fact: DataFrame, dims: dict[str, DataFrame],
                        keys: Sequence[str] = FACT_KEYS) -> DataFrame:
-    """Orphan fact rows per key, in key order; passes at zero."""
-    counts = []
-    for i, k in enumerate(keys):
-        dim = dims[DIMENSION_OF[k]].select(k)
-        counts.append(fact.join(dim, k, "left_anti")
-                          .agg(F.count(F.lit(1)).alias("orphans"))
-                          .select(F.lit(i).alias("_o"), F.lit(k).alias("fk"),
-                                  F.lit(DIMENSION_OF[k]).alias("dimension"), "orphans"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return (out.withColumn("passed", F.col("orphans") == 0)
-               .orderBy("_o").drop("_o"))
+    """Orphan fact rows per key, in key order; passes at zero. One pass over the fact."""
+    marked = mark_dimension_keys(fact, dims, keys)
+    m = marked.agg(*[F.count_if(F.col("_in_" + k).isNull()).cast("bigint").alias("orphans_" + k) for k in keys])
+    rows = F.array(*[F.struct(F.lit(i).alias("_o"), F.lit(k).alias("fk"), F.lit(DIMENSION_OF[k]).alias("dimension"),
+                              F.col("orphans_" + k).alias("orphans"))
+                     for i, k in enumerate(keys)])
+    return (m.select(F.inline(rows))
+             .withColumn("passed", F.col("orphans") == 0)
+             .orderBy("_o").drop("_o"))
 
 
 def quality_gate(fact: DataFrame, dims: dict[str, DataFrame], min_row_count: int = 1000,
