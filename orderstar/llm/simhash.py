@@ -145,7 +145,9 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
     grow with the number of fingerprints that share a variant, not with its
     square. At most 49 x 65,536 distinct fingerprints can share one.
     """
-    return (prints.select("print").distinct().mapInArrow(_variants, "variant long, print long")
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few rows come in, many go out
+    return (prints.select("print").repartition(tasks, "print").distinct()
+            .mapInArrow(_variants, "variant long, print long")
             .repartition("variant").sortWithinPartitions("variant")
             .mapInArrow(_colliding, "a long, b long").distinct())
 
