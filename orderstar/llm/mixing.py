@@ -189,7 +189,7 @@ def mix_plan(rows: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
     drawn = spark.range(shards).repartition(max(1, min(shards, 10_000)), "id").mapInPandas(
         _drawn_blocks(plans, shard_blocks, seed), "block long, turn long, words long, shard long, place long")
     stop = F.least("size", F.col("start") + F.col("length") - F.col("skip"), F.col("start") + F.col("words") - F.col("skip"))
-    return (pieces.join(drawn, "block", "left")
+    return (pieces.join(drawn.hint("merge"), "block", "left")  # its size is not known before it is made
             .withColumn("stop", F.greatest("start", F.when(F.col("shard").isNull(), F.col("start")).otherwise(stop)))
             .select(*rows.columns, "source_size", "target", "start", "stop", "turn", "shard", "place"))
 
