@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.llm.frames import connected_components, cut, read_table
+from orderstar.llm.frames import connected_components, cut, read_table, stored
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -172,6 +172,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             .select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
+def drop_near_duplicates(docs: DataFrame, text: str = "text", words: int = SHINGLE_WORDS) -> DataFrame:
+    """``docs`` with the first row of each group of near duplicates."""
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    groups = near_duplicates(rows.select("row", F.col(f"doc.{text}").alias("text")), "row", words=words)
+    later = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row"))
+    return rows.join(later, "row", "left_anti").select("doc.*")
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups among all documents."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
