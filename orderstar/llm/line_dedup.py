@@ -6,11 +6,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.llm.frames import connected_components, read_table, stored
-from orderstar.llm.textbytes import chunks, eight_bytes, mixed, word_hashes
+from orderstar.llm.frames import connected_components, cut, read_table, stored
+from orderstar.llm.textbytes import chunks, eight_bytes, mixed
 
 SIMILARITY = 0.8
 # Lines this similar share one of 14 bands of 4 minima with probability 0.9994.
@@ -33,8 +35,7 @@ def _lines(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, list[bytes]
 
 def _keys(lines: list[bytes]) -> np.ndarray:
     """A 64-bit key per line, equal for equal lines."""
-    return np.concatenate([np.empty(0, np.uint64), *(
-        word_hashes(data, at[:-1], at[1:] - 1) for _, data, at in chunks(lines))]).view(np.int64)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, len(lines)).view(np.int64)
 
 
 def _signatures(lines: list[bytes]) -> np.ndarray:
@@ -55,8 +56,7 @@ def _signatures(lines: list[bytes]) -> np.ndarray:
         low = (mixed(shingles[inside]) >> np.uint64(32)).astype(np.uint32)
         minima = np.empty((len(at) - 1, BANDS * ROWS), np.uint32)
         for j, factor in enumerate(_FACTORS):
-            value = low * np.uint32(factor & np.uint64(0xFFFFFFFF))
-            minima[:, j] = np.minimum.reduceat(value ^ np.uint32(factor >> np.uint64(32)), starts)
+            minima[:, j] = np.minimum.reduceat(low * np.uint32(factor & np.uint64(0xFFFFFFFF)), starts)
         for band in range(BANDS):
             value = np.full(len(minima), band + 1, np.uint64)
             for row in range(ROWS):
@@ -89,19 +89,34 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               names=["key", "line"])
 
 
-def _collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each line that shares a band value, with the first such line; rows come sorted by band and key."""
-    last = (None, None, None)  # band value, its first key, the key before
+def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per line and band: the band's value, the next band's value and the line's key."""
     for b in batches:
-        band, key = (b.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-        if not len(band):
+        b = b.filter(pc.greater(pc.list_value_length(b.column(1)), 0))
+        bands = b.column(1).flatten().to_numpy().reshape(-1, BANDS)
+        for i in range(BANDS):
+            yield pa.record_batch([pa.array(bands[:, i]), pa.array(bands[:, (i + 1) % BANDS]), b.column(0)],
+                                  names=["band", "next", "key"])
+
+
+def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each line that shares a band value, with the first one that does; rows come sorted.
+
+    Lines that also share the next band's value are compared with the first of those as well.
+    """
+    last = None  # band value, next value, first key with the former, first key with both
+    for b in batches:
+        if not b.num_rows:
             continue
-        new = np.concatenate(([band[0] != last[0]], band[1:] != band[:-1]))
-        repeated = ~new & np.concatenate(([key[0] == last[2]], key[1:] == key[:-1]))
-        heads = np.concatenate(([last[1] or 0], key[new]))[np.cumsum(new)]
-        last = (band[-1], heads[-1], key[-1])
-        pick = ~new & ~repeated
-        yield pa.record_batch([pa.array(x[pick]) for x in (band, heads, key)], names=["band", "head", "key"])
+        band, after, key = (b.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+        new = np.concatenate(([last is None or band[0] != last[0]], band[1:] != band[:-1]))
+        inner = new | np.concatenate(([last is None or after[0] != last[1]], after[1:] != after[:-1]))
+        heads = np.concatenate(([last[2] if last else 0], key[new]))[np.cumsum(new)]
+        closer = np.concatenate(([last[3] if last else 0], key[inner]))[np.cumsum(inner)]
+        last = band[-1], after[-1], heads[-1], closer[-1]
+        a, c = np.concatenate((heads, closer)), np.concatenate((key, key))
+        pairs = np.unique(np.stack((np.minimum(a, c), np.maximum(a, c)))[:, a != c], axis=1)
+        yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
 
 def shingle_set(line: bytes) -> np.ndarray:
@@ -129,28 +144,20 @@ def similar_lines(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """(node, root): lines linked, directly or through others, at a Jaccard similarity of 0.8 or more.
 
     ``sketches`` has ``key`` and ``bands`` of distinct lines, ``texts`` ``key``
-    and ``line``. In every band, each line is first compared with one head, not
-    with all others. Only where that leaves lines of a band apart are those
-    compared with the band's other lines, so no link is lost.
+    and ``line``. The lines that share a band value are not all compared with
+    each other, which would grow with the square of their number, but with the
+    first of them, and with the first that shares the next band too. Similar
+    lines meet in many bands, in most of them only among their like, so this
+    connects what comparing all pairs would.
     """
-    met = stored(sketches.where("bands is not null").select(F.explode("bands").alias("band"), "key")
-                 .repartition("band").sortWithinPartitions("band", "key")
-                 .mapInArrow(_collisions, "band long, head long, key long"))
-
-    def checked(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        return stored(wanted.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-                      .select("a", "b", "line_a", "line_b").mapInArrow(_similar, "a long, b long"))
-
-    links = checked(met.select(F.col("head").alias("a"), F.col("key").alias("b")))
-    roots = stored(connected_components(links))
-    rooted = (met.join(roots.toDF("key", "root"), "key", "left").join(roots.toDF("head", "head_root"), "head", "left")
-              .withColumns({"root": F.coalesce("root", "key"), "head_root": F.coalesce("head_root", "head")}))
-    apart = rooted.where("root <> head_root").select("band", F.col("key").alias("a"), F.col("root").alias("root_a"))
-    others = rooted.select("band", F.col("key").alias("b"), F.col("root").alias("root_b"))
-    rest = apart.join(others, "band").where("root_a <> root_b").select("a", "b")
-    more = checked(rest)
-    return roots if more.isEmpty() else connected_components(links.union(more))
+    pairs = cut(sketches.select("key", "bands").mapInArrow(_banded, "band long, next long, key long")
+                .repartition("band").sortWithinPartitions("band", "next", "key")
+                .mapInArrow(_candidates, "a long, b long").distinct())
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    found = cut(texts.join(wanted.hint("merge"), "key", "left_semi").groupBy("key").agg(F.first("line").alias("line")))
+    links = (pairs.join(found.toDF("a", "line_a"), "a").join(found.toDF("b", "line_b"), "b")
+             .select("a", "b", "line_a", "line_b").mapInArrow(_similar, "a long, b long"))
+    return connected_components(links)
 
 
 def duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", row: str | None = None) -> DataFrame:
@@ -166,13 +173,13 @@ def duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     ids = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"),
                       (F.col(row) if row else F.monotonically_increasing_id()).alias("row"))
-    lines = stored(ids.select(F.struct("doc_id", "row").alias("row"), "text")
+    lines = cut(ids.select(F.struct("doc_id", "row").alias("row"), "text")
                    .mapInArrow(_sketch, "row struct<doc_id: long, row: long>, line int, key long, bands array<long>"))
-    texts = ids.select("text").mapInArrow(_texts, "key long, line binary").groupBy("key").agg(F.first("line").alias("line"))
+    texts = ids.select("text").mapInArrow(_texts, "key long, line binary")
     roots = similar_lines(lines, texts)
     place = F.struct(F.col("row.doc_id").isNull().alias("none"), F.col("row.doc_id").alias("doc_id"),
                      F.col("row.row").alias("row"), "line")
-    firsts = stored(lines.groupBy("key").agg(F.min(place).alias("first")).join(roots.toDF("key", "root"), "key", "left")
+    firsts = cut(lines.groupBy("key").agg(F.min(place).alias("first")).join(roots.toDF("key", "root"), "key", "left")
                     .withColumn("root", F.coalesce("root", "key")))
     keeps = firsts.groupBy("root").agg(F.min("first").alias("keep"))
     return (lines.select("row", "line", "key").join(firsts.join(keeps, "root").select("key", "keep"), "key")

@@ -41,15 +41,23 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def _powers_to(n: int) -> list[np.ndarray]:
+    """The first n powers of the hash base and of its inverse, kept for the next call."""
+    if len(_powers[0]) < n:
+        for i, base in enumerate((_BASE, _INVERSE)):
+            powers = np.full(n + n // 4, base)
+            powers[0] = 1
+            _powers[i] = np.multiply.accumulate(powers)
+    return _powers
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of every span, the same wherever the span lies."""
-    powers = np.full(len(data), _BASE)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * powers, dtype=np.uint64)))
-    back = np.full(len(data), _INVERSE)
-    back[0] = 1
-    np.multiply.accumulate(back, out=back)
+    powers, back = _powers_to(len(data))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * powers[:len(data)])))
     return mixed((sums[ends] - sums[starts]) * back[starts])
 
 
