@@ -17,6 +17,8 @@ from orderstar.llm.textbytes import chunks, eight_bytes, mixed
 SIMILARITY = 0.8
 # Lines this similar share one of 14 bands of 4 minima with probability 0.9994.
 BANDS, ROWS = 14, 4
+# Size of the bitmap (8 MB) that spares most lines without a candidate the way to the exact check.
+FILTER_BITS = 1 << 26
 
 _FACTORS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -80,23 +82,40 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               names=["row", "line", "key", "bands"])
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in batches:
-        _, _, lines = _lines(b.column(0))
-        keys = _keys(lines)
-        _, first = np.unique(keys, return_index=True)
-        yield pa.record_batch([pa.array(keys[first]), pa.array([lines[i] for i in first], pa.binary())],
-                              names=["key", "line"])
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A bitmap of FILTER_BITS that has the bit of every ``key``, whatever their number."""
+    bit = F.pmod("key", F.lit(FILTER_BITS)) + 1
+    parts = (keys.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect())
+    out = np.zeros(FILTER_BITS // 8, np.uint8)
+    for r in parts:
+        bits = np.frombuffer(r["bits"], np.uint8)
+        out[(r["part"] - 1) * len(bits):r["part"] * len(bits)] = bits
+    return out
+
+
+def _texts(bitmap: np.ndarray):
+    """Key and text of the lines whose key may be in the bitmap, once for each batch."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            _, _, lines = _lines(b.column(0))
+            keys, first = np.unique(_keys(lines), return_index=True)
+            bit = keys % FILTER_BITS
+            pick = bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
+            yield pa.record_batch([pa.array(keys[pick]), pa.array([lines[i] for i in first[pick]], pa.binary())],
+                                  names=["key", "line"])
+    return run
 
 
 def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per line and band: the band's value, the next band's value and the line's key."""
+    """One row per line and band: 44 bits of the band's value, 20 of the next band's, and the line's key."""
     for b in batches:
         b = b.filter(pc.greater(pc.list_value_length(b.column(1)), 0))
-        bands = b.column(1).flatten().to_numpy().reshape(-1, BANDS)
+        bands = b.column(1).flatten().to_numpy().view(np.uint64).reshape(-1, BANDS) >> np.uint64(20)
         for i in range(BANDS):
-            yield pa.record_batch([pa.array(bands[:, i]), pa.array(bands[:, (i + 1) % BANDS]), b.column(0)],
-                                  names=["band", "next", "key"])
+            both = bands[:, i] << np.uint64(20) | bands[:, (i + 1) % BANDS] >> np.uint64(24)
+            yield pa.record_batch([pa.array(both.view(np.int64)), b.column(0)], names=["band", "key"])
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,16 +123,16 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Lines that also share the next band's value are compared with the first of those as well.
     """
-    last = None  # band value, next value, first key with the former, first key with both
+    last = None  # both values, first key with the band's value, first key with both
     for b in batches:
         if not b.num_rows:
             continue
-        band, after, key = (b.column(i).to_numpy(zero_copy_only=False) for i in range(3))
-        new = np.concatenate(([last is None or band[0] != last[0]], band[1:] != band[:-1]))
-        inner = new | np.concatenate(([last is None or after[0] != last[1]], after[1:] != after[:-1]))
-        heads = np.concatenate(([last[2] if last else 0], key[new]))[np.cumsum(new)]
-        closer = np.concatenate(([last[3] if last else 0], key[inner]))[np.cumsum(inner)]
-        last = band[-1], after[-1], heads[-1], closer[-1]
+        both, key = (b.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+        before = np.concatenate(([last[0] if last else ~both[0]], both[:-1]))
+        new, inner = both >> 20 != before >> 20, both != before
+        heads = np.concatenate(([last[1] if last else 0], key[new]))[np.cumsum(new)]
+        closer = np.concatenate(([last[2] if last else 0], key[inner]))[np.cumsum(inner)]
+        last = both[-1], heads[-1], closer[-1]
         a, c = np.concatenate((heads, closer)), np.concatenate((key, key))
         pairs = np.unique(np.stack((np.minimum(a, c), np.maximum(a, c)))[:, a != c], axis=1)
         yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
@@ -140,20 +159,21 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([b.column(0), b.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def similar_lines(sketches: DataFrame, texts: DataFrame) -> DataFrame:
+def similar_lines(sketches: DataFrame, docs: DataFrame) -> DataFrame:
     """(node, root): lines linked, directly or through others, at a Jaccard similarity of 0.8 or more.
 
-    ``sketches`` has ``key`` and ``bands`` of distinct lines, ``texts`` ``key``
-    and ``line``. The lines that share a band value are not all compared with
+    ``sketches`` has ``key`` and ``bands`` of distinct lines, ``docs``
+    the ``text`` they come from. The lines that share a band value are not all compared with
     each other, which would grow with the square of their number, but with the
     first of them, and with the first that shares the next band too. Similar
     lines meet in many bands, in most of them only among their like, so this
     connects what comparing all pairs would.
     """
-    pairs = cut(sketches.select("key", "bands").mapInArrow(_banded, "band long, next long, key long")
-                .repartition("band").sortWithinPartitions("band", "next", "key")
+    pairs = cut(sketches.select("key", "bands").mapInArrow(_banded, "band long, key long")
+                .repartition(F.shiftright("band", 20)).sortWithinPartitions("band")
                 .mapInArrow(_candidates, "a long, b long").distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    texts = docs.select("text").mapInArrow(_texts(key_filter(wanted)), "key long, line binary")
     found = cut(texts.join(wanted.hint("merge"), "key", "left_semi").groupBy("key").agg(F.first("line").alias("line")))
     links = (pairs.join(found.toDF("a", "line_a"), "a").join(found.toDF("b", "line_b"), "b")
              .select("a", "b", "line_a", "line_b").mapInArrow(_similar, "a long, b long"))
@@ -175,8 +195,7 @@ def duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                       (F.col(row) if row else F.monotonically_increasing_id()).alias("row"))
     lines = cut(ids.select(F.struct("doc_id", "row").alias("row"), "text")
                    .mapInArrow(_sketch, "row struct<doc_id: long, row: long>, line int, key long, bands array<long>"))
-    texts = ids.select("text").mapInArrow(_texts, "key long, line binary")
-    roots = similar_lines(lines, texts)
+    roots = similar_lines(lines, ids)
     place = F.struct(F.col("row.doc_id").isNull().alias("none"), F.col("row.doc_id").alias("doc_id"),
                      F.col("row.row").alias("row"), "line")
     firsts = cut(lines.groupBy("key").agg(F.min(place).alias("first")).join(roots.toDF("key", "root"), "key", "left")
