@@ -140,12 +140,13 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def shingle_set(line: bytes) -> np.ndarray:
     """Sorted distinct eight-byte shingles; a shorter line is one shingle."""
-    return np.unique(eight_bytes(np.frombuffer(line.ljust(8, b"\0"), np.uint8)))
+    found = np.sort(eight_bytes(np.frombuffer(line.ljust(8, b"\0"), np.uint8)))
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 def jaccard(a: np.ndarray, b: np.ndarray) -> float:
-    both = np.sort(np.concatenate((a, b)), kind="stable")
-    common = int((both[1:] == both[:-1]).sum())
+    both = np.sort(np.concatenate((a, b)))
+    common = int(np.count_nonzero(both[1:] == both[:-1]))
     return common / (len(both) - common)
 
 

@@ -63,6 +63,4 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """The eight bytes from every position on, as one integer with the first byte lowest; seven positions shorter."""
-    two = data[:-1] | data[1:].astype(np.uint16) << np.uint16(8)
-    four = two[:-2] | two[2:].astype(np.uint32) << np.uint32(16)
-    return four[:-4] | four[4:].astype(np.uint64) << np.uint64(32)
+    return np.array(np.ndarray(len(data) - 7, "<u8", data, strides=(1,)))
