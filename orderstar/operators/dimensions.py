@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions import expressions as X
 from orderstar.operators.cleaning import SEQ
-from orderstar.operators.keys import DEFAULT_ROWS_PER_RANGE, assign_keys
+from orderstar.operators.keys import assign_keys
 
 CUSTOMER_COLUMNS = ("CustomerName", "EmailAddress")
 FACT_COLUMNS = ("SalesOrderNumber", "SalesOrderLineNumber", "date_key", "customer_key",
@@ -33,19 +33,14 @@ def distinct_members(df: DataFrame, columns: Sequence[str], count_as: str | None
     return df.groupBy(*columns).agg(*aggs)
 
 
-def keys_first_seen(df: DataFrame, columns: Sequence[str], key: str,
-                    rows_per_range: int = DEFAULT_ROWS_PER_RANGE, max_rows: int | None = None) -> DataFrame:
-    """Distinct members numbered 1..N in order of first appearance (lowest ``_seq``).
-
-    ``max_rows`` bounds the number of members (the input row count will do).
-    """
-    return assign_keys(distinct_members(df, columns), "first_seq", key, rows_per_range, max_rows)
+def keys_first_seen(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
+    """Distinct members numbered 1..N in order of first appearance (lowest ``_seq``)."""
+    return assign_keys(distinct_members(df, columns), "first_seq", key)
 
 
-def keys_sorted(df: DataFrame, column: str, key: str,
-                rows_per_range: int = DEFAULT_ROWS_PER_RANGE, max_rows: int | None = None) -> DataFrame:
+def keys_sorted(df: DataFrame, column: str, key: str) -> DataFrame:
     """Distinct values of ``column`` numbered 1..N in ascending order."""
-    return assign_keys(df.select(column).distinct(), column, key, rows_per_range, max_rows)
+    return assign_keys(df.select(column).distinct(), column, key)
 
 
 def lookup(df: DataFrame, dim: DataFrame, on: Sequence[str], key: str) -> DataFrame:
@@ -60,17 +55,15 @@ def lookup(df: DataFrame, dim: DataFrame, on: Sequence[str], key: str) -> DataFr
     return df.join(right, cond, "left").drop(*["_d_" + c for c in on])
 
 
-def build_dim_customer(clean: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-                       max_rows: int | None = None) -> DataFrame:
+def build_dim_customer(clean: DataFrame) -> DataFrame:
     """One row per distinct (CustomerName, EmailAddress), keyed in first-seen order."""
-    keyed = keys_first_seen(clean, CUSTOMER_COLUMNS, "customer_key", rows_per_range, max_rows)
+    keyed = keys_first_seen(clean, CUSTOMER_COLUMNS, "customer_key")
     return keyed.select("customer_key", *CUSTOMER_COLUMNS)
 
 
-def build_dim_product(clean: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-                      max_rows: int | None = None) -> DataFrame:
+def build_dim_product(clean: DataFrame) -> DataFrame:
     """One row per distinct raw Item, keyed in first-seen order, with name and size."""
-    keyed = keys_first_seen(clean, ["Item"], "product_key", rows_per_range, max_rows)
+    keyed = keys_first_seen(clean, ["Item"], "product_key")
     return keyed.select(
         "product_key", "Item",
         X.strip_whitespace(X.split_last_head("Item")).alias("product_name"),
@@ -88,22 +81,25 @@ def calendar_columns(ts: str = "OrderDate") -> list:
     ]
 
 
-def build_dim_date(clean: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-                   max_rows: int | None = None) -> DataFrame:
+def build_dim_date(clean: DataFrame) -> DataFrame:
     """One row per distinct OrderDate, keyed in ascending order, with calendar parts."""
-    keyed = keys_sorted(clean, "OrderDate", "date_key", rows_per_range, max_rows)
+    keyed = keys_sorted(clean, "OrderDate", "date_key")
     return keyed.select("date_key", "OrderDate", *calendar_columns("OrderDate"))
 
 
-def resolve_fact_keys(clean: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
-                      dim_date: DataFrame) -> DataFrame:
-    """Clean lines with the three surrogate keys attached (``_seq`` kept)."""
-    return (clean.transform(lambda d: lookup(d, dim_customer, CUSTOMER_COLUMNS, "customer_key"))
-                 .transform(lambda d: lookup(d, dim_product, ["Item"], "product_key"))
-                 .transform(lambda d: lookup(d, dim_date, ["OrderDate"], "date_key")))
+DIMENSION_BUILDERS = {"customer_key": build_dim_customer, "product_key": build_dim_product, "date_key": build_dim_date}
+NATURAL_KEYS = {"customer_key": CUSTOMER_COLUMNS, "product_key": ("Item",), "date_key": ("OrderDate",)}
+
+
+def resolve_fact_keys(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Clean lines with the surrogate keys of the given dimensions attached (``_seq`` kept)."""
+    for key, dim in dims.items():
+        clean = lookup(clean, dim, NATURAL_KEYS[key], key)
+    return clean
 
 
 def build_fact_sales(clean: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
                      dim_date: DataFrame) -> DataFrame:
     """The sales fact: clean lines with natural keys swapped for surrogate keys."""
-    return resolve_fact_keys(clean, dim_customer, dim_product, dim_date).select(*FACT_COLUMNS)
+    dims = {"customer_key": dim_customer, "product_key": dim_product, "date_key": dim_date}
+    return resolve_fact_keys(clean, dims).select(*FACT_COLUMNS)

@@ -1,146 +1,67 @@
-"""Gap-free positions 1..N in a given order, without a single-task window.
+"""Gap-free positions 1..N and running totals in a given order, without a single-task window.
 
 A plain ``row_number()`` over an unpartitioned window moves every row to one
-task. Here the ordering is cut into ranges of roughly equal size at cut points
-taken from a bounded sample (as a range partitioner does); each range is
-numbered by its own window, and a range's offset is the number of rows in the
-ranges before it. Only the sampled cut points and one count per range reach the
-driver, so its load is bounded by the number of ranges, never by the rows.
+task. Here Spark's own range partitioning puts the rows in order over all
+tasks; each row's place in its partition, plus the rows in the partitions
+before it, is its position. The sorted rows are checkpointed first, so that a
+partition computed again after a lost executor keeps its numbers. The plan is
+the same for ten rows as for any number.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows numbered by one window task. Large enough that small dimensions use a
-# single range, small enough that one range sorts comfortably in executor memory.
-DEFAULT_ROWS_PER_RANGE = 4_000_000
-# Sampled rows per range when choosing cut points.
-SAMPLES_PER_RANGE = 60
+from orderstar.session import ensure_checkpoint_dir
 
+# monotonically_increasing_id() holds the partition above these bits and the row below.
+_ROW_BITS = 33
 
-def _order_value(order: Sequence[str]) -> Column:
-    return F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
 
+def _in_order(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``df`` sorted over all its partitions, with ``_part`` and the place ``_at`` in it, from 0."""
+    ensure_checkpoint_dir(df.sparkSession)
+    placed = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+                .withColumn("_id", F.monotonically_increasing_id()).checkpoint())
+    return (placed.withColumns({"_part": F.shiftright("_id", _ROW_BITS),
+                                "_at": F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))}).drop("_id"))
 
-def _typed_lit(value, dtype: str) -> Column:
-    # Timestamps travel as text so that no time zone of the Python process or
-    # the session can shift a naive value on its way back into Spark.
-    if isinstance(value, _dt.datetime):
-        return F.lit(value.isoformat(sep=" ")).cast(dtype)
-    return F.lit(value).cast(dtype)
 
+def _before(parts: DataFrame, values: dict[str, str]) -> DataFrame:
+    """Per partition, each value's sum or maximum over the partitions before it; one row per partition."""
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    return parts.select("_part", *[getattr(F, how)(v).over(earlier).alias("_before_" + v) for v, how in values.items()])
 
-def _literal(value, dtypes: Sequence[str]) -> Column:
-    if len(dtypes) == 1:
-        return _typed_lit(value, dtypes[0])
-    return F.struct(*[_typed_lit(v, t) for v, t in zip(value, dtypes)])
 
-
-def range_index(value: Column, cuts: list, dtypes: Sequence[str]) -> Column:
-    """Index of the range holding ``value``: the number of cut points <= value.
-
-    Built as a balanced tree of comparisons, so each row makes log2(ranges)
-    comparisons inside generated code.
-    """
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(value >= _literal(cuts[mid - 1], dtypes), tree(mid, hi)).otherwise(tree(lo, mid - 1))
-    return tree(0, len(cuts))
-
-
-def sample_cut_points(df: DataFrame, order: Sequence[str], n: int, ranges: int, seed: int = 7) -> list:
-    """Up to ``ranges - 1`` ascending cut points from a sample of about SAMPLES_PER_RANGE rows per range."""
-    fraction = min(1.0, SAMPLES_PER_RANGE * ranges / max(n, 1))
-    rows = df.select(*order).sample(fraction=fraction, seed=seed).collect()
-    values = sorted(tuple(r) if len(order) > 1 else r[0] for r in rows)
-    if not values:
-        return []
-    step = len(values) / ranges
-    cuts = sorted({values[min(len(values) - 1, int(i * step))] for i in range(1, ranges)})
-    return [list(c) if isinstance(c, tuple) else c for c in cuts]
-
-
-def assign_keys(df: DataFrame, order: str | Sequence[str], key: str,
-                rows_per_range: int = DEFAULT_ROWS_PER_RANGE, max_rows: int | None = None) -> DataFrame:
+def assign_keys(df: DataFrame, order: str | Sequence[str], key: str) -> DataFrame:
     """Append ``key`` numbering the rows 1..N by ascending ``order``.
 
     ``order`` (one column or several, compared left to right) must be unique and
-    not null, so the numbering is total and independent of partitioning. The
-    cut points are frozen as literals before numbering, so a recomputed
-    partition gets the same keys. ``df`` is read three times (count, sample,
-    numbering); pass a persisted or cheaply recomputed frame. ``max_rows``, a
-    known upper bound on the row count, skips the count when it already
-    proves that one range suffices.
+    not null, so that the numbering does not depend on the partitions.
     """
-    order = [order] if isinstance(order, str) else list(order)
-    if max_rows is not None and max_rows <= rows_per_range:
-        ranges, cuts = 1, []
-    else:
-        ranges, cuts = _ranges_for(df, order, rows_per_range)
-    if ranges == 1:
-        # At most rows_per_range rows: one window task is the cheapest plan.
-        return df.withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-
-    bucketed = df.withColumn("_range", range_index(_order_value(order), cuts, [dict(df.dtypes)[c] for c in order]))
-    sizes = {r["_range"]: r["count"] for r in bucketed.groupBy("_range").count().collect()}
-    offsets, running = [], 0
-    for r in range(len(cuts) + 1):
-        offsets.append(running)
-        running += sizes.get(r, 0)
-
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_range") + 1)
-    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return bucketed.withColumn(key, (offset + within).cast("bigint")).drop("_range")
-
-
-def _ranges_for(df: DataFrame, order: Sequence[str], rows_per_range: int) -> tuple[int, list]:
-    n = df.count()
-    ranges = max(1, math.ceil(n / rows_per_range))
-    return ranges, ([] if ranges == 1 else sample_cut_points(df, order, n, ranges))
+    placed = _in_order(df, [order] if isinstance(order, str) else order)
+    before = _before(placed.groupBy("_part").agg(F.count(F.lit(1)).alias("n")), {"n": "sum"})
+    return (placed.join(F.broadcast(before), "_part")
+                  .withColumn(key, (F.coalesce("_before_n", F.lit(0)) + F.col("_at") + 1).cast("bigint"))
+                  .drop("_part", "_at", "_before_n"))
 
 
 def running_aggregate(df: DataFrame, order: str | Sequence[str], values: Sequence[str], how: str = "sum",
-                      rows_per_range: int = DEFAULT_ROWS_PER_RANGE, suffix: str = "_running") -> DataFrame:
+                      suffix: str = "_running") -> DataFrame:
     """Append running sums or maxima of ``values`` in ascending ``order`` (rows up to and including each).
 
-    Same range scheme as :func:`assign_keys`: each range is scanned by its own
-    window, and the totals of the earlier ranges (one small row per range,
-    combined on the driver) are added as literals. ``order`` must be unique.
+    ``order`` must be unique.
     """
-    order = [order] if isinstance(order, str) else list(order)
     agg = {"sum": F.sum, "max": F.max}[how]
-    ranges, cuts = _ranges_for(df, order, rows_per_range)
-    dtypes = [dict(df.dtypes)[c] for c in order]
-    bucketed = df.withColumn("_range", range_index(_order_value(order), cuts, dtypes) if cuts else F.lit(0))
-    w = (Window.partitionBy("_range") if cuts else Window.partitionBy()).orderBy(*order) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = bucketed.withColumns({v + suffix: agg(v).over(w) for v in values})
-    if not cuts:
-        return out.drop("_range")
-    totals = {r["_range"]: r for r in bucketed.groupBy("_range").agg(*[agg(v).alias(v) for v in values]).collect()}
-    prefix: dict[str, list] = {v: [] for v in values}
-    for v in values:
-        acc = None
-        for r in range(len(cuts) + 1):
-            prefix[v].append(acc)
-            t = totals[r][v] if r in totals else None
-            if t is not None:
-                acc = t if acc is None else (acc + t if how == "sum" else max(acc, t))
-    cols = {}
-    for v in values:
-        before = F.element_at(F.array(*[F.lit(p).cast(dict(out.dtypes)[v + suffix]) for p in prefix[v]]),
-                              F.col("_range") + 1)
-        mine = F.col(v + suffix)
-        if how == "sum":
-            cols[v + suffix] = F.when(before.isNull(), mine).when(mine.isNull(), before).otherwise(before + mine)
-        else:
-            cols[v + suffix] = F.greatest(before, mine)
-    return out.withColumns(cols).drop("_range")
+    placed = _in_order(df, [order] if isinstance(order, str) else order)
+    before = _before(placed.groupBy("_part").agg(*[agg(v).alias(v) for v in values]), {v: how for v in values})
+    upto = Window.partitionBy("_part").orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = placed.withColumns({v + suffix: agg(v).over(upto) for v in values}).join(F.broadcast(before), "_part")
+
+    def total(v: str):
+        own, earlier = F.col(v + suffix), F.col("_before_" + v)
+        return F.greatest(own, earlier) if how == "max" else F.coalesce(own + earlier, own, earlier)
+    return out.withColumns({v + suffix: total(v) for v in values}).drop("_part", "_at", *["_before_" + v for v in values])

@@ -8,6 +8,7 @@ rows and per-table counts.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -19,10 +20,11 @@ from orderstar.operators import dimensions as D
 from orderstar.operators import quality as Q
 from orderstar.operators import reports as R
 from orderstar.operators.cleaning import clean_lines
-from orderstar.operators.keys import DEFAULT_ROWS_PER_RANGE
 from orderstar.sources import warehouse as W
 
 STAR_TABLES = ("dim_customer", "dim_product", "dim_date", "fact_sales")
+_log = logging.getLogger(__name__)
+
 GATE_SCHEMA = T.StructType([
     T.StructField("check_name", T.StringType()),
     T.StructField("subject", T.StringType()),
@@ -53,8 +55,7 @@ class Star:
             df.unpersist()
 
 
-def build_star(raw: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-               storage: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Star:
+def build_star(raw: DataFrame, storage: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Star:
     """Clean ``raw`` once and build the customer, product and date dimensions and the fact.
 
     The clean lines and the dimensions are persisted because each feeds several
@@ -63,11 +64,9 @@ def build_star(raw: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
     same rows and keys.
     """
     clean = clean_lines(raw).persist(storage)
-    # Counting materialises the cache and bounds every dimension's size.
-    n_clean = clean.count()
-    dim_customer = D.build_dim_customer(clean, rows_per_range, n_clean).persist(storage)
-    dim_product = D.build_dim_product(clean, rows_per_range, n_clean).persist(storage)
-    dim_date = D.build_dim_date(clean, rows_per_range, n_clean).persist(storage)
+    dim_customer = D.build_dim_customer(clean).persist(storage)
+    dim_product = D.build_dim_product(clean).persist(storage)
+    dim_date = D.build_dim_date(clean).persist(storage)
     fact = D.build_fact_sales(clean, dim_customer, dim_product, dim_date)
     return Star(clean, dim_customer, dim_product, dim_date, fact)
 
@@ -105,22 +104,25 @@ class JobResult:
 
 def run_job(spark: SparkSession, raw: DataFrame, warehouse_root: str, min_row_count: int = 1000,
             max_null_fraction: float = 0.0, raise_on_failure: bool = True,
-            rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
             quarantine: dict[str, DataFrame] | None = None) -> JobResult:
     """Build, check, publish and report.
 
     The star tables are written once, into a new warehouse version that no
     reader resolves yet; the gate is evaluated on the written tables, so the
     fact is computed a single time. Only when every check passes are the
-    reports, the run metrics and any ``quarantine`` tables added and the
-    version committed. A failed check removes the uncommitted version this run
+    reports and the run metrics added and the version committed. The
+    ``quarantine`` tables are written first, to a folder of this run beside the
+    versions, and stay there whatever the gate says. A failed check removes the uncommitted version this run
     wrote and leaves earlier versions untouched. With ``raise_on_failure`` the
     first failed check in gate order is raised, otherwise it is returned in
     :attr:`JobResult.error`.
     """
-    star = build_star(raw, rows_per_range)
-    version = W.version_path(warehouse_root, W.new_version_name())
+    star = build_star(raw)
+    run = W.new_version_name()
+    version = W.version_path(warehouse_root, run)
     try:
+        for name, df in (quarantine or {}).items():
+            W.write_table(df, f"{W.quarantine_path(warehouse_root, run)}/{name}")
         for name, df in star.tables().items():
             W.write_table(df, f"{version}/{name}")
         written = {n: spark.read.parquet(f"{version}/{n}") for n in STAR_TABLES}
@@ -132,9 +134,8 @@ def run_job(spark: SparkSession, raw: DataFrame, warehouse_root: str, min_row_co
             W.discard(spark, version)
             if raise_on_failure:
                 raise
+            _log.error("nothing published: %s", err)
             return JobResult(gate, None, err)
-        for name, df in (quarantine or {}).items():
-            W.write_table(df, f"{version}/{name}")
         counts = {r["table_name"]: r["row_count"] for r in star_counts_of(written).collect()}
         counts.update(write_reports(spark, version))
         counts["extract"] = raw.count()

@@ -36,8 +36,13 @@ def version_path(root: str, version: str) -> str:
     return f"{root.rstrip('/')}/{VERSIONS}/{version}"
 
 
+def quarantine_path(root: str, run: str) -> str:
+    """Folder of the rows and files that a run set apart, kept even if the run publishes nothing."""
+    return f"{root.rstrip('/')}/quarantine/{run}"
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Names of committed versions under ``root``, oldest first."""
+    """Names of committed versions under ``root``, in the order in which their runs finished."""
     fs, base = _fs(spark, f"{root.rstrip('/')}/{VERSIONS}")
     if not fs.exists(base):
         return []
@@ -46,8 +51,9 @@ def committed_versions(spark: SparkSession, root: str) -> list[str]:
         if st.isDirectory():
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMIT_MARKER)
             if fs.exists(marker):
-                names.append(st.getPath().getName())
-    return sorted(names)
+                finished = fs.getFileStatus(marker).getModificationTime()
+                names.append((finished, st.getPath().getName()))
+    return [name for _, name in sorted(names)]
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
@@ -120,11 +126,10 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str] = ("date_key",
     Range partitioning gives each file a narrow slice of the leading key, so a
     filter on it prunes whole files and row groups through Parquet min/max
     statistics; the sort inside each file also narrows the later keys' ranges.
-    The number of ranges follows the data size, never a fixed single file.
+    Adaptive execution merges small ranges; for large tables, set
+    ``spark.sql.shuffle.partitions`` so that one range fits a task.
     """
-    spark = df.sparkSession
-    n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    (df.repartitionByRange(n_parts, *keys)
+    (df.repartitionByRange(*keys)
        .sortWithinPartitions(*keys)
        .write.mode("overwrite")
        .option("maxRecordsPerFile", rows_per_file)
