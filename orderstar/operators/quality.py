@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderstar.operators.cleaning import LINE_KEY
 from orderstar.operators.dimensions import FACT_COLUMNS, FACT_KEYS
 
 DIMENSION_OF = {"customer_key": "dim_customer", "product_key": "dim_product", "date_key": "dim_date"}
@@ -114,17 +115,15 @@ def orphan_rows(fact: DataFrame, dims: dict[str, DataFrame],
                 keys: Sequence[str] = FACT_KEYS) -> DataFrame:
     """Fact rows whose key, null included, has no row in its dimension, one row per key.
 
-    Anti joins on the key: a null fact key never matches, so it counts as missing.
+    All keys are looked up in one pass; a null fact key matches nothing, so it counts as missing.
     """
-    parts = []
-    for k in keys:
-        dim = dims[DIMENSION_OF[k]].select(k)
-        parts.append(fact.join(dim, k, "left_anti")
-                         .select("SalesOrderNumber", "SalesOrderLineNumber", F.lit(k).alias("fk")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    missing = F.array_compact(F.array(*[F.when(F.col("_in_" + k).isNull(), F.lit(k)) for k in keys]))
+    return mark_dimension_keys(fact, dims, keys).select(*LINE_KEY, F.explode(missing).alias("fk"))
+
+
+def require_resolved(fact: DataFrame, keys: Sequence[str] = FACT_KEYS) -> DataFrame:
+    """``fact`` unchanged; running its plan fails at the first row with an unresolved key."""
+    return fact.withColumns({k: F.coalesce(k, F.raise_error(F.lit(f"a fact row has no {k}")).cast("bigint")) for k in keys})
 
 
 def check_foreign_keys(fact: DataFrame, dims: dict[str, DataFrame],

@@ -22,7 +22,7 @@ from orderstar.operators import quality as Q
 from orderstar.operators import reports as R
 from orderstar.operators.keys import assign_keys
 from orderstar.plans import sales as S
-from orderstar.session import ensure_checkpoint_dir
+from orderstar.session import ensure_checkpoint_dir, stored
 from orderstar.sources import csv_text as T
 from orderstar.sources import warehouse as W
 
@@ -35,17 +35,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw order lines, spread over the cluster's cores when the files split into too few tasks.
-
-    A small extract stored as one file scans as one or two tasks; a round-robin
-    exchange spreads the parsing over every core. Large extracts already split
-    into many tasks and are read as they are, with no extra exchange.
-    """
-    df = read_table(spark, tables_dir, "order_lines")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    """The raw order lines."""
+    return read_table(spark, tables_dir, "order_lines")
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
@@ -57,16 +48,14 @@ def _clean(spark, tables_dir) -> DataFrame:
     return C.clean_lines(order_lines(spark, tables_dir))
 
 
-def _clean_bounded(spark, tables_dir) -> tuple[DataFrame, int]:
-    """Clean lines persisted for reuse, with their count (a bound on any dimension's size)."""
-    clean = _clean(spark, tables_dir).persist()
-    return clean, clean.count()
-
-
 def _star(spark, tables_dir) -> S.Star:
     return S.build_star(order_lines(spark, tables_dir))
 
 
+def _facts(spark, tables_dir, *keys: str) -> tuple[DataFrame, ...]:
+    return S.build_facts(order_lines(spark, tables_dir), *keys)
+
+
 # Column-level steps -------------------------------------------------------
 
 def project_columns(spark, tables_dir):
@@ -148,20 +137,18 @@ def month_label(spark, tables_dir):
 
 def keys_first_seen(spark, tables_dir):
     """Distinct items numbered 1..N by first appearance among clean lines."""
-    clean, n = _clean_bounded(spark, tables_dir)
-    return D.keys_first_seen(clean, ["Item"], "key", max_rows=n).select("Item", "first_seq", "key")
+    return D.keys_first_seen(_clean(spark, tables_dir), ["Item"], "key").select("Item", "first_seq", "key")
 
 
 def keys_sorted(spark, tables_dir):
     """Distinct order timestamps of clean lines numbered 1..N ascending."""
-    clean, n = _clean_bounded(spark, tables_dir)
-    return D.keys_sorted(clean, "OrderDate", "key", max_rows=n)
+    return D.keys_sorted(_clean(spark, tables_dir), "OrderDate", "key")
 
 
 def sort_rows(spark, tables_dir):
     """Clean lines by order time then ``_seq``, with their position 1..N."""
     clean = _clean(spark, tables_dir).select(C.SEQ, "OrderDate")
-    return assign_keys(clean, ["OrderDate", C.SEQ], "pos").select("pos", C.SEQ, "OrderDate").orderBy("pos")
+    return assign_keys(clean, ["OrderDate", C.SEQ], "pos").select("pos", C.SEQ, "OrderDate")
 
 
 def distinct_members(spark, tables_dir):
@@ -171,46 +158,37 @@ def distinct_members(spark, tables_dir):
 
 def lookup_composite(spark, tables_dir):
     """customer_key of every clean line, null email matching null email."""
-    clean, n = _clean_bounded(spark, tables_dir)
-    dim = D.build_dim_customer(clean, max_rows=n)
-    return D.lookup(clean, dim, D.CUSTOMER_COLUMNS, "customer_key").select(C.SEQ, "customer_key")
+    clean = stored(_clean(spark, tables_dir))
+    return D.resolve_fact_keys(clean, {"customer_key": D.build_dim_customer(clean)}).select(C.SEQ, "customer_key")
 
 
 def lookup_single(spark, tables_dir):
     """product_key and date_key of every clean line."""
-    clean, n = _clean_bounded(spark, tables_dir)
-    out = D.lookup(clean, D.build_dim_product(clean, max_rows=n), ["Item"], "product_key")
-    out = D.lookup(out, D.build_dim_date(clean, max_rows=n), ["OrderDate"], "date_key")
-    return out.select(C.SEQ, "product_key", "date_key")
+    clean = stored(_clean(spark, tables_dir))
+    dims = {"product_key": D.build_dim_product(clean), "date_key": D.build_dim_date(clean)}
+    return D.resolve_fact_keys(clean, dims).select(C.SEQ, "product_key", "date_key")
 
 
 # Star tables -------------------------------------------------------------
 
 def dim_customer(spark, tables_dir):
     """Customer dimension."""
-    clean, n = _clean_bounded(spark, tables_dir)
-    return D.build_dim_customer(clean, max_rows=n)
+    return D.build_dim_customer(_clean(spark, tables_dir))
 
 
 def dim_product(spark, tables_dir):
     """Product dimension."""
-    clean, n = _clean_bounded(spark, tables_dir)
-    return D.build_dim_product(clean, max_rows=n)
+    return D.build_dim_product(_clean(spark, tables_dir))
 
 
 def dim_date(spark, tables_dir):
     """Date dimension."""
-    clean, n = _clean_bounded(spark, tables_dir)
-    return D.build_dim_date(clean, max_rows=n)
+    return D.build_dim_date(_clean(spark, tables_dir))
 
 
 def fact_sales(spark, tables_dir):
     """Sales fact; fails when a surrogate key does not resolve."""
-    star = _star(spark, tables_dir)
-    rows = Q.check_keys_resolved(star.fact_sales).collect()
-    if not rows[0]["passed"]:
-        raise Q.UnresolvedKeysError(f"{rows[0]['unresolved']} fact rows have unresolved surrogate keys")
-    return star.fact_sales
+    return Q.require_resolved(_star(spark, tables_dir).fact_sales)
 
 
 def star_schema(spark, tables_dir):
@@ -231,7 +209,7 @@ def check_keys_resolved(spark, tables_dir):
 
 
 def check_min_rows(spark, tables_dir, min_row_count: int = 1000):
-    return Q.check_min_rows(_star(spark, tables_dir).fact_sales, min_row_count)
+    return Q.check_min_rows(*_facts(spark, tables_dir), min_row_count)
 
 
 def check_null_fraction(spark, tables_dir, max_null_fraction: float = 0.0):
@@ -269,13 +247,11 @@ def rejected_lines(spark, tables_dir):
 # Reports -----------------------------------------------------------------
 
 def monthly_revenue(spark, tables_dir):
-    star = _star(spark, tables_dir)
-    return R.monthly_revenue(star.fact_sales, star.dim_date)
+    return R.monthly_revenue(*_facts(spark, tables_dir, "date_key"))
 
 
 def top_products(spark, tables_dir):
-    star = _star(spark, tables_dir)
-    return R.top_products(star.fact_sales, star.dim_product)
+    return R.top_products(*_facts(spark, tables_dir, "product_key"))
 
 
 def revenue_trend(spark, tables_dir):
@@ -283,38 +259,32 @@ def revenue_trend(spark, tables_dir):
 
 
 def star_join(spark, tables_dir):
-    star = _star(spark, tables_dir)
-    return R.star_join(star.fact_sales, star.dim_date, star.dim_product)
+    return R.star_join(*_facts(spark, tables_dir, "date_key", "product_key"))
 
 
 def grouped_sum(spark, tables_dir):
-    star = _star(spark, tables_dir)
-    return R.grouped_sum(star.fact_sales, star.dim_date, star.dim_product)
+    return R.grouped_sum(*_facts(spark, tables_dir, "date_key", "product_key"))
 
 
 def top_k(spark, tables_dir, k: int = 10):
-    star = _star(spark, tables_dir)
-    return R.top_customers(star.fact_sales, star.dim_customer, k)
+    return R.top_customers(*_facts(spark, tables_dir, "customer_key"), k)
 
 
 def revenue_by_quarter(spark, tables_dir):
-    star = _star(spark, tables_dir)
-    return R.revenue_by_quarter(star.fact_sales, star.dim_date)
+    return R.revenue_by_quarter(*_facts(spark, tables_dir, "date_key"))
 
 
 def revenue_by_weekday(spark, tables_dir):
-    star = _star(spark, tables_dir)
-    return R.revenue_by_weekday(star.fact_sales, star.dim_date)
+    return R.revenue_by_weekday(*_facts(spark, tables_dir, "date_key"))
 
 
 def units_by_size(spark, tables_dir):
-    star = _star(spark, tables_dir)
-    return R.units_by_size(star.fact_sales, star.dim_product)
+    return R.units_by_size(*_facts(spark, tables_dir, "product_key"))
 
 
 def customer_summary(spark, tables_dir):
-    star = _star(spark, tables_dir)
-    return R.customer_summary(star.fact_sales, star.dim_date)
+    fact, dates, _ = _facts(spark, tables_dir, "date_key", "customer_key")
+    return R.customer_summary(fact, dates)
 
 
 def order_summary(spark, tables_dir):
@@ -330,8 +300,8 @@ def return_lines(spark, tables_dir):
 
 
 def monthly_active_customers(spark, tables_dir):
-    star = _star(spark, tables_dir)
-    return R.monthly_active_customers(star.fact_sales, star.dim_date)
+    fact, dates, _ = _facts(spark, tables_dir, "date_key", "customer_key")
+    return R.monthly_active_customers(fact, dates)
 
 
 def customer_email_conflicts(spark, tables_dir):
@@ -363,9 +333,10 @@ def table_counts(spark, tables_dir):
     """Row and column counts of the extract and every built and reported table."""
     raw = order_lines(spark, tables_dir)
     star = S.build_star(raw)
-    monthly = R.monthly_revenue(star.fact_sales, star.dim_date)
-    top = R.top_products(star.fact_sales, star.dim_product)
-    tables = {"extract": raw, "clean_lines": star.clean, **star.tables(),
+    fact = stored(star.fact_sales)
+    monthly = R.monthly_revenue(fact, star.dim_date)
+    top = R.top_products(fact, star.dim_product)
+    tables = {"extract": raw, "clean_lines": star.clean, **star.dims(), "fact_sales": fact,
               "monthly_revenue": monthly, "top_products": top}
     parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
                .select(F.lit(n).alias("table_name"), "row_count", F.lit(len(df.columns)).alias("column_count"))
@@ -382,8 +353,8 @@ def full_run(spark, tables_dir, out_dir: str | None = None, min_row_count: int =
              max_null_fraction: float = 0.0):
     """The whole batch job; returns the gate rows.
 
-    A failed check publishes nothing; the error is kept on the result rather
-    than raised so that the gate rows can be inspected.
+    A failed check publishes nothing; its error is logged rather than raised so
+    that the gate rows can be inspected.
     """
     root = out_dir or scratch_dir(spark, "warehouse")
     raw = order_lines(spark, tables_dir)
@@ -392,7 +363,8 @@ def full_run(spark, tables_dir, out_dir: str | None = None, min_row_count: int =
     return result.gate_frame(spark)
 
 
-def restart_after_stop(spark, tables_dir, out_dir: str | None = None):
+def restart_after_stop(spark, tables_dir, out_dir: str | None = None, min_row_count: int = 1000,
+                       max_null_fraction: float = 0.0):
     """A job stopped after writing part of a version, then run again to completion.
 
     The stopped attempt leaves an uncommitted version folder; the rerun's
@@ -402,30 +374,20 @@ def restart_after_stop(spark, tables_dir, out_dir: str | None = None):
     star = _star(spark, tables_dir)
     partial = W.version_path(root, W.new_version_name())
     W.write_table(star.dim_customer, f"{partial}/dim_customer")  # stopped here: no commit
-    star.release()
-    return full_run(spark, tables_dir, root)
+    return full_run(spark, tables_dir, root, min_row_count, max_null_fraction)
 
 
 def warehouse_refresh(spark, tables_dir, out_dir: str | None = None):
-    """Publish the four star tables twice and read back the visible row counts."""
+    """Publish the four star tables together and read back the visible row counts."""
     root = out_dir or scratch_dir(spark, "warehouse")
-    star = _star(spark, tables_dir)
-    W.publish(spark, star.tables(), root)
-    W.publish(spark, star.tables(), root)
-    star.release()
-    published = W.read_published(spark, root, S.STAR_TABLES)
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
-             for n, df in published.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    S.publish_star(spark, _star(spark, tables_dir), root)
+    return S.star_counts_of(W.read_published(spark, root, S.STAR_TABLES))
 
 
 def warehouse_layout(spark, tables_dir, out_dir: str | None = None):
     """The fact written clustered on its surrogate keys, read back."""
     path = out_dir or scratch_dir(spark, "fact_clustered")
-    W.write_clustered(_star(spark, tables_dir).fact_sales, path)
+    W.write_clustered(stored(_star(spark, tables_dir).fact_sales), path)
     return spark.read.parquet(path)
 
 
@@ -435,18 +397,16 @@ def warehouse_sql(spark, tables_dir, out_dir: str | None = None,
                               "GROUP BY d.year ORDER BY d.year")):
     """An analyst's SQL over the published tables (by default: lines and units per year)."""
     root = out_dir or scratch_dir(spark, "warehouse")
-    star = _star(spark, tables_dir)
-    W.publish(spark, star.tables(), root)
-    star.release()
+    S.publish_star(spark, _star(spark, tables_dir), root)
     return W.warehouse_sql(spark, root, sql)
 
 
 def csv_export(spark, tables_dir, out_dir: str | None = None):
-    """monthly_revenue written as one CSV file twice (replacing), parsed back."""
-    path = out_dir or scratch_dir(spark, "monthly_revenue_csv")
-    monthly = monthly_revenue(spark, tables_dir)
-    for _ in range(2):
-        W.export_csv(monthly, path, ["year", "month"], money=["revenue"])
+    """monthly_revenue written as one CSV file, which takes the place of the last one for readers, parsed back."""
+    root = out_dir or scratch_dir(spark, "monthly_revenue_csv")
+    version = W.publish(spark, {}, root, {"monthly_revenue": lambda folder: W.export_csv(
+        monthly_revenue(spark, tables_dir), f"{folder}/monthly_revenue.csv", ["year", "month"], money=["revenue"])})
+    path = f"{version}/monthly_revenue.csv"
     return (spark.read.option("header", True).csv(path)
             .select(F.col("year").cast("int"), F.col("month").cast("int"), F.col("revenue").cast("double")))
 

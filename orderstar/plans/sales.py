@@ -11,7 +11,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +19,7 @@ from orderstar.operators import dimensions as D
 from orderstar.operators import quality as Q
 from orderstar.operators import reports as R
 from orderstar.operators.cleaning import clean_lines
+from orderstar.session import stored
 from orderstar.sources import warehouse as W
 
 STAR_TABLES = ("dim_customer", "dim_product", "dim_date", "fact_sales")
@@ -50,25 +50,39 @@ class Star:
     def dims(self) -> dict[str, DataFrame]:
         return {n: getattr(self, n) for n in STAR_TABLES[:3]}
 
-    def release(self) -> None:
-        for df in (self.clean, self.dim_customer, self.dim_product, self.dim_date):
-            df.unpersist()
 
-
-def build_star(raw: DataFrame, storage: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Star:
+def build_star(raw: DataFrame) -> Star:
     """Clean ``raw`` once and build the customer, product and date dimensions and the fact.
 
-    The clean lines and the dimensions are persisted because each feeds several
-    plans (dimensions, fact lookups, checks, reports). Every step is
-    deterministic, so partitions lost with an executor are recomputed to the
-    same rows and keys.
+    The clean lines feed every dimension and the fact, so they are written once
+    to shared storage and each of those reads only its own columns.
     """
-    clean = clean_lines(raw).persist(storage)
-    dim_customer = D.build_dim_customer(clean).persist(storage)
-    dim_product = D.build_dim_product(clean).persist(storage)
-    dim_date = D.build_dim_date(clean).persist(storage)
-    fact = D.build_fact_sales(clean, dim_customer, dim_product, dim_date)
-    return Star(clean, dim_customer, dim_product, dim_date, fact)
+    clean = stored(clean_lines(raw))
+    dims = {k: build(clean) for k, build in D.DIMENSION_BUILDERS.items()}
+    fact = D.resolve_fact_keys(clean, dims).select(*D.FACT_COLUMNS)
+    return Star(clean, dims["customer_key"], dims["product_key"], dims["date_key"], fact)
+
+
+def build_facts(raw: DataFrame, *keys: str) -> tuple[DataFrame, ...]:
+    """The fact with only the surrogate ``keys`` that a report uses, then their dimensions."""
+    clean = clean_lines(raw)
+    if keys:
+        clean = stored(clean)
+    dims = {k: D.DIMENSION_BUILDERS[k](clean) for k in keys}
+    columns = [c for c in D.FACT_COLUMNS if c in keys or c not in D.FACT_KEYS]
+    return D.resolve_fact_keys(clean, dims).select(*columns), *dims.values()
+
+
+def write_star(star: Star, folder: str) -> None:
+    """Write the four star tables under ``folder``, the fact laid out for access by each of its keys."""
+    for name, df in star.dims().items():
+        W.write_table(df, f"{folder}/{name}")
+    W.write_clustered(stored(star.fact_sales), f"{folder}/fact_sales")
+
+
+def publish_star(spark: SparkSession, star: Star, root: str) -> str:
+    """Publish the four star tables together, without checks; returns the version's folder."""
+    return W.publish(spark, {}, root, {"star": lambda folder: write_star(star, folder)})
 
 
 def star_counts(star: Star) -> DataFrame:
@@ -112,40 +126,36 @@ def run_job(spark: SparkSession, raw: DataFrame, warehouse_root: str, min_row_co
     fact is computed a single time. Only when every check passes are the
     reports and the run metrics added and the version committed. The
     ``quarantine`` tables are written first, to a folder of this run beside the
-    versions, and stay there whatever the gate says. A failed check removes the uncommitted version this run
-    wrote and leaves earlier versions untouched. With ``raise_on_failure`` the
-    first failed check in gate order is raised, otherwise it is returned in
-    :attr:`JobResult.error`.
+    versions, and stay there whatever the gate says. A failed check removes the
+    uncommitted version this run wrote and leaves earlier versions untouched.
+    With ``raise_on_failure`` the first failed check in gate order is raised,
+    otherwise it is logged and returned in :attr:`JobResult.error`.
     """
     star = build_star(raw)
     run = W.new_version_name()
     version = W.version_path(warehouse_root, run)
+    for name, df in (quarantine or {}).items():
+        W.write_table(df, f"{W.quarantine_path(warehouse_root, run)}/{name}")
+    write_star(star, version)
+    written = {n: spark.read.parquet(f"{version}/{n}") for n in STAR_TABLES}
+    dims = {n: written[n] for n in STAR_TABLES[:3]}
+    gate = Q.quality_gate(written["fact_sales"], dims, min_row_count, max_null_fraction).collect()
     try:
-        for name, df in (quarantine or {}).items():
-            W.write_table(df, f"{W.quarantine_path(warehouse_root, run)}/{name}")
-        for name, df in star.tables().items():
-            W.write_table(df, f"{version}/{name}")
-        written = {n: spark.read.parquet(f"{version}/{n}") for n in STAR_TABLES}
-        dims = {n: written[n] for n in STAR_TABLES[:3]}
-        gate = Q.quality_gate(written["fact_sales"], dims, min_row_count, max_null_fraction).collect()
-        try:
-            Q.enforce(gate)
-        except (Q.DataQualityError, Q.UnresolvedKeysError) as err:
-            W.discard(spark, version)
-            if raise_on_failure:
-                raise
-            _log.error("nothing published: %s", err)
-            return JobResult(gate, None, err)
-        counts = {r["table_name"]: r["row_count"] for r in star_counts_of(written).collect()}
-        counts.update(write_reports(spark, version))
-        counts["extract"] = raw.count()
-        counts["clean_lines"] = star.clean.count()
-        metrics = spark.createDataFrame(sorted(counts.items()), "table_name string, row_count bigint")
-        W.write_table(metrics.coalesce(1), f"{version}/run_metrics")
-        W.commit(spark, version)
-        return JobResult(gate, version, None, counts)
-    finally:
-        star.release()
+        Q.enforce(gate)
+    except (Q.DataQualityError, Q.UnresolvedKeysError) as err:
+        W.discard(spark, version)
+        if raise_on_failure:
+            raise
+        _log.error("nothing published: %s", err)
+        return JobResult(gate, None, err)
+    counts = {r["table_name"]: r["row_count"] for r in star_counts_of(written).collect()}
+    counts.update(write_reports(spark, version))
+    counts["extract"] = raw.count()
+    counts["clean_lines"] = star.clean.count()
+    metrics = spark.createDataFrame(sorted(counts.items()), "table_name string, row_count bigint")
+    W.write_table(metrics.coalesce(1), f"{version}/run_metrics")
+    W.commit(spark, version)
+    return JobResult(gate, version, None, counts)
 
 
 def star_counts_of(tables: dict[str, DataFrame]) -> DataFrame:

@@ -76,8 +76,8 @@ def discard(spark: SparkSession, path: str) -> None:
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Write one table as Parquet, replacing anything at ``path``."""
-    df.write.mode("overwrite").parquet(path)
+    """Write one table as Parquet into the new folder ``path``."""
+    df.write.parquet(path)
 
 
 def publish(spark: SparkSession, tables: Mapping[str, DataFrame], root: str,
@@ -120,20 +120,25 @@ def warehouse_sql(spark: SparkSession, root: str, sql: str,
 
 
 def write_clustered(df: DataFrame, path: str, keys: Sequence[str] = ("date_key", "customer_key", "product_key"),
-                    rows_per_file: int = 5_000_000) -> None:
-    """Write ``df`` range-partitioned and sorted on ``keys`` for data skipping.
-
-    Range partitioning gives each file a narrow slice of the leading key, so a
-    filter on it prunes whole files and row groups through Parquet min/max
-    statistics; the sort inside each file also narrows the later keys' ranges.
-    Adaptive execution merges small ranges; for large tables, set
-    ``spark.sql.shuffle.partitions`` so that one range fits a task.
+                    rows_per_file: int = 5_000_000, rows_per_group: int = 100_000) -> None:
+    """Write ``df`` into the new folder ``path`` so that a filter on any one key skips unrelated row groups.
+
+    Rows are sorted along a Z-order curve: the bits of the keys' positions in
+    their own ranges take turns, so a stretch of the curve is narrow in every
+    key, and Parquet's smallest and largest values per row group tell which
+    groups to read. Keys are numbered from 1 without gaps, so a position is the
+    key's share of the largest one. The number of files follows the rows.
     """
-    (df.repartitionByRange(*keys)
-       .sortWithinPartitions(*keys)
-       .write.mode("overwrite")
-       .option("maxRecordsPerFile", rows_per_file)
-       .parquet(path))
+    top = df.agg(F.count(F.lit(1)).alias("rows"), *[F.max(k).alias(k) for k in keys]).first()
+    bits = 60 // len(keys)
+    curve = F.lit(0).cast("bigint")
+    for i, k in enumerate(keys):
+        place = F.floor((F.coalesce(k, F.lit(1)) - 1) * float((1 << bits) - 1) / max(1, top[k] or 1)).cast("bigint")
+        for b in range(bits):
+            curve = curve.bitwiseOR(F.shiftleft(F.shiftright(place, b).bitwiseAND(F.lit(1)), b * len(keys) + i))
+    files = -(-top["rows"] // rows_per_file) or 1
+    (df.withColumn("_curve", curve).repartitionByRange(files, "_curve").sortWithinPartitions("_curve").drop("_curve")
+       .write.option("parquet.block.row.count.limit", rows_per_group).parquet(path))
 
 
 def plain_number(c, scale: int = 2):
@@ -148,7 +153,7 @@ def plain_number(c, scale: int = 2):
 
 def export_csv(df: DataFrame, path: str, order: Sequence, money: Sequence[str] = (),
                numbers: Mapping[str, int] | None = None) -> None:
-    """Write a small report as one CSV file with a header, in ``order``, replacing ``path``.
+    """Write a small report as one CSV file with a header, in ``order``, into the new folder ``path``.
 
     Money and other doubles are written as plain decimals (never exponent form);
     fields with commas or quotes are quoted with doubled quotes and nulls are
@@ -158,7 +163,7 @@ def export_csv(df: DataFrame, path: str, order: Sequence, money: Sequence[str] =
     formats.update({c: plain_number(c, s) for c, s in (numbers or {}).items()})
     out = df.coalesce(1).sortWithinPartitions(*order)
     out = out.withColumns(formats) if formats else out
-    (out.write.mode("overwrite")
+    (out.write
         .option("header", True).option("quote", '"').option("escape", '"')
         .option("nullValue", "").option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

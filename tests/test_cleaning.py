@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderstar.functions import expressions as X
 from orderstar.operators import cleaning as C
 from orderstar.operators import dimensions as D
-from orderstar.operators.keys import assign_keys
+from orderstar.operators.keys import assign_keys, running_aggregate
 
 RAW_SCHEMA = ("_seq bigint, run_id bigint, SalesOrderNumber string, SalesOrderLineNumber bigint, "
               "OrderDate string, CustomerName string, EmailAddress string, Item string, "
@@ -114,22 +114,42 @@ def test_null_email_resolves_to_its_own_customer(spark):
     assert keys == {("SO1", 1): (1, 1, 2), ("SO1", 2): (2, 2, 2), ("SO2", 1): (1, 1, 3), ("SO3", 1): (3, 3, 1)}
 
 
-@pytest.mark.parametrize("rows_per_range", [7, 50, 10_000])
-def test_keys_do_not_depend_on_ranges_or_partitions(spark, rows_per_range):
+@pytest.fixture(params=[1, 7, 40])
+def partitions(spark, request):
+    """Different numbers of shuffle partitions, none merged at run time."""
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", request.param)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield request.param
+    spark.conf.set("spark.sql.shuffle.partitions", old)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
+
+
+def test_keys_do_not_depend_on_partitions(spark, partitions):
     n = 1000
     df = spark.range(n).select((F.col("id") * 7919 % 100_003).alias("v"), (F.col("id") % 5).alias("g"))
     df = df.repartition(13)
-    keyed = assign_keys(df, ["g", "v"], "k", rows_per_range).collect()
+    keyed = assign_keys(df, ["g", "v"], "k").collect()
     expected = sorted((r["g"], r["v"]) for r in keyed)
     got = sorted(keyed, key=lambda r: r["k"])
     assert [r["k"] for r in got] == list(range(1, n + 1))
     assert [(r["g"], r["v"]) for r in got] == expected
 
 
-def test_timestamp_keys_in_many_ranges(spark):
+def test_timestamp_keys_in_many_partitions(spark, partitions):
     base = dt.datetime(2020, 1, 1)
     rows = [(base + dt.timedelta(hours=7 * i),) for i in range(300)]
     df = spark.createDataFrame(rows, "OrderDate timestamp_ntz").repartition(5)
-    keyed = assign_keys(df, "OrderDate", "k", rows_per_range=20).orderBy("k").collect()
+    keyed = assign_keys(df, "OrderDate", "k").orderBy("k").collect()
     assert [r["OrderDate"] for r in keyed] == sorted(r[0] for r in rows)
     assert [r["k"] for r in keyed] == list(range(1, 301))
+
+
+def test_running_sums_and_maxima_over_many_partitions(spark, partitions):
+    values = [None, 3, 1, None, 4, 1, 5, 9, 2, 6] * 7
+    df = spark.createDataFrame(list(enumerate(values)), "i int, v bigint").repartition(3)
+    sums = [r["v_running"] for r in running_aggregate(df, "i", ["v"]).orderBy("i").collect()]
+    tops = [r["v_running"] for r in running_aggregate(df, "i", ["v"], "max").orderBy("i").collect()]
+    seen = [[v for v in values[:i + 1] if v is not None] for i in range(len(values))]
+    assert sums == [sum(s) if s else None for s in seen]
+    assert tops == [max(s) if s else None for s in seen]

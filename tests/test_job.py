@@ -89,11 +89,13 @@ def test_uncommitted_version_is_invisible(spark):
 
 
 def test_csv_export_plain_numbers_and_replace(spark):
-    path = os.path.join(fresh_dir(), "report.csv")
+    root = fresh_dir()
     df = spark.createDataFrame([(2, "b,\"q\"", 12345678.9, 3.0), (1, None, 0.1, 0.5)],
                                "k int, name string, revenue double, units double")
-    W.export_csv(df, path, ["k"], money=["revenue"], numbers={"units": 6})
-    W.export_csv(df, path, ["k"], money=["revenue"], numbers={"units": 6})
+    for rows in (df.limit(1), df):  # readers see the last one
+        W.publish(spark, {}, root, {"report": lambda v: W.export_csv(
+            rows, f"{v}/report.csv", ["k"], money=["revenue"], numbers={"units": 6})})
+    path = os.path.join(W.version_path(root, W.current_version(spark, root)), "report.csv")
     files = [f for f in os.listdir(path) if f.endswith(".csv")]
     assert len(files) == 1
     text = open(os.path.join(path, files[0])).read().splitlines()
