@@ -77,6 +77,13 @@ def coerce_number(c: Column | str) -> Column:
     return finite_or_null(parse_decimal(null_if_token(c)))
 
 
+def whole_number(c: Column | str) -> Column:
+    """The bigint that number text stands for, however it is written; null when it is none."""
+    value = coerce_number(c)
+    return F.coalesce(F.when(value.isNotNull(), _col(c).try_cast("bigint")),
+                      F.when(value == F.floor(value), value.try_cast("bigint")))
+
+
 def coerce_timestamp(c: Column | str) -> Column:
     """Parse ISO date or date-time text into a naive timestamp; bad text is null.
 

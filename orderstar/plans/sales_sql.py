@@ -441,9 +441,11 @@ SELECT r.run_id, coalesce(m.fact_rows, 0) AS fact_rows,
 FROM r LEFT JOIN m ON m.upto = r.run_pos
 """
 
-_CSV_FIELDS = r"""list_transform(regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
-                  lambda f: CASE WHEN starts_with(f, '"') THEN replace(regexp_extract(f, '^"(.*)"$', 1), '""', '"')
-                       ELSE f END)"""
+# Every second stretch between quotes lies inside a quoted field; its commas are hidden while fields are split.
+_CSV_FIELDS = """list_transform(
+  string_split(array_to_string(list_transform(string_split(text, '"'),
+    lambda part, i: CASE WHEN i % 2 = 0 THEN replace(part, ',', chr(1)) ELSE part END), '"'), ','),
+  lambda f: replace(CASE WHEN starts_with(f, '"') THEN replace(f[2:len(f) - 1], '""', '"') ELSE f END, chr(1), ','))"""
 
 _CSV_HEADERS = f"""
 SELECT file_path, line_no AS header_line, {_CSV_FIELDS} AS header

@@ -18,16 +18,18 @@ from orderstar.functions import expressions as X
 from orderstar.operators.cleaning import BUSINESS_COLUMNS
 from orderstar.operators.keys import assign_keys
 
-# One field: either double-quoted (a doubled quote stands for one quote) or a
-# run of characters without comma; each field follows the line start or a comma.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field with the comma before it: either double-quoted (a doubled quote
+# stands for one quote) or a run of characters without comma. The possessive
+# quantifiers keep the matcher from recursing over long fields.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def split_fields(text: Column) -> Column:
     """Array of the line's fields, quotes removed and doubled quotes undone."""
-    raw = F.regexp_extract_all(text, F.lit(_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1)
     return F.transform(raw, lambda f: F.when(
-        f.startswith('"'), F.regexp_replace(F.regexp_extract(f, r'(?s)^"(.*)"\z', 1), '""', '"'),
+        f.startswith('"') & f.endswith('"') & (F.length(f) > 1),
+        F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
     ).otherwise(f))
 
 
@@ -63,7 +65,7 @@ def parse_lines(lines: DataFrame, required: Sequence[str] = BUSINESS_COLUMNS) ->
     data = (lines.join(headers, "file_path", "inner")
                  .filter((F.col("line_no") != F.col("header_line")) & (F.col("text") != ""))
                  .withColumn("fields", split_fields(F.col("text"))))
-    bound = {c: X.null_if_token(F.try_element_at(F.col("fields"), F.array_position(F.col("header"), c).cast("int")))
+    bound = {c: X.null_if_token(F.try_element_at(F.col("fields"), F.nullif(F.array_position(F.col("header"), c), F.lit(0)).cast("int")))
              for c in required}
     return data.select(
         "file_path", "line_no",
@@ -89,7 +91,10 @@ def rejected_rows(lines: DataFrame, required: Sequence[str] = BUSINESS_COLUMNS)
 
 
 def with_input_order(records: DataFrame) -> DataFrame:
-    """Add ``_seq``, increasing in (file_path, line_no) order, for first-copy deduplication.
+    """Add ``_seq``, increasing in (file_path, line_no) order, and type the line number, for first-copy deduplication.
+
+    Line numbers written differently, such as 1, 01 and 1.0, are one; text that
+    is no whole number is null.
 
     Only the distinct file paths are numbered (a small table); ``_seq`` is the
     file's number in the high bits and the line number in the low 32 bits, so
@@ -98,4 +103,5 @@ def with_input_order(records: DataFrame) -> DataFrame:
     files = assign_keys(records.select("file_path").distinct(), "file_path", "_file_no")
     return (records.join(files, "file_path", "inner")
                    .withColumn("_seq", F.shiftleft(F.col("_file_no"), 32) + F.col("line_no"))
+                   .withColumn("SalesOrderLineNumber", X.whole_number("SalesOrderLineNumber"))
                    .drop("_file_no"))

@@ -201,3 +201,48 @@ def test_stream_revenue_any_order_retracts_a_kept_copy(spark):
     clean = C.clean_lines(raw.unionByName(later_copy).unionByName(broken_first))
     expected = [tuple(r) for r in CH.monthly_revenue_of(clean).collect()]
     assert got == expected
+
+
+def test_csv_fields_empty_first_long_and_missing_columns(spark):
+    header = ("SalesOrderNumber,SalesOrderLineNumber,OrderDate,CustomerName,EmailAddress,Item,Quantity,UnitPrice,"
+              "TaxAmount")
+    long = "x, " * 40_000
+    rows = [  # made-up landed files
+        (1, "f1.csv", 1, header),
+        (2, "f1.csv", 2, ",2,2021-07-09,Vik Hasel,v@example.test,Cap,1,2.50,0.2"),
+        (3, "f1.csv", 3, f'SO1,1,2021-07-09,Vik Hasel,,"{long}",1,2.50,0.2'),
+        (4, "f1.csv", 4, ",,,,,,,,,"),
+        (5, "f2.csv", 1, "SalesOrderNumber"),
+        (6, "f2.csv", 2, "SO9"),
+    ]
+    df = spark.createDataFrame(rows, "line_id bigint, file_path string, line_no bigint, text string")
+    got = [tuple(r)[1:] for r in T.csv_scan(df).orderBy("line_no").collect()]
+    assert got == [(2, None, "2", "2021-07-09", "Vik Hasel", "v@example.test", "Cap", "1", "2.50", "0.2"),
+                   (3, "SO1", "1", "2021-07-09", "Vik Hasel", None, long, "1", "2.50", "0.2")]
+    assert [r["line_no"] for r in T.rejected_rows(df).collect()] == [4]
+    parsed = {r["file_path"]: r["Item"] for r in T.parse_lines(df).where("line_no = 2").collect()}
+    assert parsed == {"f1.csv": "Cap", "f2.csv": None}
+
+
+def test_csv_copies_of_a_line_are_found_however_its_number_is_written(spark):
+    numbers = ["1", " 1", "01", "1.0", "2", "2.5", "x"]
+    df = spark.createDataFrame([("f.csv", i, "SO1", n) for i, n in enumerate(numbers, 1)],
+                               "file_path string, line_no bigint, SalesOrderNumber string, SalesOrderLineNumber string")
+    typed = T.with_input_order(df)
+    assert [r[0] for r in typed.orderBy("_seq").select("SalesOrderLineNumber").collect()] == [1, 1, 1, 1, 2, None, None]
+    assert C.dedup_first(typed).count() == 3
+
+
+def test_a_filter_on_any_key_skips_row_groups_of_the_fact(spark):
+    import pyarrow.parquet as pq
+    n = 40_000
+    fact = spark.range(n).select(*[(F.pmod(F.xxhash64("id", F.lit(k)), F.lit(500)) + 1).alias(k)
+                                   for k in ("date_key", "customer_key", "product_key")])
+    path = f"{fresh_dir()}/fact"
+    W.write_clustered(fact, path, rows_per_group=1_000)
+    files = [pq.ParquetFile(os.path.join(path, f)) for f in os.listdir(path) if f.endswith(".parquet")]
+    groups = [f.metadata.row_group(i) for f in files for i in range(f.metadata.num_row_groups)]
+    assert len(groups) >= 30 and sum(g.num_rows for g in groups) == n
+    for column in range(3):
+        stats = [g.column(column).statistics for g in groups]
+        assert sum(s.min <= 123 <= s.max for s in stats) < 0.6 * len(groups)
