@@ -17,6 +17,8 @@ from orderstar.llm.textbytes import chunks, eight_bytes, mixed
 SIMILARITY = 0.8
 # Lines this similar share one of 14 bands of 4 minima with probability 0.9994.
 BANDS, ROWS = 14, 4
+# Lines before it that a line is compared with in every group that shares a band value.
+WINDOW = 7
 # Size of the bitmap (8 MB) that spares most lines without a candidate the way to the exact check.
 FILTER_BITS = 1 << 26
 
@@ -119,22 +121,36 @@ def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each line that shares a band value, with the first one that does; rows come sorted.
+    """Pairs of different lines that share a band value; rows come sorted by value and key.
 
-    Lines that also share the next band's value are compared with the first of those as well.
+    Each line meets the WINDOW lines before it, and so every other one of a
+    small group. It also meets the group's first line, and the first of those
+    that share the next band's value as well.
     """
-    last = None  # both values, first key with the band's value, first key with both
+    both, key = np.empty(0, np.int64), np.empty(0, np.int64)  # the last lines seen
+    heads, closer = key, key  # first key with a line's band value, and with both values
     for b in batches:
-        if not b.num_rows:
+        seen = len(key)
+        both, key = (np.concatenate((old, b.column(i).to_numpy(zero_copy_only=False))) for i, old in enumerate((both, key)))
+        new = np.append(True, (both[1:] != both[:-1]) | (key[1:] != key[:-1]))[:len(key)]
+        new[:seen] = True
+        both, key = both[new], key[new]
+        if len(key) == seen:
             continue
-        both, key = (b.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-        before = np.concatenate(([last[0] if last else ~both[0]], both[:-1]))
-        new, inner = both >> 20 != before >> 20, both != before
-        heads = np.concatenate(([last[1] if last else 0], key[new]))[np.cumsum(new)]
-        closer = np.concatenate(([last[2] if last else 0], key[inner]))[np.cumsum(inner)]
-        last = both[-1], heads[-1], closer[-1]
-        a, c = np.concatenate((heads, closer)), np.concatenate((key, key))
+        firsts = []
+        for group, old in ((both >> 20, heads), (both, closer)):
+            at = np.append(True, group[1:] != group[:-1])
+            at[:seen] = True
+            firsts.append(np.concatenate((old, key[seen:]))[np.maximum.accumulate(np.where(at, np.arange(len(key)), 0))])
+        heads, closer = firsts
+        near = [(heads[seen:], key[seen:]), (closer[seen:], key[seen:])]
+        for back in range(1, min(WINDOW, len(key) - 1) + 1):
+            later = np.arange(max(seen, back), len(key))
+            later = later[both[later] >> 20 == both[later - back] >> 20]
+            near.append((key[later - back], key[later]))
+        a, c = (np.concatenate(x) for x in zip(*near))
         pairs = np.unique(np.stack((np.minimum(a, c), np.maximum(a, c)))[:, a != c], axis=1)
+        both, key, heads, closer = (x[-WINDOW:] for x in (both, key, heads, closer))
         yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
 
@@ -164,14 +180,15 @@ def similar_lines(sketches: DataFrame, docs: DataFrame) -> DataFrame:
     """(node, root): lines linked, directly or through others, at a Jaccard similarity of 0.8 or more.
 
     ``sketches`` has ``key`` and ``bands`` of distinct lines, ``docs``
-    the ``text`` they come from. The lines that share a band value are not all compared with
-    each other, which would grow with the square of their number, but with the
-    first of them, and with the first that shares the next band too. Similar
-    lines meet in many bands, in most of them only among their like, so this
-    connects what comparing all pairs would.
+    the ``text`` they come from. Up to eight different lines that share a band
+    value are all compared. In larger groups, where that would grow with the
+    square of their number, each line meets the first one, the first that shares
+    the next band too, and its neighbours in the order of that band. Similar
+    lines meet in many bands, each with an order of its own, so this connects
+    what comparing all pairs would.
     """
     pairs = cut(sketches.select("key", "bands").mapInArrow(_banded, "band long, key long")
-                .repartition(F.shiftright("band", 20)).sortWithinPartitions("band")
+                .repartition(F.shiftright("band", 20)).sortWithinPartitions("band", "key")
                 .mapInArrow(_candidates, "a long, b long").distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = docs.select("text").mapInArrow(_texts(key_filter(wanted)), "key long, line binary")
