@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,10 +53,3 @@ def connected_components(edges: DataFrame) -> DataFrame:
                  .join(roots.toDF("via", "root"), "via", "left")
                  .select("node", F.coalesce("root", "via").alias("root")))
     return roots
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once as Parquet under the shared checkpoint folder; smaller than :func:`cut` for texts."""
-    path = f"{ensure_checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

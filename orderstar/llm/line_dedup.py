@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +11,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.llm.frames import connected_components, cut, read_table, stored
+from orderstar.llm.frames import connected_components, cut, read_table
 from orderstar.llm.textbytes import chunks, eight_bytes, mixed
+from orderstar.session import stored
 
 SIMILARITY = 0.8
 # Lines this similar share one of 14 bands of 4 minima with probability 0.9994.
@@ -176,7 +177,7 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([b.column(0), b.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def similar_lines(sketches: DataFrame, docs: DataFrame) -> DataFrame:
+def similar_lines(sketches: DataFrame, docs: DataFrame, keep: Callable[[DataFrame], DataFrame] = cut) -> DataFrame:
     """(node, root): lines linked, directly or through others, at a Jaccard similarity of 0.8 or more.
 
     ``sketches`` has ``key`` and ``bands`` of distinct lines, ``docs``
@@ -187,18 +188,19 @@ def similar_lines(sketches: DataFrame, docs: DataFrame) -> DataFrame:
     lines meet in many bands, each with an order of its own, so this connects
     what comparing all pairs would.
     """
-    pairs = cut(sketches.select("key", "bands").mapInArrow(_banded, "band long, key long")
+    pairs = keep(sketches.select("key", "bands").mapInArrow(_banded, "band long, key long")
                 .repartition(F.shiftright("band", 20)).sortWithinPartitions("band", "key")
                 .mapInArrow(_candidates, "a long, b long").distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = docs.select("text").mapInArrow(_texts(key_filter(wanted)), "key long, line binary")
-    found = cut(texts.join(wanted.hint("merge"), "key", "left_semi").groupBy("key").agg(F.first("line").alias("line")))
+    found = keep(texts.join(wanted.hint("merge"), "key", "left_semi").groupBy("key").agg(F.first("line").alias("line")))
     links = (pairs.join(found.toDF("a", "line_a"), "a").join(found.toDF("b", "line_b"), "b")
              .select("a", "b", "line_a", "line_b").mapInArrow(_similar, "a long, b long"))
     return connected_components(links)
 
 
-def duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", row: str | None = None) -> DataFrame:
+def duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", row: str | None = None,
+                    keep: Callable[[DataFrame], DataFrame] = cut) -> DataFrame:
     """Which line stays for every group of similar lines.
 
     Lines are compared lower-cased, with white space runs as one space; they
@@ -207,16 +209,17 @@ def duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ``line`` (from 0), ``keep_doc_id``, ``keep_line`` and ``kept``. The line of
     the smallest id stays, then the first one; null ids come last. Lines
     without words, null and empty texts give no rows. ``row`` names a column
-    that tells rows apart; by default rows are numbered.
+    that tells rows apart; by default rows are numbered. ``keep`` holds on to
+    intermediate tables: :func:`cut` is faster, :func:`stored` takes half the disk.
     """
     ids = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"),
                       (F.col(row) if row else F.monotonically_increasing_id()).alias("row"))
-    lines = cut(ids.select(F.struct("doc_id", "row").alias("row"), "text")
+    lines = keep(ids.select(F.struct("doc_id", "row").alias("row"), "text")
                    .mapInArrow(_sketch, "row struct<doc_id: long, row: long>, line int, key long, bands array<long>"))
-    roots = similar_lines(lines, ids)
+    roots = similar_lines(lines, ids, keep)
     place = F.struct(F.col("row.doc_id").isNull().alias("none"), F.col("row.doc_id").alias("doc_id"),
                      F.col("row.row").alias("row"), "line")
-    firsts = cut(lines.groupBy("key").agg(F.min(place).alias("first")).join(roots.toDF("key", "root"), "key", "left")
+    firsts = keep(lines.groupBy("key").agg(F.min(place).alias("first")).join(roots.toDF("key", "root"), "key", "left")
                     .withColumn("root", F.coalesce("root", "key")))
     keeps = firsts.groupBy("root").agg(F.min("first").alias("keep"))
     return (lines.select("row", "line", "key").join(firsts.join(keeps, "root").select("key", "keep"), "key")
@@ -232,7 +235,7 @@ def drop_duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     """
     kept = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
     found = duplicate_lines(kept.select("row", F.col(f"doc.{doc_id}").alias("doc_id"), F.col(f"doc.{text}").alias("text")),
-                            row="row")
+                            row="row", keep=stored)  # the texts themselves are on disk already
     cuts = (found.groupBy("row").agg(F.collect_list(F.when(~F.col("kept"), F.col("line"))).alias("cut"),
                                      F.bool_or("kept").alias("any")).where("size(cut) > 0"))
     lines = F.filter(F.split(F.col(f"doc.{text}"), "\n"), lambda x, i: ~F.array_contains("cut", i))
