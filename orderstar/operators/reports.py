@@ -161,6 +161,23 @@ def monthly_active_customers(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
                                    F.count_if("is_new").cast("bigint").alias("new_customers")))
 
 
+def customer_cohorts(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Of the customers who first ordered in a month, how many order again in each later month.
+
+    ``share`` is their part of the cohort. The fact is reduced to one row per
+    customer and month before anything else is compared.
+    """
+    active = (fact.join(dim_date.select("date_key", "year", "month"), "date_key")
+                  .select("customer_key", (F.col("year") * 12 + F.col("month") - 1).alias("_m")).distinct())
+    cells = (active.withColumn("_cohort", F.min("_m").over(Window.partitionBy("customer_key")))
+                   .groupBy("_cohort", (F.col("_m") - F.col("_cohort")).cast("int").alias("months_later"))
+                   .agg(F.count(F.lit(1)).alias("customers")))
+    size = F.max(F.when(F.col("months_later") == 0, F.col("customers"))).over(Window.partitionBy("_cohort"))
+    return cells.select(F.floor(F.col("_cohort") / 12).cast("int").alias("cohort_year"),
+                        (F.col("_cohort") % 12 + 1).cast("int").alias("cohort_month"),
+                        "months_later", "customers", (F.col("customers") / size).alias("share"))
+
+
 def customer_email_conflicts(clean: DataFrame) -> DataFrame:
     """Names seen with two or more distinct emails (a null email is one value)."""
     per_pair = clean.groupBy(*CUSTOMER_COLUMNS).agg(F.count(F.lit(1)).alias("lines"),

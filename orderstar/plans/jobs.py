@@ -304,6 +304,12 @@ def monthly_active_customers(spark, tables_dir):
     return R.monthly_active_customers(fact, dates)
 
 
+def customer_cohorts(spark, tables_dir):
+    """Customer retention by month of the first order."""
+    fact, dates, _ = _facts(spark, tables_dir, "date_key", "customer_key")
+    return R.customer_cohorts(fact, dates)
+
+
 def customer_email_conflicts(spark, tables_dir):
     return R.customer_email_conflicts(_clean(spark, tables_dir))
 

@@ -502,3 +502,13 @@ WAREHOUSE_SQL_SQL = _STAR_CTES + """
 SELECT d.year, count(*) AS lines, sum(f.Quantity) AS units
 FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key GROUP BY d.year ORDER BY d.year
 """
+
+CUSTOMER_COHORTS_SQL = _STAR_CTES + """
+, active AS (SELECT DISTINCT f.customer_key, date_trunc('month', d.OrderDate)::DATE AS m
+             FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key),
+firsts AS (SELECT customer_key, min(m) AS cohort FROM active GROUP BY customer_key),
+sizes AS (SELECT cohort, count(*) AS size FROM firsts GROUP BY cohort)
+SELECT year(cohort)::INT AS cohort_year, month(cohort)::INT AS cohort_month,
+       date_diff('month', cohort, m)::INT AS months_later, count(*) AS customers, count(*) / any_value(size)::DOUBLE AS share
+FROM active JOIN firsts USING (customer_key) JOIN sizes USING (cohort) GROUP BY cohort, m
+"""
