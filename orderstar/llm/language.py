@@ -12,15 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderstar.llm.frames import read_table
-from orderstar.llm.labelled import bounded, fold
+from orderstar.llm.labelled import bounded_each, fold
 from orderstar.llm.textbytes import chunks, mixed
 
-# Documents read for fitting, n-grams kept per language, and size of the filters.
-SAMPLE = 20_000
+# Documents of each language read for fitting, n-grams kept per language, and size of the filters.
+SAMPLE = 5_000
 GRAMS_PER_LANGUAGE = 4_000
 SLOT_BITS = 18
 PROBES = 3
-MOST_LANGUAGES = 64
 
 _LETTER = regex.compile(r"\p{L}")
 _CLEAN = bytes(b if chr(b).isalpha() or b > 127 else 32 for b in range(256))
@@ -43,16 +42,18 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         langs = np.array(b.column(1).to_pylist(), object)
         texts = np.array(b.column(0).to_pylist(), object)
-        for lang in set(langs):
+        sizes = dict(zip(langs, b.column(2).to_pylist()))
+        for lang, size in sizes.items():
             for _, found, _ in grams(list(texts[langs == lang])):
                 kinds, counts = np.unique(found, return_counts=True)
-                yield pa.record_batch([pa.array([lang] * len(kinds), pa.string()), pa.array(kinds.astype(np.int64)),
-                                       pa.array(counts)], names=["lang", "gram", "n"])
+                yield pa.record_batch([pa.array([lang] * len(kinds), pa.string()), pa.array([size] * len(kinds), pa.int64()),
+                                       pa.array(kinds.astype(np.int64)), pa.array(counts)],
+                                      names=["lang", "of_label", "gram", "n"])
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """One Bloom filter per language, stored side by side: bit l of every slot belongs to language l."""
+    """One Bloom filter per language, stored side by side: bit l % 64 of every slot in row l // 64 belongs to language l."""
 
     languages: tuple[str, ...]
     slots: np.ndarray
@@ -64,22 +65,21 @@ class LanguageFilters:
 
     @classmethod
     def build(cls, by_language: dict[str, np.ndarray]) -> LanguageFilters:
-        slots = np.zeros(1 << SLOT_BITS, np.uint64)
-        for bit, found in enumerate(by_language.values()):
+        slots = np.zeros((-(-len(by_language) // 64), 1 << SLOT_BITS), np.uint64)
+        for i, found in enumerate(by_language.values()):
             for place in cls._places(found):
-                slots[place] |= np.uint64(1 << bit)
+                slots[i // 64, place] |= np.uint64(1 << i % 64)
         return cls(tuple(by_language), slots)
 
-    def members(self, found: np.ndarray) -> np.ndarray:
-        """For each n-gram, a bitmask of all languages that contain it."""
-        a, *rest = (self.slots[p] for p in self._places(found))
-        for b in rest:
-            a = a & b
-        return a
+    def members(self, found: np.ndarray) -> list[np.ndarray]:
+        """For each n-gram, bitmasks of all languages that contain it, one for every 64 languages."""
+        places = self._places(found)
+        return [np.bitwise_and.reduce([row[p] for p in places]) for row in self.slots]
 
     def false_rate(self) -> np.ndarray:
         """Share of foreign n-grams that each language's filter lets pass."""
-        return np.array([(self.slots >> np.uint64(i) & np.uint64(1)).mean() ** PROBES for i in range(len(self.languages))])
+        return np.array([(self.slots[i // 64] >> np.uint64(i % 64) & np.uint64(1)).mean() ** PROBES
+                         for i in range(len(self.languages))])
 
     def rates(self, texts: list[str | None]) -> np.ndarray:
         """Share of each text's n-grams that each language contains, corrected for false positives."""
@@ -87,22 +87,21 @@ class LanguageFilters:
         for first, found, at in grams(texts):
             masks, n = self.members(found), np.maximum(1, np.diff(at))
             for i in range(len(self.languages)):
-                hits = np.diff(np.concatenate(([0], np.cumsum(masks >> np.uint64(i) & np.uint64(1))))[at].astype(np.int64))
+                hits = np.diff(np.concatenate(([0], np.cumsum(masks[i // 64] >> np.uint64(i % 64) & np.uint64(1))))[at]
+                               .astype(np.int64))
                 out[first:first + len(n), i] = np.maximum(0, (hits / n - wrong[i]) / (1 - wrong[i]))
         return out
 
 
 def fit(docs: DataFrame, most: int = SAMPLE) -> LanguageFilters:
-    """Filters of the most frequent n-grams of each language in a bounded sample of ``docs`` (doc_id, text, lang)."""
-    rows = bounded(docs.where("text is not null and lang is not null"), "doc_id", most)
+    """Filters of the most frequent n-grams of each language in a bounded sample of its ``docs`` (doc_id, text, lang)."""
+    rows = bounded_each(docs.where("text is not null and lang is not null"), "doc_id", "lang", most)
     top = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    found = (rows.select("text", "lang").mapInArrow(_counts, "lang string, gram long, n long")
-             .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    found = (rows.select("text", "lang", "of_label").mapInArrow(_counts, "lang string, of_label long, gram long, n long")
+             .groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.first("of_label").alias("of_label"))
              .withColumn("rank", F.row_number().over(top)).where(F.col("rank") <= GRAMS_PER_LANGUAGE)
-             .groupBy("lang").agg(F.sum("n").alias("n"), F.collect_list("gram").alias("grams"))
-             .orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES + 1).collect())
-    if len(found) > MOST_LANGUAGES:
-        raise ValueError(f"at most {MOST_LANGUAGES} languages fit one bitmask")
+             .groupBy("lang").agg(F.first("of_label").alias("docs"), F.collect_list("gram").alias("grams"))
+             .orderBy(F.desc("docs"), "lang").collect())
     return LanguageFilters.build({r["lang"]: np.array(r["grams"], np.int64) for r in found})
 
 
@@ -114,7 +113,7 @@ def identify_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     ``score``: the best language's share of the evidence for the best two. Null
     texts and texts without letters are ``und`` with score 0; so is every text
     if no language is known. Texts with no known n-gram get the most frequent
-    language and score 0.5. Ties go to the language more frequent in the sample.
+    language and score 0.5. Ties go to the language of more documents.
     """
     known = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"),
                         F.col(lang).cast("string").alias("lang"))

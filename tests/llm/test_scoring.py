@@ -66,6 +66,17 @@ def test_scores_of_odd_tables(spark, make, known):
     assert kept.columns == docs.columns
 
 
+def test_rare_and_many_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language.fit, "__defaults__", (50,))
+    rng, letters = np.random.default_rng(1), list("abcdefghijklmnopqrstuvwxyz")
+    words = {f"made-up {i}": ["".join(rng.choice(letters, 6)) for _ in range(30)] for i in range(70)}
+    rows = [(lang, " ".join(rng.choice(own, 20))) for i, (lang, own) in enumerate(words.items())
+            for _ in range(3_000 if i == 0 else 12)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, text string")
+    found = language.identify_languages(docs).join(docs, "doc_id")
+    assert found.where("lang <> lang_pred").count() == 0
+
+
 def test_texts_without_letters_have_no_language(spark):
     found = language.identify_languages(odd_documents(spark)).collect()
     by_id = {r["doc_id"]: r for r in found if r["doc_id"] is not None}
