@@ -19,7 +19,7 @@ CONTAINMENT = 0.8
 # their shingles, so 24 bands miss it with probability 0.75 ** 24 = 0.001.
 BANDS = 24
 
-# Notices by license; a notice needs five words or more.
+# Notices by license; one of fewer than five words is found word for word.
 NOTICES: Sequence[tuple[str, str]] = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -46,14 +46,17 @@ NOTICES: Sequence[tuple[str, str]] = (
     ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("All rights reserved", "All rights reserved."),
 )
 
 _WORD = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 _FACTORS = mixed(np.arange(1, BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def shingles(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Word shingles of texts: (index of the first text, text of each, word number of each, hash of each).
+def shingles(texts: list[str | None], sizes: Sequence[int] = (SHINGLE_WORDS,)
+             ) -> Iterator[tuple[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]]:
+    """Word shingles of texts: index of the first text, and by size the text, word number and hash of each shingle.
 
     Words are runs of letters and digits, lower-cased. Texts of fewer words give none.
     """
@@ -61,35 +64,44 @@ def shingles(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndar
         starts, ends = words(data, _WORD)
         hashes = word_hashes(data, starts, ends)
         owner = np.searchsorted(at, starts, side="right") - 1
-        n = max(0, len(hashes) - SHINGLE_WORDS + 1)
-        joined = np.zeros(n, np.uint64)
-        for i in range(SHINGLE_WORDS):
-            joined = mixed(joined * np.uint64(31) + hashes[i:i + n])
-        whole = owner[:n] == owner[SHINGLE_WORDS - 1:]
-        number = np.arange(n) - np.searchsorted(owner, owner[:n])
-        yield first, owner[:n][whole], number[whole], joined[whole]
+        place = np.arange(len(owner)) - np.searchsorted(owner, owner)
+        joined, by_size = np.zeros(len(hashes), np.uint64), {}
+        for i in range(max(sizes)):
+            n = max(0, len(hashes) - i)
+            joined = mixed(joined[:n] * np.uint64(31) + hashes[i:i + n])
+            if i + 1 in sizes:
+                whole = owner[:n] == owner[i:]
+                by_size[i + 1] = owner[:n][whole], place[:n][whole], joined[whole]
+        yield first, [by_size[size] for size in sizes]
 
 
 @dataclass
 class Templates:
-    """Notices as shingle sets, and their minima by band and window size."""
+    """Notices as shingle sets, and their minima by band and window size; short notices as one shingle each."""
 
     notices: Sequence[tuple[str, str]]
     sets: list[frozenset[int]] = field(init=False)
     by_shingle: dict[int, list[int]] = field(init=False)
     minima: dict[int, list[np.ndarray]] = field(init=False)
+    short: dict[int, dict[int, list[int]]] = field(init=False)
 
     def __post_init__(self) -> None:
-        found = [np.concatenate([s[3] for s in shingles([text])] or [np.empty(0, np.uint64)]) for _, text in self.notices]
-        if any(not len(f) for f in found):
-            raise ValueError(f"a notice needs at least {SHINGLE_WORDS} words")
+        found, self.short = [], {}
+        for i, (_, text) in enumerate(self.notices):
+            (_, by_size), = shingles([text], range(1, SHINGLE_WORDS + 1))
+            size = max((n for n, s in enumerate(by_size, 1) if len(s[2])), default=0)
+            if not size:
+                raise ValueError("a notice needs words")
+            if size < SHINGLE_WORDS:
+                self.short.setdefault(size, {}).setdefault(int(by_size[size - 1][2][0]), []).append(i)
+            found.append(by_size[-1][2])
         self.sets = [frozenset(f.tolist()) for f in found]
         self.by_shingle = {}
         for i, own in enumerate(self.sets):
             for s in own:
                 self.by_shingle.setdefault(s, []).append(i)
         self.minima = {}
-        for f in found:
+        for f in filter(len, found):
             bands = self.minima.setdefault(1 << (len(f) - 1).bit_length(), [])
             bands.append(np.array([band_values(f, k).min() for k in range(BANDS)]))
 
@@ -98,7 +110,7 @@ class Templates:
         close = np.zeros(len(found) + 1, np.int64)
         for k in range(BANDS):
             block, size = band_values(found, k), 1
-            for reach in range(max(self.minima).bit_length()):
+            for reach in range(max(self.minima, default=0).bit_length()):
                 length = 1 << reach
                 if length > 2:  # blocks are half as long as the notices sought
                     block = np.minimum(block[::2], np.append(block[1::2], block[-1:])[:len(block[::2])])
@@ -144,7 +156,7 @@ def _matches(numbers: list[int], found: list[int], wanted: frozenset[int]) -> It
 
 def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     notices: Sequence[tuple[str, str]] = NOTICES) -> DataFrame:
-    """Every place where a text holds at least 0.8 of a notice's five-word shingles.
+    """Every place where a text holds at least 0.8 of a notice's five-word shingles, or all of a shorter notice.
 
     Returns one row per match: ``doc_id``, ``license``, ``notice`` (its number in
     ``notices``), ``first_word`` and ``last_word`` (from 0) and ``containment``.
@@ -161,7 +173,10 @@ def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         known = np.array(sorted(templates.by_shingle), np.uint64)
         for b in batches:
             rows = []
-            for first, owner, number, found in shingles(b.column(1).to_pylist()):
+            for first, ((owner, number, found), *others) in shingles(b.column(1).to_pylist(), (SHINGLE_WORDS, *templates.short)):
+                for (size, wanted), (o, n, s) in zip(templates.short.items(), others):
+                    at = np.flatnonzero(_member(s, np.array(list(wanted), np.uint64)))
+                    rows += [(first + o[i], t, n[i], n[i] + size - 1, 1.0) for i in at for t in wanted[int(s[i])]]
                 if not len(found):
                     continue
                 at = np.flatnonzero(templates.near(found))

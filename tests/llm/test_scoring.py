@@ -101,6 +101,16 @@ def test_notices_are_found_wherever_they_stand(spark):
     assert all(r["containment"] >= 0.8 and r["doc_id"] < 900 for r in found)
 
 
+def test_short_notices_are_found_word_for_word(spark):
+    rows = [(1, "A made-up page.\nAll rights  reserved."), (2, "all rights are reserved"), (3, "Licensed under CC BY 4.0."),
+            (4, "ALL RIGHTS RESERVED"), (5, "all rights"), (6, "reserved")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r["doc_id"], r["license"], r["first_word"], r["last_word"]) for r in licenses.license_notices(docs).collect()}
+    assert found == {(1, "All rights reserved", 4, 6), (3, "CC-BY-4.0", 0, 5), (4, "All rights reserved", 0, 2)}
+    only = licenses.license_notices(docs, notices=[("x", "rights reserved")]).collect()
+    assert {r["doc_id"] for r in only} == {1, 4}
+
+
 def test_notices_in_odd_tables(spark):
     assert licenses.license_notices(odd_documents(spark)).count() == 0
     assert licenses.license_notices(no_documents(spark)).count() == 0
