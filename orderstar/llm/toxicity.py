@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderstar.llm.frames import cut, read_table
 from orderstar.llm.labelled import bounded, fold
@@ -210,6 +211,13 @@ def fit(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1) -
     return Counter(used), fit_linear(x, label_model(np.array(votes, np.float64).T, label))
 
 
+def _scores(texts: pa.Array, counter: Counter, weights: np.ndarray) -> np.ndarray:
+    odds = np.zeros(len(texts))
+    for first, counts, lengths in counter.count(texts.to_pylist()):
+        odds[first:first + len(counts)] = signs(counts, lengths) @ weights[:-1] + weights[-1]
+    return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+
+
 def toxicity(docs: DataFrame, labels: DataFrame, scored: DataFrame | None = None, doc_id: str = "doc_id",
              text: str = "text", folds: int = 3, held_out: int = 1, threshold: float = 0.7) -> DataFrame:
     """Toxicity of every document.
@@ -226,10 +234,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, scored: DataFrame | None = None
 
     def score(batches):
         for b in batches:
-            odds = np.zeros(b.num_rows)
-            for first, counts, lengths in counter.count(b.column(1).to_pylist()):
-                odds[first:first + len(counts)] = signs(counts, lengths) @ weights[:-1] + weights[-1]
-            yield pa.record_batch([b.column(0), b.column(2), pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))))],
+            yield pa.record_batch([b.column(0), b.column(2), pa.array(_scores(b.column(1), counter, weights))],
                                   names=["doc_id", "held_out", "score"])
 
     return ((docs if scored is None else scored)
@@ -239,10 +244,19 @@ def toxicity(docs: DataFrame, labels: DataFrame, scored: DataFrame | None = None
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the rows predicted to be toxic; rows with a null id stay."""
-    bad = toxicity(docs, labels, doc_id=doc_id, **options).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(bad.withColumnRenamed("doc_id", "_toxic"), F.col(doc_id) == F.col("_toxic"), "left_anti")
+def drop_toxic(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", folds: int = 3,
+               held_out: int = 1, threshold: float = 0.7) -> DataFrame:
+    """``docs`` without the rows that :func:`toxicity` predicts to be toxic; each row's own text decides, not its id."""
+    counter, weights = fit(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")),
+                           labels.select("doc_id", "toxic"), folds, held_out)
+
+    def clean(batches):
+        for b in batches:
+            yield b.select(["doc"]).filter(pa.array(_scores(b.column(1), counter, weights) < threshold))
+
+    left = (docs.select(F.struct("*").alias("doc"), F.col(text).cast("string").alias("text"))
+            .mapInArrow(clean, StructType().add("doc", docs.schema)))
+    return left.select(*[F.col(f"doc.`{c}`").alias(c) for c in docs.columns])
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,6 +66,18 @@ def test_scores_of_odd_tables(spark, make, known):
     assert kept.columns == docs.columns
 
 
+def test_toxic_rows_go_whatever_their_ids(spark, tables):
+    docs, own = tables["documents"], tables["labels"]
+    found = toxicity.toxicity(docs, own).where("doc_id is not null")
+    bad, good = (found.where(f"predicted = {p}").orderBy("doc_id").first()["doc_id"] for p in (1, 0))
+    texts = {r["doc_id"]: r["text"] for r in docs.where(F.col("doc_id").isin(bad, good)).collect()}
+    extra = spark.createDataFrame([(None, texts[bad], "toxic"), (bad, texts[good], "clean"), (None, texts[good], "clean")],
+                                  "doc_id long, text string, source string")
+    both = docs.select("doc_id", "text", F.lit("given").alias("source")).union(extra)
+    left = toxicity.drop_toxic(both, own).where("source <> 'given'").select("doc_id", "source").collect()
+    assert sorted(map(str, left)) == sorted(map(str, extra.where("source = 'clean'").select("doc_id", "source").collect()))
+
+
 def test_rare_and_many_languages_are_learned(spark, monkeypatch):
     monkeypatch.setattr(language.fit, "__defaults__", (50,))
     rng, letters = np.random.default_rng(1), list("abcdefghijklmnopqrstuvwxyz")
