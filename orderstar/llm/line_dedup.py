@@ -20,6 +20,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 14, 4
 # Lines before it that a line is compared with in every group that shares a band value.
 WINDOW = 7
+# Lines of a split group that are all compared, and lines that tell what a larger group has in common.
+SMALL, SAMPLE = 16, 64
 # Size of the bitmap (8 MB) that spares most lines without a candidate the way to the exact check.
 FILTER_BITS = 1 << 26
 
@@ -126,7 +128,8 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Each line meets the WINDOW lines before it, and so every other one of a
     small group. It also meets the group's first line, and the first of those
-    that share the next band's value as well.
+    that share the next band's value as well. ``head`` is 1 if ``a`` is the first
+    line of the group, 2 if ``b`` is, else 0.
     """
     both, key = np.empty(0, np.int64), np.empty(0, np.int64)  # the last lines seen
     heads, closer = key, key  # first key with a line's band value, and with both values
@@ -150,9 +153,11 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             later = later[both[later] >> 20 == both[later - back] >> 20]
             near.append((key[later - back], key[later]))
         a, c = (np.concatenate(x) for x in zip(*near))
-        pairs = np.unique(np.stack((np.minimum(a, c), np.maximum(a, c)))[:, a != c], axis=1)
+        head = np.where(np.arange(len(a)) < len(near[0][0]), np.where(a < c, 1, 2), 0)
+        pairs = np.unique(np.stack((np.minimum(a, c), np.maximum(a, c), head))[:, a != c], axis=1)
         both, key, heads, closer = (x[-WINDOW:] for x in (both, key, heads, closer))
-        yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+        yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1]), pa.array(pairs[2].astype(np.int8))],
+                              names=["a", "b", "head"])
 
 
 def shingle_set(line: bytes) -> np.ndarray:
@@ -177,26 +182,109 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([b.column(0), b.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingles that several of a group's sampled lines have, and by how many lines; negative if by most."""
+    for b in batches:
+        out = []
+        for lines in b.column(1).to_pylist():
+            found, n = np.unique(np.concatenate([shingle_set(x) for x in lines]), return_counts=True)
+            n = np.where(2 * n > len(lines), n - len(lines) - 1, n)
+            out.append((found[n != 1].tobytes(), n[n != 1].astype(np.int8).tobytes()))
+        yield pa.record_batch([b.column(0), *(pa.array(c, pa.binary()) for c in (zip(*out) if out else ((), ())))],
+                              names=["group", "shingles", "counts"])
+
+
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How far each line is from what most of its group have, and the rarest shingles in which it differs.
+
+    Similar lines x and y differ in at most (|x| + |y|) / 9 <= |x| / 4 shingles.
+    So if they share any difference from the rest, the rarest one they share is
+    among the |x| / 4 + 1 rarest of each.
+    """
+    for b in batches:
+        away, parts = [], []
+        for line, shingles, counts in zip(*(b.column(i).to_pylist() for i in (2, 3, 4))):
+            own, known = shingle_set(line), np.frombuffer(shingles or b"", np.uint64)
+            n = np.frombuffer(counts or b"", np.int8).astype(np.int64)
+            has = np.isin(known, own, assume_unique=True)
+            differs = has != (n < 0)
+            new = own[np.isin(own, known, assume_unique=True, invert=True)]
+            part = np.concatenate((new, known[differs]))
+            often = np.concatenate((np.zeros(len(new), np.int64), np.where(n < 0, -n - 1, n)[differs]))
+            away.append(9 * len(part) - len(own))
+            parts.append(part[np.lexsort((part, often))[:len(own) // 4 + 1]].view(np.int64))
+        yield pa.record_batch([b.column(0), b.column(1), pa.array(away, pa.int64()), pa.array(parts, pa.list_(pa.int64()))],
+                              names=["group", "key", "away", "parts"])
+
+
+def _open_groups(groups: DataFrame, roots: DataFrame) -> DataFrame:
+    """``groups`` (group, key) whose lines are not all linked yet, equal groups once, with ``root`` and size ``n``."""
+    rows = groups.join(roots.toDF("key", "root"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    still = (rows.groupBy("group").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("members"),
+                                       F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("low <> high").groupBy("n", "members").agg(F.min("group").alias("group")))
+    return rows.join(still.select("group", "n"), "group")
+
+
+def _split(groups: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs to compare, and smaller groups that hold all other similar pairs of ``groups``.
+
+    A line's differences are taken from the shingles that most of its group have.
+    Two similar lines without a common difference are both similar to the line
+    that differs least for its length, so all lines are compared with that one.
+    Lines with a common difference form a new group, at most about half as large.
+    """
+    small = groups.where(F.col("n") <= SMALL)
+    pairs = (small.select("group", F.col("key").alias("a"), F.col("root").alias("ra"))
+             .join(small.select("group", F.col("key").alias("b"), F.col("root").alias("rb")), "group")
+             .where("a < b and ra <> rb").select("a", "b"))
+    large = groups.where(F.col("n") > SMALL).join(texts, "key")
+    common = (large.where(F.pmod(F.xxhash64("key", "group"), "n") < SAMPLE).groupBy("group")
+              .agg(F.slice(F.collect_list("line"), 1, 2 * SAMPLE - 4).alias("lines"))
+              .mapInArrow(_common, "group long, shingles binary, counts binary"))
+    apart = stored(large.join(common, "group", "left").select("group", "key", "line", "shingles", "counts")
+                 .mapInArrow(_differences, "group long, key long, away long, parts array<long>"))
+    nearest = apart.groupBy("group").agg(F.min_by("key", F.struct("away", "key")).alias("near"))
+    hubs = (apart.select("group", "key").join(nearest, "group").where("key <> near")
+            .select(F.least("key", "near").alias("a"), F.greatest("key", "near").alias("b")))
+    parts = apart.select("group", "key", F.explode("parts").alias("part"))
+    return pairs.union(hubs).distinct(), parts.select(F.xxhash64("group", "part").alias("group"), "key")
+
+
+def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    return (pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+            .select("a", "b", "line_a", "line_b").mapInArrow(_similar, "a long, b long"))
+
+
 def similar_lines(sketches: DataFrame, docs: DataFrame, keep: Callable[[DataFrame], DataFrame] = cut) -> DataFrame:
     """(node, root): lines linked, directly or through others, at a Jaccard similarity of 0.8 or more.
 
     ``sketches`` has ``key`` and ``bands`` of distinct lines, ``docs``
     the ``text`` they come from. Up to eight different lines that share a band
     value are all compared. In larger groups, where that would grow with the
-    square of their number, each line meets the first one, the first that shares
-    the next band too, and its neighbours in the order of that band. Similar
-    lines meet in many bands, each with an order of its own, so this connects
-    what comparing all pairs would.
+    square of their number, each line first meets the group's first one and its
+    neighbours. Groups that this does not link as a whole are split by what
+    their lines do not have in common, until every similar pair of them is
+    linked.
     """
     pairs = keep(sketches.select("key", "bands").mapInArrow(_banded, "band long, key long")
                 .repartition(F.shiftright("band", 20)).sortWithinPartitions("band", "key")
-                .mapInArrow(_candidates, "a long, b long").distinct())
+                .mapInArrow(_candidates, "a long, b long, head byte").groupBy("a", "b").agg(F.bit_or("head").alias("head")))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = docs.select("text").mapInArrow(_texts(key_filter(wanted)), "key long, line binary")
     found = keep(texts.join(wanted.hint("merge"), "key", "left_semi").groupBy("key").agg(F.first("line").alias("line")))
-    links = (pairs.join(found.toDF("a", "line_a"), "a").join(found.toDF("b", "line_b"), "b")
-             .select("a", "b", "line_a", "line_b").mapInArrow(_similar, "a long, b long"))
-    return connected_components(links)
+    # Stored tables, as the constraints that a checkpoint keeps for the planner multiply from round to round.
+    roots = stored(connected_components(_links(pairs.select("a", "b"), found)))
+    # All lines of a band's group were paired with its first one.
+    members = (pairs.where("head & 1 = 1").select(F.col("a").alias("group"), F.col("b").alias("key"))
+               .union(pairs.where("head & 2 = 2").select("b", "a")))
+    large = members.groupBy("group").count().where(F.col("count") > WINDOW).select("group")
+    groups = stored(_open_groups(members.join(large, "group", "left_semi").union(large.select("group", "group")), roots))
+    while not groups.isEmpty():
+        more, parts = _split(groups, found)
+        roots = stored(connected_components(roots.toDF("a", "b").union(_links(more, found))))
+        groups = stored(_open_groups(parts, roots))
+    return roots
 
 
 def duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", row: str | None = None,
@@ -247,4 +335,4 @@ def drop_duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 
 def duplicate_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Similar lines among all documents."""
-    return duplicate_lines(read_table(spark, tables_dir, "documents"))
+    return duplicate_lines(read_table(spark, tables_dir, "documents"), keep=stored)

@@ -126,6 +126,38 @@ def test_similar_lines_match_brute_force(spark):
     assert keep == {root: {place} for root, place in first.items()}
 
 
+def test_lines_of_one_template_match_brute_force(spark):
+    rng = np.random.default_rng(4)
+    start, end = ("the harbour office of the northern islands reports for berth ",
+                  " that the evening ferry left on time and all of its cargo was landed safely before the night")
+
+    def code(n):
+        return "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz0123456789"), n))
+    lines = []
+    for _ in range(1_000):  # two lines with the same code are similar, others of the template are not quite
+        own = code(10)
+        lines += [start + own + code(3) + end, start + own + code(3) + end]
+    lines = [lines[i] for i in rng.permutation(len(lines))]
+    known, sets = {}, []
+    for x in lines:
+        sets.append(np.array([known.setdefault(s, len(known)) for s in line_shingles(x)]))
+    holders = [[] for _ in known]
+    for i, own in enumerate(sets):
+        for s in own:
+            holders[s].append(i)
+    everywhere = {s for s, x in enumerate(holders) if len(x) == len(lines)}
+    sizes, edges = np.array([len(x) for x in sets]), set()
+    for i, own in enumerate(sets):
+        both = len(everywhere) + np.bincount(np.concatenate([holders[s] for s in own if s not in everywhere]).astype(int),
+                                             minlength=len(lines))
+        edges |= {(i, int(j)) for j in np.flatnonzero(both >= 0.8 * (sizes[i] + sizes - both)) if i < j}
+    assert 1_000 <= len(edges) < 2_000
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    keep = {r["doc_id"]: r["keep_doc_id"] for r in line_dedup.duplicate_lines(docs).collect()}
+    assert [e for e in edges if keep[e[0]] != keep[e[1]]] == []
+    assert len(set(keep.values())) >= len(lines) - len(edges)
+
+
 def test_duplicate_lines_leave_the_text(spark):
     docs = spark.createDataFrame([
         (2, "The ferry leaves for the islands at nine.\nOnly here, a line of its own.", 1, "x"),
