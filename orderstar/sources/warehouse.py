@@ -36,6 +36,38 @@ def version_path(root: str, version: str) -> str:
     return f"{root.rstrip('/')}/{VERSIONS}/{version}"
 
 
+# Version folders that this process began; it removes no others.
+_begun: set[str] = set()
+
+
+def begin_version(root: str) -> str:
+    """Folder for a new version under ``root``, which readers do not see before :func:`commit`."""
+    version = version_path(root, new_version_name())
+    _begun.add(version)
+    return version
+
+
+def remove_replaced(spark: SparkSession, root: str) -> list[str]:
+    """Remove the versions under ``root`` that are not current, if this process wrote them.
+
+    Call it when no reader uses them any more. Returns the names of replaced or
+    stopped versions of other processes, which stay: only their owner can tell
+    whether they are still being written or read.
+    """
+    fs, base = _fs(spark, f"{root.rstrip('/')}/{VERSIONS}")
+    current, left = current_version(spark, root), []
+    for status in fs.listStatus(base) if fs.exists(base) else []:
+        name = status.getPath().getName()
+        if name == current:
+            continue
+        if version_path(root, name) in _begun:
+            fs.delete(status.getPath(), True)
+            _begun.discard(version_path(root, name))
+        else:
+            left.append(name)
+    return sorted(left)
+
+
 def quarantine_path(root: str, run: str) -> str:
     """Folder of the rows and files that a run set apart, kept even if the run publishes nothing."""
     return f"{root.rstrip('/')}/quarantine/{run}"
@@ -88,7 +120,7 @@ def publish(spark: SparkSession, tables: Mapping[str, DataFrame], root: str,
     the tables are written and before the commit, such as reports computed from
     the freshly written tables. Nothing becomes visible unless all steps finish.
     """
-    version = version_path(root, new_version_name())
+    version = begin_version(root)
     for name, df in tables.items():
         write_table(df, f"{version}/{name}")
     for step in (extra or {}).values():
