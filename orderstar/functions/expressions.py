@@ -84,14 +84,21 @@ def whole_number(c: Column | str) -> Column:
                       F.when(value == F.floor(value), value.try_cast("bigint")))
 
 
-def coerce_timestamp(c: Column | str) -> Column:
+def coerce_timestamp(c: Column | str, date_format: str | None = None) -> Column:
     """Parse ISO date or date-time text into a naive timestamp; bad text is null.
 
+    With ``date_format``, such as ``dd/MM/yyyy``, only text wholly in that format
+    is a date: it must come out the same when written again. The session's time
+    zone must be UTC, as the job settings have it.
+
     The layout is checked first, then the calendar: an impossible date such as
     30 February or month 13 fails the cast and becomes null, and year 0000 does
     not exist in the proleptic Gregorian calendar used by the source system.
     """
     text = null_if_token(c)
+    if date_format:
+        value = F.try_to_timestamp(text, F.lit(date_format))
+        return F.when(F.date_format(value, date_format) == text, value.cast("timestamp_ntz"))
     ok = text.rlike(_ISO_DATE_TIME) & (F.substring(text, 1, 4) != "0000")
     return F.when(ok, text.try_cast("timestamp_ntz"))
 

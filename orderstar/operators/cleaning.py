@@ -66,16 +66,17 @@ def apply_null_tokens(df: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> D
     return df.withColumns({c: X.null_if_token(c) for c in text})
 
 
-def type_lines(df: DataFrame) -> DataFrame:
+def type_lines(df: DataFrame, date_format: str | None = None) -> DataFrame:
     """Apply null tokens and give OrderDate, Quantity, UnitPrice and TaxAmount their types.
 
     Strings are neither trimmed nor case-folded. Other columns are unchanged.
+    Dates are ISO text unless ``date_format`` states another format.
     """
     df = apply_null_tokens(df)
     # Parse first, check finiteness in a second projection: the optimizer keeps
     # the steps apart instead of inlining the parse into every reference.
     df = df.withColumns({c: X.parse_decimal(c) for c in NUMBER_COLUMNS})
-    casts: dict[str, Column] = {"OrderDate": X.coerce_timestamp("OrderDate")}
+    casts: dict[str, Column] = {"OrderDate": X.coerce_timestamp("OrderDate", date_format)}
     casts.update({c: X.finite_or_null(c) for c in NUMBER_COLUMNS})
     if dict(df.dtypes).get("SalesOrderLineNumber") == "string":
         casts["SalesOrderLineNumber"] = F.when(
@@ -119,12 +120,13 @@ def add_line_total(df: DataFrame) -> DataFrame:
     return df.withColumn("LineTotal", X.line_total("Quantity", "UnitPrice", "TaxAmount"))
 
 
-def clean_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def clean_lines(raw: DataFrame, keep: Sequence[str] = (), date_format: str | None = None) -> DataFrame:
     """Validate, type, deduplicate, filter and derive LineTotal from raw order lines.
 
     ``raw`` must carry the nine business columns and a unique ``_seq`` that gives
     input order. The result has the columns of :data:`CLEAN_COLUMNS`, plus any
-    source columns named in ``keep`` (such as the delivering run).
+    source columns named in ``keep`` (such as the delivering run). Dates are ISO
+    text unless ``date_format`` states another format, such as ``dd/MM/yyyy``.
     """
     require_columns(raw, (SEQ,) + BUSINESS_COLUMNS)
     # Deduplication only needs the key with null tokens applied, so it runs
@@ -133,7 +135,7 @@ def clean_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return (project_columns(raw, (SEQ,) + BUSINESS_COLUMNS + tuple(keep))
             .transform(apply_null_tokens)
             .transform(dedup_first)
-            .transform(type_lines)
+            .transform(type_lines, date_format)
             .transform(drop_incomplete)
             .transform(add_line_total))
 

@@ -18,6 +18,7 @@ from orderstar.operators import changes as CH
 from orderstar.operators import cleaning as C
 from orderstar.operators import dimensions as D
 from orderstar.operators import history as H
+from orderstar.operators import matching as M
 from orderstar.operators import quality as Q
 from orderstar.operators import reports as R
 from orderstar.operators.keys import assign_keys
@@ -310,6 +311,16 @@ def customer_cohorts(spark, tables_dir):
     return R.customer_cohorts(fact, dates)
 
 
+def customer_match_groups(spark, tables_dir):
+    """Customer rows that may be one and the same customer."""
+    return M.customer_match_groups(dim_customer(spark, tables_dir))
+
+
+def products_bought_together(spark, tables_dir):
+    """Pairs of products in one order, for cross-selling."""
+    return M.products_bought_together(*_facts(spark, tables_dir, "product_key"))
+
+
 def customer_email_conflicts(spark, tables_dir):
     return R.customer_email_conflicts(_clean(spark, tables_dir))
 

@@ -512,3 +512,23 @@ SELECT year(cohort)::INT AS cohort_year, month(cohort)::INT AS cohort_month,
        date_diff('month', cohort, m)::INT AS months_later, count(*) AS customers, count(*) / any_value(size)::DOUBLE AS share
 FROM active JOIN firsts USING (customer_key) JOIN sizes USING (cohort) GROUP BY cohort, m
 """
+
+# Each round hands the lowest key on to all customers with the same name or email, until nothing changes.
+CUSTOMER_MATCH_GROUPS_SQL = _STAR_CTES.replace("WITH ", "WITH RECURSIVE ", 1) + f"""
+, folded AS (SELECT customer_key, nullif(lower({_strip('CustomerName')}), '') AS name,
+                    nullif(lower({_strip('EmailAddress')}), '') AS email FROM dim_customer),
+links AS (SELECT a.customer_key AS a, b.customer_key AS b FROM folded a JOIN folded b ON a.name = b.name
+          UNION SELECT a.customer_key, b.customer_key FROM folded a JOIN folded b ON a.email = b.email),
+reach AS (SELECT customer_key AS node, customer_key AS member FROM dim_customer
+          UNION SELECT r.node, l.b FROM reach r JOIN links l ON r.member = l.a)
+SELECT node AS customer_key, min(member) AS group_key, count(*) AS members FROM reach GROUP BY node
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _STAR_CTES + """
+, baskets AS (SELECT DISTINCT SalesOrderNumber AS o, product_name AS p FROM fact_sales JOIN dim_product USING (product_key)
+              WHERE Quantity > 0 AND SalesOrderNumber IS NOT NULL),
+sold AS (SELECT p, count(*) AS n FROM baskets GROUP BY p)
+SELECT a.p AS product_a, b.p AS product_b, count(*) AS orders,
+       count(*)::DOUBLE * (SELECT count(DISTINCT o) FROM baskets) / (any_value(sa.n)::DOUBLE * any_value(sb.n)) AS lift
+FROM baskets a JOIN baskets b ON a.o = b.o AND a.p < b.p JOIN sold sa ON sa.p = a.p JOIN sold sb ON sb.p = b.p GROUP BY a.p, b.p
+"""
