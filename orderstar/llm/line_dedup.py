@@ -11,9 +11,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.llm.frames import connected_components, cut, read_table
+from orderstar.llm.frames import read_table
 from orderstar.llm.textbytes import chunks, eight_bytes, mixed
-from orderstar.session import stored
+from orderstar.operators.components import connected_components
+from orderstar.session import cut, stored
 
 SIMILARITY = 0.8
 # Lines this similar share one of 14 bands of 4 minima with probability 0.9994.

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderstar.llm.frames import cut, read_table
-from orderstar.session import stored
+from orderstar.llm.frames import read_table
+from orderstar.session import cut, stored
 
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5

@@ -11,8 +11,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.llm.frames import connected_components, cut, read_table
-from orderstar.session import stored
+from orderstar.llm.frames import read_table
+from orderstar.operators.components import connected_components
+from orderstar.session import cut, stored
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
