@@ -26,6 +26,8 @@ TEXT_COLUMNS = ("SalesOrderNumber", "OrderDate", "CustomerName", "EmailAddress",
                 "Quantity", "UnitPrice", "TaxAmount")
 NUMBER_COLUMNS = ("Quantity", "UnitPrice", "TaxAmount")
 REQUIRED_NOT_NULL = ("OrderDate", "Quantity", "UnitPrice", "CustomerName", "Item")
+# Columns that cleaning lets be null but a published fact row should have.
+PUBLISHED_NOT_NULL = ("SalesOrderNumber", "SalesOrderLineNumber", "TaxAmount")
 CLEAN_COLUMNS = (SEQ,) + BUSINESS_COLUMNS + ("LineTotal",)
 
 
@@ -115,6 +117,11 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str] = REQUIRED_NOT_NULL) -
     return df.dropna(how="any", subset=list(columns))
 
 
+def null_columns(columns: Sequence[str]) -> Column:
+    """Names of those ``columns`` that are null in a row, in the given order."""
+    return F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]))
+
+
 def add_line_total(df: DataFrame) -> DataFrame:
     """Append LineTotal = quantity * price + tax in cents, null when tax is null."""
     return df.withColumn("LineTotal", X.line_total("Quantity", "UnitPrice", "TaxAmount"))
@@ -167,11 +174,9 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     typing, in check order, and is empty for duplicates.
     """
     fate = classify_lines(raw)
-    missing = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_NOT_NULL]),
-                       lambda x: x.isNotNull())
     return (fate.filter(F.col("fate") != "kept")
                 .select(SEQ, F.col("fate").alias("reason"),
-                        F.when(F.col("fate") == "incomplete", missing)
+                        F.when(F.col("fate") == "incomplete", null_columns(REQUIRED_NOT_NULL))
                          .otherwise(F.array().cast("array<string>")).alias("missing")))
 
 

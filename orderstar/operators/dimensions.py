@@ -55,22 +55,6 @@ def lookup(df: DataFrame, dim: DataFrame, on: Sequence[str], key: str) -> DataFr
     return df.join(right, cond, "left").drop(*["_d_" + c for c in on])
 
 
-def build_dim_customer(clean: DataFrame) -> DataFrame:
-    """One row per distinct (CustomerName, EmailAddress), keyed in first-seen order."""
-    keyed = keys_first_seen(clean, CUSTOMER_COLUMNS, "customer_key")
-    return keyed.select("customer_key", *CUSTOMER_COLUMNS)
-
-
-def build_dim_product(clean: DataFrame) -> DataFrame:
-    """One row per distinct raw Item, keyed in first-seen order, with name and size."""
-    keyed = keys_first_seen(clean, ["Item"], "product_key")
-    return keyed.select(
-        "product_key", "Item",
-        X.strip_whitespace(X.split_last_head("Item")).alias("product_name"),
-        X.strip_whitespace(X.split_last_tail("Item")).alias("size"),
-    )
-
-
 def calendar_columns(ts: str = "OrderDate") -> list:
     """Year, quarter, month and weekday name of a naive timestamp, with no zone shift."""
     return [
@@ -81,10 +65,44 @@ def calendar_columns(ts: str = "OrderDate") -> list:
     ]
 
 
+def describe_members(keyed: DataFrame, key: str) -> DataFrame:
+    """Dimension rows of numbered members: the surrogate ``key``, the natural key and what follows from it."""
+    more = []
+    if key == "product_key":
+        more = [X.strip_whitespace(X.split_last_head("Item")).alias("product_name"),
+                X.strip_whitespace(X.split_last_tail("Item")).alias("size")]
+    elif key == "date_key":
+        more = calendar_columns("OrderDate")
+    return keyed.select(key, *NATURAL_KEYS[key], *more)
+
+
+def build_dim_customer(clean: DataFrame) -> DataFrame:
+    """One row per distinct (CustomerName, EmailAddress), keyed in first-seen order."""
+    return describe_members(keys_first_seen(clean, CUSTOMER_COLUMNS, "customer_key"), "customer_key")
+
+
+def build_dim_product(clean: DataFrame) -> DataFrame:
+    """One row per distinct raw Item, keyed in first-seen order, with name and size."""
+    return describe_members(keys_first_seen(clean, ["Item"], "product_key"), "product_key")
+
+
 def build_dim_date(clean: DataFrame) -> DataFrame:
     """One row per distinct OrderDate, keyed in ascending order, with calendar parts."""
-    keyed = keys_sorted(clean, "OrderDate", "date_key")
-    return keyed.select("date_key", "OrderDate", *calendar_columns("OrderDate"))
+    return describe_members(keys_sorted(clean, "OrderDate", "date_key"), "date_key")
+
+
+def extend_dimension(dim: DataFrame, members: DataFrame, key: str, order: str) -> DataFrame:
+    """``dim`` with the ``members`` it lacks, numbered on from its highest key by ascending ``order``.
+
+    ``members`` has distinct natural keys, nulls equal. Rows of ``dim`` never
+    change, so their keys last from load to load.
+    """
+    on = NATURAL_KEYS[key]
+    known = dim.select(*[F.col(c).alias("_d_" + c) for c in on])
+    new = members.join(known, [members[c].eqNullSafe(known["_d_" + c]) for c in on], "left_anti")
+    highest = dim.agg(F.max(key)).first()[0] or 0
+    numbered = assign_keys(new, order, key).withColumn(key, F.col(key) + F.lit(highest).cast("bigint"))
+    return dim.unionByName(describe_members(numbered, key))
 
 
 DIMENSION_BUILDERS = {"customer_key": build_dim_customer, "product_key": build_dim_product, "date_key": build_dim_date}

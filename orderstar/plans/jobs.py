@@ -22,6 +22,7 @@ from orderstar.operators import matching as M
 from orderstar.operators import quality as Q
 from orderstar.operators import reports as R
 from orderstar.operators.keys import assign_keys
+from orderstar.plans import merge_load as ML
 from orderstar.plans import sales as S
 from orderstar.session import ensure_checkpoint_dir, stored
 from orderstar.sources import csv_text as T
@@ -380,6 +381,23 @@ def full_run(spark, tables_dir, out_dir: str | None = None, min_row_count: int =
     return result.gate_frame(spark)
 
 
+def publish_complete_lines(spark, tables_dir, out_dir: str | None = None, min_row_count: int = 1000,
+                           max_null_fraction: float = 0.0):
+    """The whole batch job over the lines that have all a published fact needs; returns the published fact.
+
+    Lines without order number, line number or tax are set aside. Replaced and
+    stopped versions of this process are removed afterwards. If a check fails,
+    nothing is published, the error is logged and there are no rows.
+    """
+    root = out_dir or scratch_dir(spark, "warehouse")
+    result = S.run_job(spark, order_lines(spark, tables_dir), root, min_row_count, max_null_fraction,
+                       raise_on_failure=False, set_incomplete_aside=True)
+    W.remove_replaced(spark, root)
+    if result.error:
+        return spark.createDataFrame([], S.FACT_SCHEMA)
+    return spark.read.parquet(f"{result.version}/fact_sales")
+
+
 def restart_after_stop(spark, tables_dir, out_dir: str | None = None, min_row_count: int = 1000,
                        max_null_fraction: float = 0.0):
     """A job stopped after writing part of a version, then run again to completion.
@@ -389,7 +407,7 @@ def restart_after_stop(spark, tables_dir, out_dir: str | None = None, min_row_co
     """
     root = out_dir or scratch_dir(spark, "warehouse")
     star = _star(spark, tables_dir)
-    partial = W.version_path(root, W.new_version_name())
+    partial = W.begin_version(root)
     W.write_table(star.dim_customer, f"{partial}/dim_customer")  # stopped here: no commit
     return full_run(spark, tables_dir, root, min_row_count, max_null_fraction)
 
@@ -469,6 +487,17 @@ def merge_line_changes(spark, tables_dir):
     return CH.merge_changes(_clean(spark, tables_dir), latest)
 
 
+def incremental_star_load(spark, tables_dir, out_dir: str | None = None, min_row_count: int = 1000,
+                          max_null_fraction: float = 0.0):
+    """The star published from the order lines, then the change feed merged into it; returns the merged fact.
+
+    If the merged star fails a check, the first one stays published and the error is logged.
+    """
+    root = out_dir or scratch_dir(spark, "warehouse")
+    S.publish_star(spark, _star(spark, tables_dir), root)
+    return ML.merge_feed(spark, read_table(spark, tables_dir, "line_changes"), root, min_row_count, max_null_fraction).fact
+
+
 def monthly_revenue_after_merge(spark, tables_dir):
     """Monthly revenue of the merged order lines."""
     return CH.monthly_revenue_of(merge_line_changes(spark, tables_dir))

@@ -11,20 +11,22 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderstar.operators import dimensions as D
 from orderstar.operators import quality as Q
 from orderstar.operators import reports as R
-from orderstar.operators.cleaning import clean_lines
-from orderstar.session import stored
+from orderstar.operators.cleaning import PUBLISHED_NOT_NULL, clean_lines, incomplete, null_columns
+from orderstar.session import stored, temporary_tables
 from orderstar.sources import warehouse as W
 
 STAR_TABLES = ("dim_customer", "dim_product", "dim_date", "fact_sales")
 _log = logging.getLogger(__name__)
 
+FACT_SCHEMA = ("SalesOrderNumber string, SalesOrderLineNumber bigint, date_key bigint, customer_key bigint, product_key bigint, "
+               "Quantity double, UnitPrice double, TaxAmount double, LineTotal double")
 GATE_SCHEMA = T.StructType([
     T.StructField("check_name", T.StringType()),
     T.StructField("subject", T.StringType()),
@@ -57,7 +59,11 @@ def build_star(raw: DataFrame) -> Star:
     The clean lines feed every dimension and the fact, so they are written once
     to shared storage and each of those reads only its own columns.
     """
-    clean = stored(clean_lines(raw))
+    return star_of(stored(clean_lines(raw)))
+
+
+def star_of(clean: DataFrame) -> Star:
+    """The star tables of stored clean lines."""
     dims = {k: build(clean) for k, build in D.DIMENSION_BUILDERS.items()}
     fact = D.resolve_fact_keys(clean, dims).select(*D.FACT_COLUMNS)
     return Star(clean, dims["customer_key"], dims["product_key"], dims["date_key"], fact)
@@ -73,16 +79,19 @@ def build_facts(raw: DataFrame, *keys: str) -> tuple[DataFrame, ...]:
     return D.resolve_fact_keys(clean, dims).select(*columns), *dims.values()
 
 
-def write_star(star: Star, folder: str) -> None:
-    """Write the four star tables under ``folder``, the fact laid out for access by each of its keys."""
-    for name, df in star.dims().items():
-        W.write_table(df, f"{folder}/{name}")
-    W.write_clustered(stored(star.fact_sales), f"{folder}/fact_sales")
+def write_star(tables: dict[str, DataFrame], folder: str) -> None:
+    """Write the four star tables under ``folder``, the fact laid out for access by each of its keys.
+
+    The fact is read several times, so it should be stored.
+    """
+    for name in STAR_TABLES[:3]:
+        W.write_table(tables[name], f"{folder}/{name}")
+    W.write_clustered(tables["fact_sales"], f"{folder}/fact_sales")
 
 
 def publish_star(spark: SparkSession, star: Star, root: str) -> str:
     """Publish the four star tables together, without checks; returns the version's folder."""
-    return W.publish(spark, {}, root, {"star": lambda folder: write_star(star, folder)})
+    return W.publish(spark, {}, root, {"star": lambda folder: write_star(star.tables() | {"fact_sales": stored(star.fact_sales)}, folder)})
 
 
 def star_counts(star: Star) -> DataFrame:
@@ -116,9 +125,25 @@ class JobResult:
         return spark.createDataFrame([tuple(r) for r in self.gate], GATE_SCHEMA)
 
 
+def check_written(spark: SparkSession, version: str, min_row_count: int, max_null_fraction: float) -> tuple[list, Exception | None]:
+    """Gate rows of the star tables written in ``version``, and the error of the first failed check.
+
+    A version that fails is removed: no reader has seen it.
+    """
+    written = {n: spark.read.parquet(f"{version}/{n}") for n in STAR_TABLES}
+    gate = Q.quality_gate(written.pop("fact_sales"), written, min_row_count, max_null_fraction).collect()
+    try:
+        Q.enforce(gate)
+    except (Q.DataQualityError, Q.UnresolvedKeysError) as error:
+        W.discard(spark, version)
+        return gate, error
+    return gate, None
+
+
 def run_job(spark: SparkSession, raw: DataFrame, warehouse_root: str, min_row_count: int = 1000,
             max_null_fraction: float = 0.0, raise_on_failure: bool = True,
-            quarantine: dict[str, DataFrame] | None = None) -> JobResult:
+            quarantine: dict[str, DataFrame] | None = None, set_incomplete_aside: bool = False,
+            date_format: str | None = None) -> JobResult:
     """Build, check, publish and report.
 
     The star tables are written once, into a new warehouse version that no
@@ -130,28 +155,36 @@ def run_job(spark: SparkSession, raw: DataFrame, warehouse_root: str, min_row_co
     uncommitted version this run wrote and leaves earlier versions untouched.
     With ``raise_on_failure`` the first failed check in gate order is raised,
     otherwise it is logged and returned in :attr:`JobResult.error`.
+
+    With ``set_incomplete_aside``, clean lines without order number, line number
+    or tax don't enter the star but the quarantine table ``incomplete_lines``,
+    with the names of their null columns in ``missing``. ``date_format`` is that
+    of the order dates, ISO by default.
+
+    Intermediate tables are removed at the end. Clean lines are counted while
+    they are written, and the extract's rows from its files' metadata.
     """
-    star = build_star(raw)
-    run = W.new_version_name()
-    version = W.version_path(warehouse_root, run)
-    for name, df in (quarantine or {}).items():
-        W.write_table(df, f"{W.quarantine_path(warehouse_root, run)}/{name}")
-    write_star(star, version)
-    written = {n: spark.read.parquet(f"{version}/{n}") for n in STAR_TABLES}
-    dims = {n: written[n] for n in STAR_TABLES[:3]}
-    gate = Q.quality_gate(written["fact_sales"], dims, min_row_count, max_null_fraction).collect()
-    try:
-        Q.enforce(gate)
-    except (Q.DataQualityError, Q.UnresolvedKeysError) as err:
-        W.discard(spark, version)
+    version = W.begin_version(warehouse_root)
+    seen = Observation()
+    quarantine = dict(quarantine or {})
+    with temporary_tables(spark):
+        clean = stored(clean_lines(raw, date_format=date_format).observe(seen, F.count(F.lit(1)).alias("rows")))
+        if set_incomplete_aside:
+            lacking = incomplete(PUBLISHED_NOT_NULL)
+            quarantine["incomplete_lines"] = clean.where(lacking).withColumn("missing", null_columns(PUBLISHED_NOT_NULL))
+            clean = clean.where(~lacking)
+        for name, df in quarantine.items():
+            W.write_table(df, f"{W.quarantine_path(warehouse_root, version.rsplit('/', 1)[-1])}/{name}")
+        star = star_of(clean)
+        write_star(star.dims() | {"fact_sales": stored(star.fact_sales)}, version)
+    gate, error = check_written(spark, version, min_row_count, max_null_fraction)
+    if error:
         if raise_on_failure:
-            raise
-        _log.error("nothing published: %s", err)
-        return JobResult(gate, None, err)
-    counts = {r["table_name"]: r["row_count"] for r in star_counts_of(written).collect()}
-    counts.update(write_reports(spark, version))
-    counts["extract"] = raw.count()
-    counts["clean_lines"] = star.clean.count()
+            raise error
+        _log.error("nothing published: %s", error)
+        return JobResult(gate, None, error)
+    counts = {r["table_name"]: r["row_count"] for r in star_counts_of({n: spark.read.parquet(f"{version}/{n}") for n in STAR_TABLES}).collect()}
+    counts |= {**write_reports(spark, version), "extract": raw.count(), "clean_lines": seen.get["rows"]}
     metrics = spark.createDataFrame(sorted(counts.items()), "table_name string, row_count bigint")
     W.write_table(metrics.coalesce(1), f"{version}/run_metrics")
     W.commit(spark, version)

@@ -532,3 +532,30 @@ SELECT a.p AS product_a, b.p AS product_b, count(*) AS orders,
        count(*)::DOUBLE * (SELECT count(DISTINCT o) FROM baskets) / (any_value(sa.n)::DOUBLE * any_value(sb.n)) AS lift
 FROM baskets a JOIN baskets b ON a.o = b.o AND a.p < b.p JOIN sold sa ON sa.p = a.p JOIN sold sb ON sb.p = b.p GROUP BY a.p, b.p
 """
+
+PUBLISH_COMPLETE_LINES_SQL = _STAR_CTES.replace(CLEAN_LINES_SQL, CLEAN_LINES_SQL + """
+  AND SalesOrderNumber IS NOT NULL AND SalesOrderLineNumber IS NOT NULL AND TaxAmount IS NOT NULL
+""") + "SELECT * FROM fact_sales WHERE (SELECT count(*) FROM fact_sales) >= 1000"
+
+_MERGED_LINES = MERGE_LINE_CHANGES_SQL.replace("c.LineTotal, 'base' AS origin", "c.LineTotal, NULL AS change_id").replace(
+    "/ 100, 'change'", "/ 100, change_id").replace("TaxAmount\n  FROM latest", "TaxAmount, change_id\n  FROM latest")
+
+
+def _extended(dim: str, key: str, columns: tuple[str, ...], order: str) -> str:
+    """A dimension's natural and surrogate keys, with new members of the merged lines numbered on."""
+    same = " AND ".join(f"d.{c} IS NOT DISTINCT FROM m.{c}" for c in columns)
+    names = ", ".join(columns)
+    return f"""SELECT {key}, {names} FROM {dim} UNION ALL
+  SELECT (SELECT max({key}) FROM {dim}) + row_number() OVER (ORDER BY {order}), {names}
+  FROM merged m WHERE NOT EXISTS (SELECT 1 FROM {dim} d WHERE {same}) GROUP BY {names}"""
+
+
+INCREMENTAL_STAR_LOAD_SQL = _STAR_CTES + f"""
+, merged AS ({_MERGED_LINES}),
+customers AS ({_extended('dim_customer', 'customer_key', ('CustomerName', 'EmailAddress'), 'min(change_id)')}),
+products AS ({_extended('dim_product', 'product_key', ('Item',), 'min(change_id)')}),
+dates AS ({_extended('dim_date', 'date_key', ('OrderDate',), 'OrderDate')})
+SELECT SalesOrderNumber, SalesOrderLineNumber, date_key, customer_key, product_key, Quantity, UnitPrice, TaxAmount, LineTotal
+FROM merged m JOIN customers c ON m.CustomerName = c.CustomerName AND m.EmailAddress IS NOT DISTINCT FROM c.EmailAddress
+JOIN products p ON m.Item = p.Item JOIN dates d ON m.OrderDate = d.OrderDate
+"""

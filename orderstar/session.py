@@ -6,6 +6,8 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,11 +76,33 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+# Tables written by stored() inside temporary_tables(), innermost block last.
+_temporary: list[list[str]] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the tables that :func:`stored` writes in it.
+
+    For jobs that write all their results: nothing that is used after the block
+    may still read those tables.
+    """
+    _temporary.append([])
+    try:
+        yield
+    finally:
+        for path in _temporary.pop():
+            hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once as Parquet under the shared checkpoint folder and read back.
 
     Later plans read only the columns they use, and survive the loss of executors.
     """
     path = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex}"
+    if _temporary:
+        _temporary[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

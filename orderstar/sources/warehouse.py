@@ -100,6 +100,12 @@ def commit(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether the folder ``path`` was written to its end."""
+    fs, p = _fs(spark, f"{path}/{COMMIT_MARKER}")
+    return fs.exists(p)
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Remove an uncommitted version folder that the current run created itself."""
     fs, p = _fs(spark, path)
@@ -107,6 +113,12 @@ def discard(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def has_table(spark: SparkSession, version: str, name: str) -> bool:
+    """Whether a version folder holds a table of this name."""
+    fs, p = _fs(spark, f"{version}/{name}")
+    return fs.exists(p)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write one table as Parquet into the new folder ``path``."""
     df.write.parquet(path)

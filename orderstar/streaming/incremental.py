@@ -8,13 +8,10 @@ overwrites its own output instead of adding it twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderstar.functions import expressions as X
 from orderstar.operators import changes as CH
@@ -42,12 +39,61 @@ def committed_batches(spark: SparkSession, root: str, before: int | None = None)
     return [path for _, path in sorted(found)]
 
 
+def last_batch(spark: SparkSession, root: str) -> int:
+    """Highest batch id with a folder under ``root``; -1 if there is none."""
+    fs, base = W._fs(spark, root)
+    names = [st.getPath().getName() for st in fs.listStatus(base)] if fs.exists(base) else []
+    return max((int(n.split("=", 1)[1]) for n in names if n.startswith("batch=")), default=-1)
+
+
 def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     path = _batch_dir(root, batch_id)
     df.write.mode("overwrite").parquet(path)
     W.commit(df.sparkSession, path)
 
 
+# Batches that are merged into one folder, and such folders into one of the next level.
+MERGED_AT_ONCE = 8
+
+
+def _landed_dir(root: str, level: int, first: int) -> str:
+    """Folder of the MERGED_AT_ONCE ** level batches from ``first`` on."""
+    return f"{root.rstrip('/')}/merged={level}-{first:012d}" if level else _batch_dir(root, first)
+
+
+def land_batch(df: DataFrame, root: str, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Write one micro-batch, and merge full runs of earlier ones, so that a reader never has many folders to read.
+
+    ``combine`` reduces rows of several batches to those that still count. A
+    row is rewritten once per level, so the work of a batch hardly grows with
+    their number. A replayed batch overwrites exactly what it wrote before.
+    """
+    spark = df.sparkSession
+    _write_batch(df, root, batch_id)
+    level = 1
+    while (batch_id + 1) % MERGED_AT_ONCE ** level == 0:
+        first, step = batch_id + 1 - MERGED_AT_ONCE ** level, MERGED_AT_ONCE ** (level - 1)
+        parts = [_landed_dir(root, level - 1, first + i * step) for i in range(MERGED_AT_ONCE)]
+        path = _landed_dir(root, level, first)
+        combine(spark.read.parquet(*[p for p in parts if W.is_committed(spark, p)])).write.mode("overwrite").parquet(path)
+        W.commit(spark, path)
+        level += 1
+
+
+def landed(spark: SparkSession, root: str, combine: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """All rows landed by :func:`land_batch` that still count; None if there are no batches."""
+    last, at, folders = last_batch(spark, root), 0, []
+    while at <= last:
+        level = 0
+        while at % MERGED_AT_ONCE ** (level + 1) == 0 and at + MERGED_AT_ONCE ** (level + 1) <= last + 1 \
+                and W.is_committed(spark, _landed_dir(root, level + 1, at)):
+            level += 1
+        if level or W.is_committed(spark, _batch_dir(root, at)):
+            folders.append(_landed_dir(root, level, at))
+        at += MERGED_AT_ONCE ** level
+    return combine(spark.read.parquet(*folders)) if folders else None
+
+
 # Change feed ---------------------------------------------------------------
 
 def _winner():
@@ -55,6 +101,10 @@ def _winner():
     return F.struct("changed_at", "change_id", "op", *CH.VALUE_COLUMNS)
 
 
+def _latest_winners(winners: DataFrame) -> DataFrame:
+    return winners.groupBy(*C.LINE_KEY).agg(F.max(_winner()).alias("w")).select(*C.LINE_KEY, "w.*")
+
+
 def start_change_merge(changes: DataFrame, out_dir: str, checkpoint: str, trigger_once: bool = True):
     """Start the stream that keeps the winning change per line key.
 
@@ -74,7 +124,7 @@ def start_change_merge(changes: DataFrame, out_dir: str, checkpoint: str, trigge
     q1 = (norm.writeStream.foreachBatch(land)
               .option("checkpointLocation", f"{checkpoint}/quarantine"))
     q2 = (winners.writeStream.outputMode("update")
-                 .foreachBatch(lambda b, i: _write_batch(b, f"{out_dir}/winners", i))
+                 .foreachBatch(lambda b, i: land_batch(b, f"{out_dir}/winners", i, _latest_winners))
                  .option("checkpointLocation", f"{checkpoint}/winners"))
     if trigger_once:
         q1, q2 = q1.trigger(availableNow=True), q2.trigger(availableNow=True)
@@ -83,50 +133,14 @@ def start_change_merge(changes: DataFrame, out_dir: str, checkpoint: str, trigge
 
 def merged_view(spark: SparkSession, clean: DataFrame, out_dir: str) -> DataFrame:
     """Clean lines merged with every winner landed so far (merge on read)."""
-    batches = committed_batches(spark, f"{out_dir}/winners")
-    if not batches:
+    latest = landed(spark, f"{out_dir}/winners", _latest_winners)
+    if latest is None:
         return clean.select(*C.BUSINESS_COLUMNS, "LineTotal", F.lit("base").alias("origin"))
-    landed = spark.read.parquet(*batches)
-    latest = (landed.groupBy(*C.LINE_KEY).agg(F.max(_winner()).alias("w"))
-                    .select(*C.LINE_KEY, "w.*"))
     return CH.merge_changes(clean, latest)
 
 
 # Monthly revenue -------------------------------------------------------------
 
-_KEPT_STATE = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("year", T.IntegerType()),
-    T.StructField("month", T.IntegerType()), T.StructField("counted", T.LongType()),
-    T.StructField("cents", T.LongType()), T.StructField("priced", T.LongType()),
-])
-_DELTA_SCHEMA = "year int, month int, lines long, cents long, priced long"
-
-
-def _first_copy_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per line key: when an earlier copy than the kept one arrives, retract the old and add the new."""
-    best = None
-    for pdf in batches:
-        row = pdf.loc[pdf["_seq"].idxmin()]
-        if best is None or row["_seq"] < best["_seq"]:
-            best = row
-    old = state.get if state.exists else None
-    if best is None or (old is not None and old[0] <= int(best["_seq"])):
-        return
-    out = []
-    if old is not None and old[3]:
-        out.append((old[1], old[2], -1, -old[4], -old[5]))
-    counted = int(bool(best["complete"]))
-    cents = int(best["cents"]) if counted and pd.notna(best["cents"]) else 0
-    priced = int(counted and pd.notna(best["cents"]))
-    year = int(best["year"]) if counted else None
-    month = int(best["month"]) if counted else None
-    state.update((int(best["_seq"]), year, month, counted, cents, priced))
-    if counted:
-        out.append((year, month, 1, cents, priced))
-    if out:
-        yield pd.DataFrame(out, columns=["year", "month", "lines", "cents", "priced"])
-
-
 def _revenue_rows(lines: DataFrame) -> DataFrame:
     """Typed lines reduced to what monthly revenue needs: key, order, month, completeness and cents."""
     typed = C.type_lines(C.project_columns(lines))
@@ -151,8 +165,7 @@ def start_monthly_revenue(lines: DataFrame, out_dir: str, checkpoint: str, trigg
     per line key the row with the lowest ``_seq`` (``min`` over a struct,
     partially aggregated before the shuffle), and each micro-batch adds the
     keys first seen in it to the previous per-month totals. Otherwise copies may
-    arrive in any order and :func:`start_monthly_revenue_any_order` retracts a
-    kept copy when an earlier one turns up.
+    arrive in any order, see :func:`start_monthly_revenue_any_order`.
     """
     if not in_seq_order:
         return start_monthly_revenue_any_order(lines, out_dir, checkpoint, trigger_once)
@@ -189,42 +202,40 @@ def start_monthly_revenue(lines: DataFrame, out_dir: str, checkpoint: str, trigg
     return q.start()
 
 
-def start_monthly_revenue_any_order(lines: DataFrame, out_dir: str, checkpoint: str, trigger_once: bool = True):
-    """Monthly revenue of first copies when copies of a line may arrive in any order.
-
-    Per line key the state store holds the kept copy (lowest ``_seq`` so far)
-    and its contribution; a copy arriving later never changes the result, an
-    earlier one replaces it. Each micro-batch adds its per-month deltas to the
-    previous totals and commits the new totals under ``out_dir/totals``. The
-    retraction needs the old kept copy, so this path runs a pandas function
-    per key touched; prefer the ordered path when the source keeps ``_seq`` order.
-    """
-    rows = _revenue_rows(lines)
-    deltas = rows.groupBy(*C.LINE_KEY).applyInPandasWithState(
-        _first_copy_deltas, _DELTA_SCHEMA, _KEPT_STATE.simpleString(), "append", GroupStateTimeout.NoTimeout)
+def _lowest_copies(rows: DataFrame) -> DataFrame:
+    """Per line key, the copy with the lowest ``_seq``."""
+    return rows.groupBy(*C.LINE_KEY).agg(F.min("copy").alias("copy"))
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        month_delta = batch.groupBy("year", "month").agg(*[F.sum(c).alias(c) for c in ("lines", "cents", "priced")])
-        prev = _previous_totals(batch.sparkSession, out_dir, batch_id)
-        if prev is not None:
-            month_delta = month_delta.unionByName(prev)
-        totals = (month_delta.groupBy("year", "month")
-                             .agg(*[F.sum(c).alias(c) for c in ("lines", "cents", "priced")])
-                             .filter(F.col("lines") > 0))
-        _write_batch(totals.coalesce(1), f"{out_dir}/totals", batch_id)
 
-    q = (deltas.writeStream.outputMode("append").foreachBatch(fold)
-               .option("checkpointLocation", f"{checkpoint}/revenue"))
+def start_monthly_revenue_any_order(lines: DataFrame, out_dir: str, checkpoint: str, trigger_once: bool = True):
+    """Start the stream that keeps the first copy of every line when copies may arrive in any order.
+
+    Each micro-batch lands its lowest copy per line key under
+    ``out_dir/copies``. :func:`current_monthly_revenue` counts the lowest copy
+    landed so far, so an amount is taken back as soon as a lower copy has
+    arrived, whether that one counts in another month or nowhere. Nothing is
+    held in memory between batches.
+    """
+    copy = F.struct(C.SEQ, "complete", "year", "month", "cents").alias("copy")
+    rows = _revenue_rows(lines).select(*C.LINE_KEY, copy)
+    q = (rows.writeStream.outputMode("append")
+             .foreachBatch(lambda b, i: land_batch(_lowest_copies(b), f"{out_dir}/copies", i, _lowest_copies))
+             .option("checkpointLocation", f"{checkpoint}/revenue"))
     if trigger_once:
         q = q.trigger(availableNow=True)
     return q.start()
 
 
 def current_monthly_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest committed monthly totals as (year, month, revenue), oldest first."""
+    """Monthly revenue of all batches landed so far as (year, month, revenue), oldest first."""
     batches = committed_batches(spark, f"{out_dir}/totals")
-    if not batches:
+    copies = landed(spark, f"{out_dir}/copies", _lowest_copies)
+    if batches:
+        t = spark.read.parquet(batches[-1])
+    elif copies is not None:
+        t = (copies.select("copy.*").where("complete").groupBy("year", "month")
+             .agg(F.sum(F.col("cents").cast("decimal(38,0)")).alias("cents"), F.count("cents").alias("priced")))
+    else:
         return spark.createDataFrame([], "year int, month int, revenue double")
-    t = spark.read.parquet(batches[-1])
     revenue = F.when(F.col("priced") > 0, (F.col("cents").cast("decimal(38,0)") / 100).cast("double"))
     return t.select("year", "month", revenue.alias("revenue")).orderBy("year", "month")

@@ -203,6 +203,20 @@ def test_stream_revenue_any_order_retracts_a_kept_copy(spark):
     assert got == expected
 
 
+@pytest.mark.parametrize("batches", [1, 7, 8, 9, 17])
+def test_landed_batches_are_merged_without_losing_rows(spark, batches):
+    root = fresh_dir()
+
+    def lowest(df):
+        return df.groupBy("k").agg(F.min("v").alias("v"))
+    for i in range(batches):
+        for _ in range(1 + (i == 7)):  # a batch that is written again after a stop
+            ST.land_batch(spark.createDataFrame([(0, 100 - i), (i, i)], "k int, v int").coalesce(1), root, i, lowest)
+    found = dict(map(tuple, ST.landed(spark, root, lowest).collect()))
+    assert found == {**{i: i for i in range(batches)}, 0: 0}
+    assert ST.landed(spark, root + "/none", lowest) is None
+
+
 def test_csv_fields_empty_first_long_and_missing_columns(spark):
     header = ("SalesOrderNumber,SalesOrderLineNumber,OrderDate,CustomerName,EmailAddress,Item,Quantity,UnitPrice,"
               "TaxAmount")
