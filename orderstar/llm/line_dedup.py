@@ -21,8 +21,9 @@ SIMILARITY = 0.8
 BANDS, ROWS = 14, 4
 # Lines before it that a line is compared with in every group that shares a band value.
 WINDOW = 7
-# Lines of a split group that are all compared, and lines that tell what a larger group has in common.
-SMALL, SAMPLE = 16, 64
+# A group of FEW lines, or of AT_ONCE bytes, is compared by one task. Larger groups are split by what their lines do
+# not have in common; SAMPLE lines tell what they have, and PART_LINES are looked at by one task.
+FEW, AT_ONCE, SAMPLE, PART_LINES = 16, 1 << 20, 64, 10_000
 # Size of the bitmap (8 MB) that spares most lines without a candidate the way to the exact check.
 FILTER_BITS = 1 << 26
 
@@ -183,6 +184,55 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([b.column(0), b.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _cross_links(key: np.ndarray, root: np.ndarray, lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Similar lines of one group that are not linked yet.
+
+    Lines outside the group's largest component are compared with all others,
+    all at once for each of them.
+    """
+    sets = [shingle_set(x) for x in lines]
+    size = np.array([len(x) for x in sets])
+    known, at = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.cumsum(size) - size
+    roots, of_root = np.unique(root, return_inverse=True)
+    marked, found = np.zeros(len(known), bool), []
+    for i in np.flatnonzero(of_root != np.bincount(of_root).argmax()):
+        own = at[starts[i]:starts[i] + size[i]]
+        marked[own] = True
+        common = np.add.reduceat(marked[at], starts, dtype=np.int64)
+        marked[own] = False
+        near = np.flatnonzero((common >= SIMILARITY * (size + size[i] - common)) & (root != root[i]))
+        found += [(i, near[j]) for j in np.unique(root[near], return_index=True)[1]]
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    return key[a], key[b]
+
+
+def _compared_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """New links in every group; rows come sorted by group."""
+    rest = None
+
+    def out(rows: pa.Table) -> pa.RecordBatch:
+        group, key, root = (rows.column(i).to_numpy() for i in range(3))
+        lines, found = rows.column(3).to_pylist(), [(key[:0], key[:0])]
+        edges = np.flatnonzero(np.diff(group, prepend=group[0] - 1, append=group[-1] + 1)) if len(group) else []
+        for s, e in zip(edges[:-1], edges[1:]):
+            found.append(_cross_links(key[s:e], root[s:e], lines[s:e]))
+        a, b = (np.concatenate(x) for x in zip(*found))
+        return pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    for b in batches:
+        if not b.num_rows:
+            continue
+        rows = pa.Table.from_batches([b]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([b])])
+        group = rows.column(0).to_numpy()
+        done = int(np.searchsorted(group, group[-1]))
+        if done:
+            yield out(rows.slice(0, done))
+        rest = rows.slice(done)
+    if rest is not None:
+        yield out(rest)
+
+
 def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles that several of a group's sampled lines have, and by how many lines; negative if by most."""
     for b in batches:
@@ -200,21 +250,27 @@ def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Similar lines x and y differ in at most (|x| + |y|) / 9 <= |x| / 4 shingles.
     So if they share any difference from the rest, the rarest one they share is
-    among the |x| / 4 + 1 rarest of each.
+    among the |x| / 4 + 1 rarest of each. A row without a line comes first in
+    every part of a group and tells what the group has in common.
     """
+    known, n = np.empty(0, np.uint64), np.empty(0, np.int64)
     for b in batches:
-        away, parts = [], []
-        for line, shingles, counts in zip(*(b.column(i).to_pylist() for i in (2, 3, 4))):
-            own, known = shingle_set(line), np.frombuffer(shingles or b"", np.uint64)
-            n = np.frombuffer(counts or b"", np.int8).astype(np.int64)
+        rows, away, parts = [], [], []
+        for i, (line, shingles, counts) in enumerate(zip(*(b.column(i).to_pylist() for i in (3, 4, 5)))):
+            if line is None:
+                known, n = np.frombuffer(shingles, np.uint64), np.frombuffer(counts, np.int8).astype(np.int64)
+                continue
+            own = shingle_set(line)
             has = np.isin(known, own, assume_unique=True)
             differs = has != (n < 0)
             new = own[np.isin(own, known, assume_unique=True, invert=True)]
             part = np.concatenate((new, known[differs]))
             often = np.concatenate((np.zeros(len(new), np.int64), np.where(n < 0, -n - 1, n)[differs]))
+            rows.append(i)
             away.append(9 * len(part) - len(own))
             parts.append(part[np.lexsort((part, often))[:len(own) // 4 + 1]].view(np.int64))
-        yield pa.record_batch([b.column(0), b.column(1), pa.array(away, pa.int64()), pa.array(parts, pa.list_(pa.int64()))],
+        at = pa.array(rows, pa.int64())
+        yield pa.record_batch([b.column(0).take(at), b.column(2).take(at), pa.array(away, pa.int64()), pa.array(parts, pa.list_(pa.int64()))],
                               names=["group", "key", "away", "parts"])
 
 
@@ -227,29 +283,31 @@ def _open_groups(groups: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(still.select("group", "n"), "group")
 
 
-def _split(groups: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs to compare, and smaller groups that hold all other similar pairs of ``groups``.
+def _split(large: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs to compare, and smaller groups that hold all other similar pairs of ``large`` ones.
 
     A line's differences are taken from the shingles that most of its group have.
     Two similar lines without a common difference are both similar to the line
     that differs least for its length, so all lines are compared with that one.
     Lines with a common difference form a new group, at most about half as large.
     """
-    small = groups.where(F.col("n") <= SMALL)
-    pairs = (small.select("group", F.col("key").alias("a"), F.col("root").alias("ra"))
-             .join(small.select("group", F.col("key").alias("b"), F.col("root").alias("rb")), "group")
-             .where("a < b and ra <> rb").select("a", "b"))
-    large = groups.where(F.col("n") > SMALL).join(texts, "key")
     common = (large.where(F.pmod(F.xxhash64("key", "group"), "n") < SAMPLE).groupBy("group")
               .agg(F.slice(F.collect_list("line"), 1, 2 * SAMPLE - 4).alias("lines"))
               .mapInArrow(_common, "group long, shingles binary, counts binary"))
-    apart = stored(large.join(common, "group", "left").select("group", "key", "line", "shingles", "counts")
-                 .mapInArrow(_differences, "group long, key long, away long, parts array<long>"))
+    # A group is dealt out to parts of some thousand lines, each with a row that tells what the group has in common.
+    parts = F.ceil(F.col("n") / PART_LINES).cast("int")
+    nothing = F.lit(b"")
+    heads = (large.select("group", parts.alias("parts")).distinct().join(common, "group", "left")
+             .select("group", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(None).cast("long").alias("key"),
+                     F.lit(None).cast("binary").alias("line"), F.coalesce("shingles", nothing).alias("shingles"), F.coalesce("counts", nothing).alias("counts")))
+    rows = heads.unionByName(large.select("group", F.pmod(F.hash("key"), parts).alias("part"), "key", "line"), allowMissingColumns=True)
+    apart = stored(rows.repartition("group", "part").sortWithinPartitions("group", "part", F.asc_nulls_first("key"))
+                   .mapInArrow(_differences, "group long, key long, away long, parts array<long>"))
     nearest = apart.groupBy("group").agg(F.min_by("key", F.struct("away", "key")).alias("near"))
     hubs = (apart.select("group", "key").join(nearest, "group").where("key <> near")
             .select(F.least("key", "near").alias("a"), F.greatest("key", "near").alias("b")))
-    parts = apart.select("group", "key", F.explode("parts").alias("part"))
-    return pairs.union(hubs).distinct(), parts.select(F.xxhash64("group", "part").alias("group"), "key")
+    shared = apart.select("group", "key", F.explode("parts").alias("difference"))
+    return hubs.distinct(), shared.select(F.xxhash64("group", "difference").alias("group"), "key")
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -264,9 +322,9 @@ def similar_lines(sketches: DataFrame, docs: DataFrame, keep: Callable[[DataFram
     the ``text`` they come from. Up to eight different lines that share a band
     value are all compared. In larger groups, where that would grow with the
     square of their number, each line first meets the group's first one and its
-    neighbours. Groups that this does not link as a whole are split by what
-    their lines do not have in common, until every similar pair of them is
-    linked.
+    neighbours. In groups that this does not link as a whole, the lines outside
+    the largest component are compared with all others. Groups of over a
+    megabyte are first split by what their lines do not have in common.
     """
     pairs = keep(sketches.select("key", "bands").mapInArrow(_banded, "band long, key long")
                 .repartition(F.shiftright("band", 20)).sortWithinPartitions("band", "key")
@@ -282,8 +340,18 @@ def similar_lines(sketches: DataFrame, docs: DataFrame, keep: Callable[[DataFram
     large = members.groupBy("group").count().where(F.col("count") > WINDOW).select("group")
     groups = stored(_open_groups(members.join(large, "group", "left_semi").union(large.select("group", "group")), roots))
     while not groups.isEmpty():
-        more, parts = _split(groups, found)
-        roots = stored(connected_components(roots.toDF("a", "b").union(_links(more, found))))
+        rows = groups.join(found, "key")
+        sizes = groups.where(F.col("n") > FEW).select("group", "key").join(found.select("key", F.octet_length("line").alias("bytes")), "key")
+        large = stored(sizes.groupBy("group").agg(F.sum("bytes").alias("bytes")).where(F.col("bytes") > AT_ONCE).select("group"))
+        links = (rows.join(large, "group", "left_anti").select("group", "key", "root", "line").repartition("group").sortWithinPartitions("group")
+                 .mapInArrow(_compared_groups, "a long, b long"))
+        parts = None
+        if not large.isEmpty():
+            more, parts = _split(stored(rows.join(large, "group", "left_semi")))
+            links = links.union(_links(more, found))
+        roots = stored(connected_components(roots.toDF("a", "b").union(links)))
+        if parts is None:
+            break
         groups = stored(_open_groups(parts, roots))
     return roots
 

@@ -126,7 +126,10 @@ def test_similar_lines_match_brute_force(spark):
     assert keep == {root: {place} for root, place in first.items()}
 
 
-def test_lines_of_one_template_match_brute_force(spark):
+@pytest.mark.parametrize("at_once, part", [(1 << 20, 10_000), (20_000, 300)])  # compared as one group, or split first
+def test_lines_of_one_template_match_brute_force(spark, monkeypatch, at_once, part):
+    monkeypatch.setattr(line_dedup, "AT_ONCE", at_once)
+    monkeypatch.setattr(line_dedup, "PART_LINES", part)
     rng = np.random.default_rng(4)
     start, end = ("the harbour office of the northern islands reports for berth ",
                   " that the evening ferry left on time and all of its cargo was landed safely before the night")
