@@ -20,7 +20,7 @@ SIMILARITY = 0.8
 # Lines this similar share one of 14 bands of 4 minima with probability 0.9994.
 BANDS, ROWS = 14, 4
 # Lines before it that a line is compared with in every group that shares a band value.
-WINDOW = 7
+WINDOW = 3
 # A group of FEW lines, or of AT_ONCE bytes, is compared by one task. Larger groups are split by what their lines do
 # not have in common; SAMPLE lines tell what they have, and PART_LINES are looked at by one task.
 FEW, AT_ONCE, SAMPLE, PART_LINES = 16, 1 << 20, 64, 10_000
@@ -319,7 +319,7 @@ def similar_lines(sketches: DataFrame, docs: DataFrame, keep: Callable[[DataFram
     """(node, root): lines linked, directly or through others, at a Jaccard similarity of 0.8 or more.
 
     ``sketches`` has ``key`` and ``bands`` of distinct lines, ``docs``
-    the ``text`` they come from. Up to eight different lines that share a band
+    the ``text`` they come from. Up to four different lines that share a band
     value are all compared. In larger groups, where that would grow with the
     square of their number, each line first meets the group's first one and its
     neighbours. In groups that this does not link as a whole, the lines outside
