@@ -23,7 +23,7 @@ BANDS, ROWS = 14, 4
 WINDOW = 3
 # A group of FEW lines, or of AT_ONCE bytes, is compared by one task. Larger groups are split by what their lines do
 # not have in common; SAMPLE lines tell what they have, and PART_LINES are looked at by one task.
-FEW, AT_ONCE, SAMPLE, PART_LINES = 16, 1 << 20, 64, 10_000
+FEW, AT_ONCE, SAMPLE, PART_LINES = 16, 1 << 22, 64, 10_000
 # Size of the bitmap (8 MB) that spares most lines without a candidate the way to the exact check.
 FILTER_BITS = 1 << 26
 
@@ -323,8 +323,8 @@ def similar_lines(sketches: DataFrame, docs: DataFrame, keep: Callable[[DataFram
     value are all compared. In larger groups, where that would grow with the
     square of their number, each line first meets the group's first one and its
     neighbours. In groups that this does not link as a whole, the lines outside
-    the largest component are compared with all others. Groups of over a
-    megabyte are first split by what their lines do not have in common.
+    the largest component are compared with all others. Groups of over four
+    megabytes are first split by what their lines do not have in common.
     """
     pairs = keep(sketches.select("key", "bands").mapInArrow(_banded, "band long, key long")
                 .repartition(F.shiftright("band", 20)).sortWithinPartitions("band", "key")
