@@ -130,10 +130,21 @@ def month_label(year: Column | str, month: Column | str) -> Column:
     return F.format_string("%04d-%02d", _col(year), _col(month))
 
 
+# From here on, a double no longer holds every cent, and no sales line is worth that much.
+AMOUNT_LIMIT = 1e13
+
+
+def amount_out_of_range(c: Column | str) -> Column:
+    """Whether an amount is infinite or too large to be one; false for null."""
+    return F.coalesce(F.isnan(_col(c)) | (F.abs(_col(c)) >= AMOUNT_LIMIT), F.lit(False))
+
+
 def cents_sum(c: Column | str) -> Column:
     """Exact sum of amounts already rounded to cents, independent of partitioning.
 
     Summing doubles gives a result that depends on the order in which partial
-    sums meet; summing them as decimal(38,2) is exact and associative.
+    sums meet; summing them as decimal(38,2) is exact and associative. Amounts
+    out of range are left out, so that one such line never stops a report; the
+    sales job names them and fails.
     """
-    return F.sum(_col(c).cast("decimal(38,2)")).cast("double")
+    return F.sum(F.when(~amount_out_of_range(c), _col(c)).cast("decimal(38,2)")).cast("double")

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderstar.functions.expressions import amount_out_of_range
+from orderstar.operators import amounts as A
 from orderstar.operators import dimensions as D
 from orderstar.operators import quality as Q
 from orderstar.operators import reports as R
@@ -161,6 +163,9 @@ def run_job(spark: SparkSession, raw: DataFrame, warehouse_root: str, min_row_co
     with the names of their null columns in ``missing``. ``date_format`` is that
     of the order dates, ISO by default.
 
+    Lines whose total is out of range go to the quarantine table
+    ``out_of_range_lines`` and fail the run after all other checks.
+
     Intermediate tables are removed at the end. Clean lines are counted while
     they are written, and the extract's rows from its files' metadata.
     """
@@ -168,7 +173,10 @@ def run_job(spark: SparkSession, raw: DataFrame, warehouse_root: str, min_row_co
     seen = Observation()
     quarantine = dict(quarantine or {})
     with temporary_tables(spark):
-        clean = stored(clean_lines(raw, date_format=date_format).observe(seen, F.count(F.lit(1)).alias("rows")))
+        clean = stored(clean_lines(raw, date_format=date_format).observe(
+            seen, F.count(F.lit(1)).alias("rows"), F.count_if(amount_out_of_range("LineTotal")).alias("out_of_range")))
+        if seen.get["out_of_range"]:
+            quarantine["out_of_range_lines"] = clean.where(amount_out_of_range("LineTotal"))
         if set_incomplete_aside:
             lacking = incomplete(PUBLISHED_NOT_NULL)
             quarantine["incomplete_lines"] = clean.where(lacking).withColumn("missing", null_columns(PUBLISHED_NOT_NULL))
@@ -178,6 +186,9 @@ def run_job(spark: SparkSession, raw: DataFrame, warehouse_root: str, min_row_co
         star = star_of(clean)
         write_star(star.dims() | {"fact_sales": stored(star.fact_sales)}, version)
     gate, error = check_written(spark, version, min_row_count, max_null_fraction)
+    if not error and seen.get["out_of_range"]:
+        error = Q.DataQualityError("amount_range", "fact_sales", seen.get["out_of_range"], 0)
+        W.discard(spark, version)
     if error:
         if raise_on_failure:
             raise error
@@ -191,6 +202,23 @@ def run_job(spark: SparkSession, raw: DataFrame, warehouse_root: str, min_row_co
     return JobResult(gate, version, None, counts)
 
 
+def publish_plausible(spark: SparkSession, clean: DataFrame, warehouse_root: str) -> DataFrame:
+    """Publish the star and both reports of all plausible clean lines; returns the others, stored apart.
+
+    See :func:`orderstar.operators.amounts.judge_amounts` for what is implausible.
+    """
+    version = W.begin_version(warehouse_root)
+    aside = f"{W.quarantine_path(warehouse_root, version.rsplit('/', 1)[-1])}/implausible_lines"
+    with temporary_tables(spark):
+        judged = stored(A.judge_amounts(clean))
+        W.write_table(A.implausible_lines(judged), aside)
+        star = star_of(judged.where("reason is null"))
+        write_star(star.dims() | {"fact_sales": stored(star.fact_sales)}, version)
+    write_reports(spark, version)
+    W.commit(spark, version)
+    return spark.read.parquet(aside)
+
+
 def star_counts_of(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table with its row count, in one job."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")

@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 
+from orderstar.operators.cleaning import clean_lines
 from orderstar.operators.quality import DataQualityError
 from orderstar.plans import jobs
 from orderstar.plans import merge_load as ML
@@ -68,6 +69,19 @@ def test_only_the_current_version_is_left_in_storage(spark, tmp_path):
     assert W.current_version(spark, root) == os.path.basename(new.version)
 
 
+def test_amounts_out_of_range_fail_the_run_by_name(spark, tmp_path):
+    root = str(tmp_path)
+    huge = [(7, "SO7", 1, "2024-01-05", "Ann", "ann@x.org", "Zip", "1", "1e60", "0"), (8, "SO8", 1, "2024-01-05", "Ann", "ann@x.org", "Zip", "1e200", "1e200", "0")]
+    run = S.run_job(spark, raw(spark, LINES[:2] + huge), root, min_row_count=1, raise_on_failure=False)
+    assert run.version is None and "amount_range" in str(run.error)
+    [quarantined] = os.listdir(f"{root}/quarantine")
+    assert sorted(r["_seq"] for r in spark.read.parquet(f"{root}/quarantine/{quarantined}/out_of_range_lines").collect()) == [7, 8]
+    aside = S.publish_plausible(spark, clean_lines(raw(spark, LINES[:2] + huge + [(9, "SO9", 1, "2024-01-05", "Ann", None, "Tent, L", "1", "101", "0")])), root)
+    assert rows(aside.select("_seq", "reason", "usual_price")) == [(7, "amount", 1e60), (8, "amount", 1e60), (9, "price", 10.0)]
+    version = W.version_path(root, W.current_version(spark, root))
+    assert rows(spark.read.csv(f"{version}/reports/monthly_revenue.csv", header=True)) == [("2024", "1", "17")]
+
+
 def changes(spark, *feed):
     return spark.createDataFrame([(i, f"2024-05-{day:02} 00:00:00", op, *line) for i, day, op, line in feed],
                                  "change_id bigint, changed_at string, op string, " + FIELDS).withColumn(
