@@ -46,6 +46,14 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/orderstar-out/{label}-{W.new_version_name()}"
 
 
+def _set_aside(spark, root: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``tables`` written to a new quarantine folder beside the published versions, read back."""
+    folder = W.quarantine_path(root, W.new_version_name())
+    for name, df in tables.items():
+        W.write_table(df, f"{folder}/{name}")
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in tables}
+
+
 def _clean(spark, tables_dir) -> DataFrame:
     return C.clean_lines(order_lines(spark, tables_dir))
 
@@ -241,9 +249,10 @@ def cleaning_audit(spark, tables_dir):
     return spark.createDataFrame([tuple(row)], C.cleaning_audit_schema())
 
 
-def rejected_lines(spark, tables_dir):
-    """Quarantine of raw lines removed by cleaning, with the reason."""
-    return C.rejected_lines(order_lines(spark, tables_dir))
+def rejected_lines(spark, tables_dir, out_dir: str | None = None):
+    """Raw lines removed by cleaning, with the reason, written to the quarantine folder."""
+    root = out_dir or scratch_dir(spark, "warehouse")
+    return _set_aside(spark, root, {"rejected_lines": C.rejected_lines(order_lines(spark, tables_dir))})["rejected_lines"]
 
 
 # Reports -----------------------------------------------------------------
@@ -453,9 +462,15 @@ def require_columns(spark, tables_dir):
     return T.require_columns(read_table(spark, tables_dir, "csv_lines"))
 
 
-def csv_scan(spark, tables_dir):
-    """Landed CSV lines parsed into raw order-line records."""
-    return T.csv_scan(read_table(spark, tables_dir, "csv_lines"))
+def csv_scan(spark, tables_dir, out_dir: str | None = None):
+    """Landed CSV lines parsed into raw order-line records, published as ``order_lines``.
+
+    Files that lack required columns, and over-long rows, go to the quarantine folder.
+    """
+    root, lines = out_dir or scratch_dir(spark, "extract"), read_table(spark, tables_dir, "csv_lines")
+    _set_aside(spark, root, {"rejected_files": T.require_columns(lines).filter(~F.col("ok")), "rejected_rows": T.rejected_rows(lines)})
+    W.publish(spark, {"order_lines": T.csv_scan(lines)}, root)
+    return W.read_published(spark, root, ["order_lines"])["order_lines"]
 
 
 def csv_full_run(spark, tables_dir, out_dir: str | None = None, min_row_count: int = 1000,
@@ -481,12 +496,22 @@ def change_feed_latest(spark, tables_dir):
     return CH.change_feed_latest(read_table(spark, tables_dir, "line_changes"))
 
 
-def merge_line_changes(spark, tables_dir):
-    """Clean order lines with the change feed applied."""
+def _merged_lines(spark, tables_dir) -> DataFrame:
     latest = CH.latest_changes(read_table(spark, tables_dir, "line_changes"))
     return CH.merge_changes(_clean(spark, tables_dir), latest)
 
 
+def merge_line_changes(spark, tables_dir, out_dir: str | None = None):
+    """Clean order lines with the change feed applied, published in place of the previous ``order_lines``.
+
+    Changes with an unknown operation go to the quarantine folder.
+    """
+    root = out_dir or scratch_dir(spark, "merged_lines")
+    _set_aside(spark, root, {"unknown_changes": CH.unknown_op_changes(read_table(spark, tables_dir, "line_changes"))})
+    W.publish(spark, {"order_lines": _merged_lines(spark, tables_dir)}, root)
+    return W.read_published(spark, root, ["order_lines"])["order_lines"]
+
+
 def incremental_star_load(spark, tables_dir, out_dir: str | None = None, min_row_count: int = 1000,
                           max_null_fraction: float = 0.0):
     """The star published from the order lines, then the change feed merged into it; returns the merged fact.
@@ -500,7 +525,7 @@ def incremental_star_load(spark, tables_dir, out_dir: str | None = None, min_row
 
 def monthly_revenue_after_merge(spark, tables_dir):
     """Monthly revenue of the merged order lines."""
-    return CH.monthly_revenue_of(merge_line_changes(spark, tables_dir))
+    return CH.monthly_revenue_of(_merged_lines(spark, tables_dir))
 
 
 # Run history -------------------------------------------------------------

@@ -130,3 +130,26 @@ def test_a_rerun_after_a_stop_publishes_what_one_run_would(spark, data_root, tmp
     rerun = jobs.restart_after_stop(spark, folder, str(tmp_path / "stopped"), max_null_fraction=1.0)
     assert rows(whole) == rows(rerun) and all(r["passed"] for r in whole.collect())
     assert tables(spark, str(tmp_path / "whole")) == tables(spark, str(tmp_path / "stopped"))
+
+
+def aside(spark, root):
+    [run] = os.listdir(root / "quarantine")
+    return {name: spark.read.parquet(str(root / "quarantine" / run / name)) for name in os.listdir(root / "quarantine" / run)}
+
+
+def test_scan_stores_records_and_sets_bad_files_and_rows_aside(spark, tmp_path):
+    header = FIELDS.replace(" string", "").replace(" bigint", "").replace(", ", ",")
+    texts = [("a.csv", header), ("a.csv", "SO1,1,2024-01-05,Ann,,Tent,1,10,1"), ("a.csv", "SO1,2,2024-01-05,Ann,,Tent,1,10,1,more"),
+             ("b.csv", header.replace("Item", "item")), ("b.csv", "SO2,1,2024-01-05,Ann,,Tent,1,10,1")]
+    lines = [(i, path, i + 1 if path == "a.csv" else i - 2, text) for i, (path, text) in enumerate(texts)]
+    spark.createDataFrame(lines, "line_id long, file_path string, line_no long, text string").write.parquet(str(tmp_path / "csv_lines.parquet"))
+    found = jobs.csv_scan(spark, str(tmp_path), str(tmp_path / "out"))
+    assert rows(found) == [("a.csv", 2, "SO1", "1", "2024-01-05", "Ann", None, "Tent", "1", "10", "1")]
+    kept = aside(spark, tmp_path / "out")
+    assert rows(kept["rejected_files"]) == [("b.csv", ["Item"], False)] and rows(kept["rejected_rows"]) == [("a.csv", 3, 10, 9)]
+
+
+@pytest.mark.parametrize("job, name", [("merge_line_changes", "unknown_changes"), ("rejected_lines", "rejected_lines")])
+def test_jobs_write_what_they_set_aside(spark, data_root, tmp_path, job, name):
+    getattr(jobs, job)(spark, os.path.join(data_root, "odd"), str(tmp_path))
+    assert aside(spark, tmp_path)[name].count() > 0
