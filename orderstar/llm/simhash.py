@@ -148,7 +148,7 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
     square. At most 49 x 65,536 distinct fingerprints can share one.
     """
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few rows come in, many go out
-    return (prints.select("print").repartition(tasks, "print").distinct()
+    return (prints.select("print").distinct().repartition(tasks, "print")
             .mapInArrow(_variants, "variant long, print long")
             .repartition("variant").sortWithinPartitions("variant")
             .mapInArrow(_colliding, "a long, b long").distinct())
