@@ -20,7 +20,7 @@ from orderstar.session import cut
 
 CAPACITY = 2048
 END_ID = 1
-# Pieces shorter than capacity / MOST_PER_BIN share the last class.
+# Pieces of at most capacity / MOST_PER_BIN tokens share the last class.
 MOST_PER_BIN = 64
 # Tasks of the first pass whose unfilled bins meet in one task of the second.
 WORKERS_PER_GROUP = 64
@@ -56,12 +56,17 @@ def cut_lengths(tokens: int, capacity: int = CAPACITY) -> list[int]:
 
 
 def _fill_classes(definition: str, capacity: int):
-    """Tokenize, cut and pack the documents of one task; class k's bins take k pieces of at most capacity / k."""
+    """Tokenize, cut and pack the documents of one task.
+
+    Class k's bins take k pieces of at most capacity / k; those of the last
+    class, whose pieces can be much shorter, take pieces until one doesn't fit.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = load_tokenizer(definition).encode_to_numpy
         task, sequence, row = TaskContext.get().partitionId() << 33, 0, 0
         open_bins: dict[int, list[tuple]] = {}
+        shortest = 0  # tokens in the open bin of the last class
         for b in batches:
             out = []
             for doc_id, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
@@ -71,9 +76,14 @@ def _fill_classes(definition: str, capacity: int):
                     piece = (doc_id, task + row, start, length, zlib.crc32(ids[start:start + length]), len(ids))
                     start += length
                     count = min(MOST_PER_BIN, capacity // length)
+                    if count == MOST_PER_BIN:
+                        if shortest + length > capacity:
+                            out += _placed(open_bins.pop(count), task + sequence)
+                            sequence, shortest = sequence + 1, 0
+                        shortest += length
                     bin_ = open_bins.setdefault(count, [])
                     bin_.append(piece)
-                    if len(bin_) == count:
+                    if len(bin_) == count < MOST_PER_BIN:
                         out += _placed(open_bins.pop(count), task + sequence)
                         sequence += 1
                 row += 1
@@ -128,10 +138,11 @@ def pack(docs: DataFrame, tokenizer_json: str, doc_id: str = "doc_id", text: str
     ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence.
 
     Every task fills bins on its own: class k holds pieces between capacity /
-    (k + 1) and capacity / k long, k to a bin. A document's end is cut once if
-    that makes both parts fit their classes. A task leaves at most k - 1 pieces
-    in each of its 64 classes; those of 64 tasks are packed together by best
-    fit, which leaves about one sequence with room per group.
+    (k + 1) and capacity / k long, k to a bin; the last class holds all shorter
+    ones, as many to a bin as fit. A document's end is cut once if that makes
+    both parts fit their classes. A task leaves at most one open bin in each of
+    its 64 classes; those of 64 tasks are packed together by best fit, which
+    leaves about one sequence with room per group.
     """
     pieces = cut(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
                  .mapInArrow(_fill_classes(tokenizer_json, capacity), _SCHEMA))
