@@ -24,8 +24,6 @@ SEED = 20_240
 # Documents whose offsets are summed in one window group.
 _GROUP_ROWS = 5_000
 _SPACE = r"\x20\x09-\x0D"
-# numpy's hypergeometric draws take fewer items than this.
-_DRAW_LIMIT = 1_000_000_000
 
 
 @dataclass(frozen=True)
@@ -92,6 +90,21 @@ def permuted(index: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def draw_counts(rng: np.random.Generator, count: np.ndarray, take: int) -> np.ndarray:
+    """How many of each source are among ``take`` items drawn without replacement, ``count`` being there of each.
+
+    Every item is first taken or left on its own, with the chance that gives
+    ``take`` on average. The surplus is then drawn from the items taken, or the
+    shortfall from those left, in the same way. All sets of ``take`` items stay
+    equally likely, however many items there are.
+    """
+    if not take:
+        return np.zeros_like(count)
+    drawn = rng.binomial(count, take / int(count.sum()))
+    over = int(drawn.sum()) - take
+    return drawn - draw_counts(rng, drawn, over) if over > 0 else drawn + draw_counts(rng, count - drawn, -over)
+
+
 def shard_counts(slots: Sequence[int], shard: int, shard_blocks: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Blocks each source gives to one output shard, and gave to all shards before it.
 
@@ -103,11 +116,7 @@ def shard_counts(slots: Sequence[int], shard: int, shard_blocks: int, seed: int)
     lo, hi = 0, -(-int(count.sum()) // shard_blocks)
     while hi - lo > 1:
         mid = (lo + hi) // 2
-        total, take = int(count.sum()), (mid - lo) * shard_blocks
-        if total < _DRAW_LIMIT:
-            left = np.random.default_rng([seed, lo, hi]).multivariate_hypergeometric(count, take, method="marginals")
-        else:  # so large that the draw would not differ from its mean by one part in ten thousand
-            left = np.diff([0, *(int(c) * take // total for c in np.cumsum(count))])
+        left = draw_counts(np.random.default_rng([seed, lo, hi]), count, (mid - lo) * shard_blocks)
         if shard < mid:
             count, hi = left, mid
         else:
