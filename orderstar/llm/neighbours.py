@@ -131,7 +131,8 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, vec_id: str = "vec_i
     Blocks of at most 8,192 queries go to the tasks that hold the index; there
     the codes give an estimate and an error bound for every inner product, and
     only rows that may be among the nearest are compared exactly. Nothing is
-    shuffled but each task's nearest rows.
+    shuffled but each task's nearest rows. A block's result is stored before the
+    next block is read, so the driver holds one block of queries at any time.
     """
     spark, own = rows.sparkSession, valid_vectors(rows, vec_id, vector)
     empty = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -146,18 +147,16 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, vec_id: str = "vec_i
 
     asked = stored(valid_vectors(queries, vec_id, vector).where(F.size("vector") == dims))
     blocks = -(-asked.count() // (QUERY_BLOCK // 2))  # half full on average, as a hash deals the queries out
-    found = None
+    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    found = empty
     for i in range(blocks):
         block = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == i).collect()
         if block:
             ids, vectors = np.array([r[0] for r in block], np.int64), np.array([r[1] for r in block])
-            part = index.mapInArrow(_search(rotation, ids, vectors, k), "query_id long, vec_id long, score double")
-            found = part if found is None else found.union(part)
-    if found is None:
-        return empty
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+            near = index.mapInArrow(_search(rotation, ids, vectors, k), "query_id long, vec_id long, score double")
+            found = found.union(stored(near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+                                       .select("query_id", "rank", "vec_id", "score")))
+    return found
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,6 +33,18 @@ def test_shards_add_up_to_the_totals():
     assert all((shards[i][1] + shards[i][0] == shards[i + 1][1]).all() for i in range(10))
 
 
+def test_draws_are_fair_and_exact_at_every_size():
+    count = np.array([7, 0, 5, 3])
+    drawn = np.array([mixing.draw_counts(np.random.default_rng([1, i]), count, 6) for i in range(20_000)])
+    assert (drawn.sum(axis=1) == 6).all() and (drawn <= count).all() and (drawn >= 0).all()
+    assert drawn.mean(axis=0) == pytest.approx(count * 6 / 15, abs=0.03)
+    assert drawn.var(axis=0) == pytest.approx(6 * 9 / 14 * count / 15 * (1 - count / 15), abs=0.05)
+    huge = np.array([5 * 10**12, 10**12, 3])
+    halves = [mixing.draw_counts(np.random.default_rng(i), huge, 3 * 10**12) for i in range(20)]
+    assert all(h.sum() == 3 * 10**12 and (h <= huge).all() for h in halves)
+    assert len({int(h[0]) for h in halves}) == 20
+
+
 def made_up_corpus(spark):
     rng = random.Random(4)
     rows = [(i, " ".join(f"w{i}_{j}" for j in range(rng.choice([0, 3, 40, 700, 9_000]))), rng.choice(["b", "a", "a", "c", None]))
@@ -129,6 +141,14 @@ def test_packing_is_an_exact_round_trip(spark, capacity):
     assert packing.pack(no_documents(spark), definition).count() == 0
 
 
+def test_very_short_documents_leave_little_padding(spark):
+    docs = spark.range(50_000, numPartitions=8).selectExpr("id AS doc_id", "'a b cd' AS text")
+    rows = packing.pack(docs, byte_tokenizer())
+    found = rows.selectExpr("sum(length) AS tokens", "count(distinct sequence_id) AS sequences", "max(length) AS longest").first()
+    assert (found["tokens"], found["longest"]) == (350_000, 7)
+    assert found["tokens"] >= 0.95 * found["sequences"] * packing.CAPACITY
+
+
 def test_ids_equal_those_of_the_tokenizer_file():
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")

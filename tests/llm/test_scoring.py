@@ -146,6 +146,15 @@ def test_neighbours_reach_the_recall_of_brute_force(tables):
     assert hits >= 0.98 * sum(map(len, expected.values()))
 
 
+def test_neighbours_are_the_same_in_many_blocks(tables, monkeypatch):
+    asked = tables["embeddings"].where("vec_id % 20 = 0")
+    at_once = neighbours.nearest_neighbours(tables["embeddings"], asked).toPandas()
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", max(2, asked.count() // 2))
+    in_blocks = neighbours.nearest_neighbours(tables["embeddings"], asked).toPandas()
+    shared = at_once.merge(in_blocks, on=["query_id", "vec_id"])
+    assert len(at_once) == len(in_blocks) and len(shared) >= 0.98 * len(at_once)
+
+
 def test_neighbours_of_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0, 0.0]), (1, [1.0, 0.0, 0.0]), (2, [1.0, 0.0, 0.0]), (3, [0.0, 2.0, 0.0]), (4, None), (5, []),
