@@ -9,6 +9,7 @@ is not given, a fresh folder under the session's shared checkpoint folder
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from orderstar.operators import reports as R
 from orderstar.operators.keys import assign_keys
 from orderstar.plans import merge_load as ML
 from orderstar.plans import sales as S
-from orderstar.session import ensure_checkpoint_dir, stored
+from orderstar.session import cut, ensure_checkpoint_dir, stored, temporary_tables
 from orderstar.sources import csv_text as T
 from orderstar.sources import warehouse as W
 
@@ -62,8 +63,13 @@ def _star(spark, tables_dir) -> S.Star:
     return S.build_star(order_lines(spark, tables_dir))
 
 
-def _facts(spark, tables_dir, *keys: str) -> tuple[DataFrame, ...]:
-    return S.build_facts(order_lines(spark, tables_dir), *keys)
+def _report(spark, tables_dir, report: Callable[..., DataFrame], keys: Sequence[str], values: Sequence[str] = ()) -> DataFrame:
+    """``report`` of the fact and the dimensions of ``keys``, computed now so that its stored lines can be removed.
+
+    For reports that are much smaller than the fact.
+    """
+    with temporary_tables(spark):
+        return cut(report(*S.build_facts(order_lines(spark, tables_dir), keys, values)))
 
 
 # Column-level steps -------------------------------------------------------
@@ -168,13 +174,13 @@ def distinct_members(spark, tables_dir):
 
 def lookup_composite(spark, tables_dir):
     """customer_key of every clean line, null email matching null email."""
-    clean = stored(_clean(spark, tables_dir))
+    clean = stored(_clean(spark, tables_dir).select(C.SEQ, *D.CUSTOMER_COLUMNS))
     return D.resolve_fact_keys(clean, {"customer_key": D.build_dim_customer(clean)}).select(C.SEQ, "customer_key")
 
 
 def lookup_single(spark, tables_dir):
     """product_key and date_key of every clean line."""
-    clean = stored(_clean(spark, tables_dir))
+    clean = stored(_clean(spark, tables_dir).select(C.SEQ, "Item", "OrderDate"))
     dims = {"product_key": D.build_dim_product(clean), "date_key": D.build_dim_date(clean)}
     return D.resolve_fact_keys(clean, dims).select(C.SEQ, "product_key", "date_key")
 
@@ -219,7 +225,7 @@ def check_keys_resolved(spark, tables_dir):
 
 
 def check_min_rows(spark, tables_dir, min_row_count: int = 1000):
-    return Q.check_min_rows(*_facts(spark, tables_dir), min_row_count)
+    return Q.check_min_rows(_clean(spark, tables_dir), min_row_count)
 
 
 def check_null_fraction(spark, tables_dir, max_null_fraction: float = 0.0):
@@ -258,11 +264,11 @@ def rejected_lines(spark, tables_dir, out_dir: str | None = None):
 # Reports -----------------------------------------------------------------
 
 def monthly_revenue(spark, tables_dir):
-    return R.monthly_revenue(*_facts(spark, tables_dir, "date_key"))
+    return _report(spark, tables_dir, R.monthly_revenue, ["date_key"], ["LineTotal"])
 
 
 def top_products(spark, tables_dir):
-    return R.top_products(*_facts(spark, tables_dir, "product_key"))
+    return _report(spark, tables_dir, R.top_products, ["product_key"], ["Quantity", "LineTotal"])
 
 
 def revenue_trend(spark, tables_dir):
@@ -270,31 +276,31 @@ def revenue_trend(spark, tables_dir):
 
 
 def star_join(spark, tables_dir):
-    return R.star_join(*_facts(spark, tables_dir, "date_key", "product_key"))
+    return R.star_join(*S.build_facts(order_lines(spark, tables_dir), ["date_key", "product_key"], [*C.LINE_KEY, "LineTotal"]))
 
 
 def grouped_sum(spark, tables_dir):
-    return R.grouped_sum(*_facts(spark, tables_dir, "date_key", "product_key"))
+    return _report(spark, tables_dir, R.grouped_sum, ["date_key", "product_key"], ["Quantity", "LineTotal"])
 
 
 def top_k(spark, tables_dir, k: int = 10):
-    return R.top_customers(*_facts(spark, tables_dir, "customer_key"), k)
+    return _report(spark, tables_dir, lambda fact, customers: R.top_customers(fact, customers, k), ["customer_key"], ["LineTotal"])
 
 
 def revenue_by_quarter(spark, tables_dir):
-    return R.revenue_by_quarter(*_facts(spark, tables_dir, "date_key"))
+    return _report(spark, tables_dir, R.revenue_by_quarter, ["date_key"], ["Quantity", "LineTotal"])
 
 
 def revenue_by_weekday(spark, tables_dir):
-    return R.revenue_by_weekday(*_facts(spark, tables_dir, "date_key"))
+    return _report(spark, tables_dir, R.revenue_by_weekday, ["date_key"], ["LineTotal"])
 
 
 def units_by_size(spark, tables_dir):
-    return R.units_by_size(*_facts(spark, tables_dir, "product_key"))
+    return _report(spark, tables_dir, R.units_by_size, ["product_key"], ["Quantity", "LineTotal"])
 
 
 def customer_summary(spark, tables_dir):
-    fact, dates, _ = _facts(spark, tables_dir, "date_key", "customer_key")
+    fact, dates, _ = S.build_facts(order_lines(spark, tables_dir), ["date_key", "customer_key"], ["SalesOrderNumber", "LineTotal"])
     return R.customer_summary(fact, dates)
 
 
@@ -311,14 +317,12 @@ def return_lines(spark, tables_dir):
 
 
 def monthly_active_customers(spark, tables_dir):
-    fact, dates, _ = _facts(spark, tables_dir, "date_key", "customer_key")
-    return R.monthly_active_customers(fact, dates)
+    return _report(spark, tables_dir, lambda fact, dates, _: R.monthly_active_customers(fact, dates), ["date_key", "customer_key"])
 
 
 def customer_cohorts(spark, tables_dir):
     """Customer retention by month of the first order."""
-    fact, dates, _ = _facts(spark, tables_dir, "date_key", "customer_key")
-    return R.customer_cohorts(fact, dates)
+    return _report(spark, tables_dir, lambda fact, dates, _: R.customer_cohorts(fact, dates), ["date_key", "customer_key"])
 
 
 def customer_match_groups(spark, tables_dir):
@@ -328,7 +332,7 @@ def customer_match_groups(spark, tables_dir):
 
 def products_bought_together(spark, tables_dir):
     """Pairs of products in one order, for cross-selling."""
-    return M.products_bought_together(*_facts(spark, tables_dir, "product_key"))
+    return _report(spark, tables_dir, M.products_bought_together, ["product_key"], ["SalesOrderNumber", "Quantity"])
 
 
 def customer_email_conflicts(spark, tables_dir):

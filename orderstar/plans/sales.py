@@ -9,6 +9,7 @@ rows and per-table counts.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,7 +21,7 @@ from orderstar.operators import amounts as A
 from orderstar.operators import dimensions as D
 from orderstar.operators import quality as Q
 from orderstar.operators import reports as R
-from orderstar.operators.cleaning import PUBLISHED_NOT_NULL, clean_lines, incomplete, null_columns
+from orderstar.operators.cleaning import PUBLISHED_NOT_NULL, SEQ, clean_lines, incomplete, null_columns
 from orderstar.session import stored, temporary_tables
 from orderstar.sources import warehouse as W
 
@@ -71,14 +72,16 @@ def star_of(clean: DataFrame) -> Star:
     return Star(clean, dims["customer_key"], dims["product_key"], dims["date_key"], fact)
 
 
-def build_facts(raw: DataFrame, *keys: str) -> tuple[DataFrame, ...]:
-    """The fact with only the surrogate ``keys`` that a report uses, then their dimensions."""
-    clean = clean_lines(raw)
-    if keys:
-        clean = stored(clean)
+def build_facts(raw: DataFrame, keys: Sequence[str], values: Sequence[str] = ()) -> tuple[DataFrame, ...]:
+    """The fact with only the surrogate ``keys`` and the ``values`` that a report uses, then the keys' dimensions.
+
+    Of the clean lines, only the columns that these need are stored.
+    """
+    natural = [c for k in keys for c in D.NATURAL_KEYS[k]]
+    order = [SEQ] if set(keys) - {"date_key"} else []  # dates are numbered by value, all others as first seen
+    clean = stored(clean_lines(raw).select(*dict.fromkeys([*order, *natural, *values])))
     dims = {k: D.DIMENSION_BUILDERS[k](clean) for k in keys}
-    columns = [c for c in D.FACT_COLUMNS if c in keys or c not in D.FACT_KEYS]
-    return D.resolve_fact_keys(clean, dims).select(*columns), *dims.values()
+    return D.resolve_fact_keys(clean, dims).select(*keys, *values), *dims.values()
 
 
 def write_star(tables: dict[str, DataFrame], folder: str) -> None:

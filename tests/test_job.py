@@ -15,6 +15,7 @@ from orderstar.operators import quality as Q
 from orderstar.operators import reports as R
 from orderstar.plans import jobs
 from orderstar.plans import sales as S
+from orderstar.session import stored
 from orderstar.sources import csv_text as T
 from orderstar.sources import warehouse as W
 from orderstar.streaming import incremental as ST
@@ -260,3 +261,19 @@ def test_a_filter_on_any_key_skips_row_groups_of_the_fact(spark):
     for column in range(3):
         stats = [g.column(column).statistics for g in groups]
         assert sum(s.min <= 123 <= s.max for s in stats) < 0.6 * len(groups)
+
+
+def test_reports_store_only_what_they_use_and_remove_it(spark, data_root, monkeypatch):
+    written = []
+
+    def noted(df):
+        table = stored(df)
+        written.append((df.columns, table.inputFiles()[0].removeprefix("file:").lstrip("/")))
+        return table
+
+    monkeypatch.setattr(S, "stored", noted)
+    monthly = jobs.monthly_revenue(spark, f"{data_root}/sf0.001")
+    assert [columns for columns, _ in written] == [["OrderDate", "LineTotal"]]
+    assert not os.path.exists(os.path.dirname("/" + written[0][1]))
+    months = [(r["year"], r["month"]) for r in monthly.collect()]
+    assert months and months == sorted(months)
