@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderstar.llm import line_dedup, mixing, packing, simhash, toxicity
 from orderstar.llm.frames import read_table
-from orderstar.session import stored
+from orderstar.session import stored, temporary_tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,5 +52,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of ``sf_dir``; each result is written as Parquet and read by the next stage."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        with temporary_tables(spark):
+            docs = stored(stage(spark, docs, sf_dir), outlives=True)
     return docs
