@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderstar.llm.frames import read_table
 from orderstar.llm.textbytes import chunks, eight_bytes, mixed
 from orderstar.operators.components import connected_components
-from orderstar.session import cut, stored
+from orderstar.session import cut, stored, temporary_tables
 
 SIMILARITY = 0.8
 # Lines this similar share one of 14 bands of 4 minima with probability 0.9994.
@@ -373,11 +373,12 @@ def duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                       (F.col(row) if row else F.monotonically_increasing_id()).alias("row"))
     lines = keep(ids.select(F.struct("doc_id", "row").alias("row"), "text")
                    .mapInArrow(_sketch, "row struct<doc_id: long, row: long>, line int, key long, bands array<long>"))
-    roots = similar_lines(lines, ids, keep)
     place = F.struct(F.col("row.doc_id").isNull().alias("none"), F.col("row.doc_id").alias("doc_id"),
                      F.col("row.row").alias("row"), "line")
-    firsts = keep(lines.groupBy("key").agg(F.min(place).alias("first")).join(roots.toDF("key", "root"), "key", "left")
-                    .withColumn("root", F.coalesce("root", "key")))
+    with temporary_tables(docs.sparkSession):  # texts and links of lines, not needed once every line has its root
+        roots = similar_lines(lines, ids, keep)
+        firsts = stored(lines.groupBy("key").agg(F.min(place).alias("first")).join(roots.toDF("key", "root"), "key", "left")
+                        .withColumn("root", F.coalesce("root", "key")), outlives=True)
     keeps = firsts.groupBy("root").agg(F.min("first").alias("keep"))
     return (lines.select("row", "line", "key").join(firsts.join(keeps, "root").select("key", "keep"), "key")
             .select("row.doc_id", "row.row", "line", F.col("keep.doc_id").alias("keep_doc_id"),
