@@ -371,16 +371,17 @@ def duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     ids = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"),
                       (F.col(row) if row else F.monotonically_increasing_id()).alias("row"))
-    lines = keep(ids.select(F.struct("doc_id", "row").alias("row"), "text")
-                   .mapInArrow(_sketch, "row struct<doc_id: long, row: long>, line int, key long, bands array<long>"))
     place = F.struct(F.col("row.doc_id").isNull().alias("none"), F.col("row.doc_id").alias("doc_id"),
                      F.col("row.row").alias("row"), "line")
-    with temporary_tables(docs.sparkSession):  # texts and links of lines, not needed once every line has its root
-        roots = similar_lines(lines, ids, keep)
+    with temporary_tables(docs.sparkSession):  # bands, texts and links of lines, not needed once every line has its root
+        sketches = keep(ids.select(F.struct("doc_id", "row").alias("row"), "text")
+                        .mapInArrow(_sketch, "row struct<doc_id: long, row: long>, line int, key long, bands array<long>"))
+        roots = similar_lines(sketches, ids, keep)
+        lines = stored(sketches.select("row", "line", "key"), outlives=True)
         firsts = stored(lines.groupBy("key").agg(F.min(place).alias("first")).join(roots.toDF("key", "root"), "key", "left")
                         .withColumn("root", F.coalesce("root", "key")), outlives=True)
     keeps = firsts.groupBy("root").agg(F.min("first").alias("keep"))
-    return (lines.select("row", "line", "key").join(firsts.join(keeps, "root").select("key", "keep"), "key")
+    return (lines.join(firsts.join(keeps, "root").select("key", "keep"), "key")
             .select("row.doc_id", "row.row", "line", F.col("keep.doc_id").alias("keep_doc_id"),
                     F.col("keep.line").alias("keep_line"),
                     ((F.col("row.row") == F.col("keep.row")) & (F.col("line") == F.col("keep.line"))).alias("kept")))
