@@ -193,7 +193,8 @@ def start_monthly_revenue(lines: DataFrame, out_dir: str, checkpoint: str, trigg
             delta = delta.unionByName(prev)
         totals = delta.groupBy("year", "month").agg(
             *[F.sum(c).alias(c) for c in ("lines", "cents", "priced")], F.max("last_seq").alias("last_seq"))
-        _write_batch(totals.coalesce(1), f"{out_dir}/totals", batch_id)
+        # Not coalesce(1): one task would then sum up all partitions of the batch.
+        _write_batch(totals.repartition(1), f"{out_dir}/totals", batch_id)
 
     q = (first.writeStream.outputMode("update").foreachBatch(fold)
               .option("checkpointLocation", f"{checkpoint}/revenue"))

@@ -277,3 +277,18 @@ def test_reports_store_only_what_they_use_and_remove_it(spark, data_root, monkey
     assert not os.path.exists(os.path.dirname("/" + written[0][1]))
     months = [(r["year"], r["month"]) for r in monthly.collect()]
     assert months and months == sorted(months)
+
+
+def test_no_single_task_sums_up_a_whole_batch(spark, monkeypatch):
+    plans, write = [], ST._write_batch
+
+    def noted(df, root, batch_id):
+        plans.append(df._jdf.queryExecution().toString())
+        write(df, root, batch_id)
+
+    monkeypatch.setattr(ST, "_write_batch", noted)
+    base = fresh_dir()
+    lines(spark).write.parquet(f"{base}/landing")
+    stream = spark.readStream.schema(lines(spark).schema).parquet(f"{base}/landing")
+    ST.start_monthly_revenue(stream, f"{base}/out", f"{base}/ckpt").awaitTermination()
+    assert plans and not any("Coalesce 1" in plan for plan in plans)
