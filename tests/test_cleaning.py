@@ -153,3 +153,10 @@ def test_running_sums_and_maxima_over_many_partitions(spark, partitions):
     seen = [[v for v in values[:i + 1] if v is not None] for i in range(len(values))]
     assert sums == [sum(s) if s else None for s in seen]
     assert tops == [max(s) if s else None for s in seen]
+
+
+def test_the_fate_of_lines_is_found_without_moving_their_text(spark):
+    rows = [(i, 1, "SO1", 1, "2024-01-02", "Ann Example", None, "Cap, M", "1", "5", "0") for i in (2, 1, 3)]
+    fate = C.classify_lines(raw(spark, rows))
+    assert fate.columns == ["_seq", "missing", "fate"]
+    assert {r["_seq"]: r["fate"] for r in fate.collect()} == {1: "kept", 2: "duplicate", 3: "duplicate"}
