@@ -1,13 +1,13 @@
 """Quality checks on the star tables, as result tables plus an enforcing step.
 
-Each check is an aggregate that returns a few rows; all fact metrics share one
-pass over the fact. Enforcement collects those few rows and raises on the first
+Each check is an aggregate that returns a few rows. Enforcement collects those few rows and raises on the first
 failure in a fixed order, so the load is blocked before anything is published.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -126,29 +126,36 @@ def require_resolved(fact: DataFrame, keys: Sequence[str] = FACT_KEYS) -> DataFr
     return fact.withColumns({k: F.coalesce(k, F.raise_error(F.lit(f"a fact row has no {k}")).cast("bigint")) for k in keys})
 
 
+def _orphans(fact: DataFrame, dims: dict[str, DataFrame], key: str) -> DataFrame:
+    """One row: how many fact rows have a ``key``, null included, that is not in its dimension.
+
+    Rows are counted per key value first, so only distinct keys are shuffled, never whole fact rows.
+    """
+    counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return (counts.join(dims[DIMENSION_OF[key]].select(key), key, "left_anti")
+                  .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphans")))
+
+
 def check_foreign_keys(fact: DataFrame, dims: dict[str, DataFrame],
                        keys: Sequence[str] = FACT_KEYS) -> DataFrame:
-    """Orphan fact rows per key, in key order; passes at zero. One pass over the fact."""
-    marked = mark_dimension_keys(fact, dims, keys)
-    m = marked.agg(*[F.count_if(F.col("_in_" + k).isNull()).cast("bigint").alias("orphans_" + k) for k in keys])
-    rows = F.array(*[F.struct(F.lit(i).alias("_o"), F.lit(k).alias("fk"), F.lit(DIMENSION_OF[k]).alias("dimension"),
-                              F.col("orphans_" + k).alias("orphans"))
-                     for i, k in enumerate(keys)])
-    return (m.select(F.inline(rows))
-             .withColumn("passed", F.col("orphans") == 0)
-             .orderBy("_o").drop("_o"))
+    """Orphan fact rows per key, in key order; passes at zero.
+
+    Reads one column of the fact per key, so the fact should be stored.
+    """
+    rows = [_orphans(fact, dims, k).select(F.lit(i).alias("_o"), F.lit(k).alias("fk"), F.lit(DIMENSION_OF[k]).alias("dimension"),
+                                           "orphans", (F.col("orphans") == 0).alias("passed"))
+            for i, k in enumerate(keys)]
+    return reduce(DataFrame.unionByName, rows).orderBy("_o").drop("_o")
 
 
 def quality_gate(fact: DataFrame, dims: dict[str, DataFrame], min_row_count: int = 1000,
                  max_null_fraction: float = 0.0) -> DataFrame:
     """Six check rows in enforcement order: keys, minimum rows, null share, three foreign keys.
 
-    All six come from one aggregate over the fact, with the foreign keys
-    looked up by left joins, so the largest table is read once.
+    The first three come from one aggregate over the fact, and each foreign key
+    from one of its columns, so the fact should be stored.
     """
-    marked = mark_dimension_keys(fact, dims)
-    orphans = [F.count_if(F.col("_in_" + k).isNull()).cast("bigint").alias("orphans_" + k) for k in FACT_KEYS]
-    m = _worst(marked.agg(*_metric_columns(FACT_COLUMNS), *orphans), FACT_COLUMNS)
+    m = _worst(fact_metrics(fact), FACT_COLUMNS)
 
     def row(order, name, observed, threshold, passed, subject="fact_sales"):
         return F.struct(F.lit(order).alias("_o"), F.lit(name).alias("check_name"),
@@ -160,9 +167,10 @@ def quality_gate(fact: DataFrame, dims: dict[str, DataFrame], min_row_count: int
         row(2, "null_fraction", F.col("worst"), max_null_fraction,
             F.coalesce(F.col("worst") <= F.lit(float(max_null_fraction)), F.lit(True))),
     ]
-    rows += [row(3 + i, "foreign_key", F.col("orphans_" + k), 0.0, F.col("orphans_" + k) == 0, k)
-             for i, k in enumerate(FACT_KEYS)]
-    return m.select(F.inline(F.array(*rows))).orderBy("_o").drop("_o")
+    parts = [m.select(F.inline(F.array(*rows)))]
+    parts += [_orphans(fact, dims, k).select(F.inline(F.array(row(3 + i, "foreign_key", F.col("orphans"), 0.0, F.col("orphans") == 0, k))))
+              for i, k in enumerate(FACT_KEYS)]
+    return reduce(DataFrame.unionByName, parts).orderBy("_o").drop("_o")
 
 
 def enforce(gate_rows: list) -> None:

@@ -292,3 +292,13 @@ def test_no_single_task_sums_up_a_whole_batch(spark, monkeypatch):
     stream = spark.readStream.schema(lines(spark).schema).parquet(f"{base}/landing")
     ST.start_monthly_revenue(stream, f"{base}/out", f"{base}/ckpt").awaitTermination()
     assert plans and not any("Coalesce 1" in plan for plan in plans)
+
+
+def test_gate_counts_orphans_by_key_without_joining_fact_rows(spark):
+    fact = spark.createDataFrame([("SO1", 1, 1, 1, 9), ("SO1", 2, 1, None, 9), ("SO2", 1, 2, 1, 1)],
+                                 "SalesOrderNumber string, SalesOrderLineNumber bigint, date_key bigint, customer_key bigint, product_key bigint"
+                                 ).selectExpr("*", "1D AS Quantity", "1D AS UnitPrice", "0D AS TaxAmount", "1D AS LineTotal")
+    dims = {name: spark.createDataFrame([(1,)], f"{key} bigint") for key, name in Q.DIMENSION_OF.items()}
+    gate = Q.quality_gate(fact, dims, min_row_count=3)
+    assert {r["subject"]: r["observed"] for r in gate.collect()[3:]} == {"customer_key": 1.0, "product_key": 2.0, "date_key": 1.0}
+    assert "LeftOuter" not in gate._jdf.queryExecution().optimizedPlan().toString()
