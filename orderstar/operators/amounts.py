@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions import expressions as X
 from orderstar.operators.cleaning import SEQ
+from orderstar.session import stored
 
 # How many times higher or lower than usual a price may be.
 PRICE_FACTOR = 10
@@ -17,8 +18,10 @@ def judge_amounts(clean: DataFrame) -> DataFrame:
 
     ``reason`` is ``amount`` for a line total out of range, else ``price`` for a
     price far above or below the usual one, and null for plausible lines.
+    ``clean`` is read twice, so it should be stored. The usual prices are stored
+    too: their size is then known, and lines are not shuffled to meet a few items.
     """
-    usual = clean.groupBy("Item").agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY UnitPrice)").alias("usual_price"))
+    usual = stored(clean.groupBy("Item").agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY UnitPrice)").alias("usual_price")))
     odd = (F.col("UnitPrice") > PRICE_FACTOR * F.col("usual_price")) | (F.col("UnitPrice") < F.col("usual_price") / PRICE_FACTOR)
     reason = F.when(X.amount_out_of_range("LineTotal"), "amount").when((F.col("usual_price") > 0) & odd, "price")
     return clean.join(usual, "Item").withColumn("reason", reason)

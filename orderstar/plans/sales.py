@@ -213,7 +213,7 @@ def publish_plausible(spark: SparkSession, clean: DataFrame, warehouse_root: str
     version = W.begin_version(warehouse_root)
     aside = f"{W.quarantine_path(warehouse_root, version.rsplit('/', 1)[-1])}/implausible_lines"
     with temporary_tables(spark):
-        judged = stored(A.judge_amounts(clean))
+        judged = stored(A.judge_amounts(stored(clean)))
         W.write_table(A.implausible_lines(judged), aside)
         star = star_of(judged.where("reason is null"))
         write_star(star.dims() | {"fact_sales": stored(star.fact_sales)}, version)

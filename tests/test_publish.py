@@ -153,3 +153,10 @@ def test_scan_stores_records_and_sets_bad_files_and_rows_aside(spark, tmp_path):
 def test_jobs_write_what_they_set_aside(spark, data_root, tmp_path, job, name):
     getattr(jobs, job)(spark, os.path.join(data_root, "odd"), str(tmp_path))
     assert aside(spark, tmp_path)[name].count() > 0
+
+
+def test_amounts_are_judged_on_lines_cleaned_once(spark, tmp_path, monkeypatch):
+    seen, judge = [], S.A.judge_amounts
+    monkeypatch.setattr(S.A, "judge_amounts", lambda clean: seen.append(clean.inputFiles()) or judge(clean))
+    S.publish_plausible(spark, clean_lines(raw(spark)), str(tmp_path))
+    assert seen[0]  # a stored table, not the cleaning plan
