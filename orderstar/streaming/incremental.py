@@ -108,9 +108,10 @@ def _latest_winners(winners: DataFrame) -> DataFrame:
 def start_change_merge(changes: DataFrame, out_dir: str, checkpoint: str, trigger_once: bool = True):
     """Start the stream that keeps the winning change per line key.
 
-    A streaming aggregate keeps, per key, the maximum (changed_at, change_id)
-    change in the state store; in update mode each micro-batch emits the new
-    winners of the keys it touched, which are appended to ``out_dir/winners``.
+    Each micro-batch lands the maximum (changed_at, change_id) change of every
+    key in it under ``out_dir/winners``, and :func:`merged_view` takes the
+    winner of all batches. So changes may arrive in any order, nothing is held
+    in memory between batches, and a batch costs no more than its own changes.
     Change rows with an unknown operation go to ``out_dir/quarantine``.
     """
     norm = CH.normalise_changes(changes)
@@ -118,14 +119,11 @@ def start_change_merge(changes: DataFrame, out_dir: str, checkpoint: str, trigge
     def land(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch.filter(~F.col("valid_op")).drop("valid_op"), f"{out_dir}/quarantine", batch_id)
 
-    winners = (norm.filter("valid_op")
-                   .groupBy(*C.LINE_KEY).agg(F.max(_winner()).alias("w"))
-                   .select(*C.LINE_KEY, "w.*"))
     q1 = (norm.writeStream.foreachBatch(land)
               .option("checkpointLocation", f"{checkpoint}/quarantine"))
-    q2 = (winners.writeStream.outputMode("update")
-                 .foreachBatch(lambda b, i: land_batch(b, f"{out_dir}/winners", i, _latest_winners))
-                 .option("checkpointLocation", f"{checkpoint}/winners"))
+    q2 = (norm.filter("valid_op").writeStream
+              .foreachBatch(lambda b, i: land_batch(_latest_winners(b), f"{out_dir}/winners", i, _latest_winners))
+              .option("checkpointLocation", f"{checkpoint}/winners"))
     if trigger_once:
         q1, q2 = q1.trigger(availableNow=True), q2.trigger(availableNow=True)
     return q1.start(), q2.start()

@@ -3,6 +3,7 @@
 Order lines below are made up for the tests.
 """
 
+import datetime
 import os
 import tempfile
 
@@ -141,6 +142,24 @@ def test_change_merge_latest_wins_and_deletes(spark):
     assert [r["change_id"] for r in CH.unknown_op_changes(changes).collect()] == [4]
 
 
+def test_change_stream_restarts_and_holds_nothing_between_batches(spark):
+    base, columns = fresh_dir(), ("change_id bigint, changed_at timestamp_ntz, op string, SalesOrderNumber string, SalesOrderLineNumber bigint, "
+                                  "OrderDate string, CustomerName string, EmailAddress string, Item string, Quantity string, UnitPrice string, TaxAmount string")
+    deliveries = [[(1, "05-02", "upsert", "SO2", "3"), (2, "05-02", "delete", "SO3", "1"), (3, "05-01", "rename", "SO1", "1")],
+                  [(4, "05-01", "delete", "SO2", "1"), (5, "05-03", " UPSERT", "SO3", "5"), (2, "05-02", "delete", "SO3", "1")]]
+    for n, changes in enumerate(deliveries):
+        rows = [(i, datetime.datetime.fromisoformat(f"2024-{day}"), op, order, 1, "2024-02-12", "Zed", None, "Hat", quantity, "1", "0")
+                for i, day, op, order, quantity in changes]
+        spark.createDataFrame(rows, columns).write.parquet(f"{base}/landing/{n}")
+        stream = spark.readStream.schema(columns).parquet(f"{base}/landing/*")
+        for query in ST.start_change_merge(stream, f"{base}/out", f"{base}/checkpoint"):
+            query.awaitTermination()
+    merged = ST.merged_view(spark, C.clean_lines(lines(spark, n=3)), f"{base}/out").collect()
+    assert {r["SalesOrderNumber"]: (r["origin"], r["LineTotal"]) for r in merged} == {"SO1": ("base", 21.0), "SO2": ("change", 3.0), "SO3": ("change", 5.0)}
+    assert [r["change_id"] for r in spark.read.parquet(*ST.committed_batches(spark, f"{base}/out/quarantine")).collect()] == [3]
+    assert not [folder for folder, _, _ in os.walk(f"{base}/checkpoint") if os.path.basename(folder) == "state"]
+
+
 def test_approximate_reports_within_bounds(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     clean = jobs.clean_lines(spark, tables).persist()
