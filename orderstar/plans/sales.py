@@ -21,7 +21,7 @@ from orderstar.operators import amounts as A
 from orderstar.operators import dimensions as D
 from orderstar.operators import quality as Q
 from orderstar.operators import reports as R
-from orderstar.operators.cleaning import PUBLISHED_NOT_NULL, SEQ, clean_lines, incomplete, null_columns
+from orderstar.operators.cleaning import PUBLISHED_NOT_NULL, SEQ, add_line_total, clean_lines, incomplete, null_columns
 from orderstar.session import stored, temporary_tables
 from orderstar.sources import warehouse as W
 
@@ -66,9 +66,13 @@ def build_star(raw: DataFrame) -> Star:
 
 
 def star_of(clean: DataFrame) -> Star:
-    """The star tables of stored clean lines."""
+    """The star tables of stored clean lines.
+
+    The totals follow from the other amounts, so they are worked out after the
+    lookups instead of being shuffled for each of them.
+    """
     dims = {k: build(clean) for k, build in D.DIMENSION_BUILDERS.items()}
-    fact = D.resolve_fact_keys(clean, dims).select(*D.FACT_COLUMNS)
+    fact = add_line_total(D.resolve_fact_keys(clean.drop("LineTotal"), dims)).select(*D.FACT_COLUMNS)
     return Star(clean, dims["customer_key"], dims["product_key"], dims["date_key"], fact)
 
 

@@ -321,3 +321,11 @@ def test_gate_counts_orphans_by_key_without_joining_fact_rows(spark):
     gate = Q.quality_gate(fact, dims, min_row_count=3)
     assert {r["subject"]: r["observed"] for r in gate.collect()[3:]} == {"customer_key": 1.0, "product_key": 2.0, "date_key": 1.0}
     assert "LeftOuter" not in gate._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_lookups_carry_no_totals_and_stored_lines_are_compact(spark):
+    star = S.build_star(lines(spark))
+    below = star.fact_sales._jdf.queryExecution().optimizedPlan().toString().split("Join", 1)[1]
+    assert "LineTotal" not in "".join(line for line in below.splitlines() if "Relation" not in line)
+    assert [r["LineTotal"] for r in star.fact_sales.collect()] == [21.0] * 12
+    assert star.clean.inputFiles() and all(f.endswith(".zstd.parquet") for f in star.clean.inputFiles())
